@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.samples import Inbox, awkward_tables, write_tables
 from wordtide.operators.skew import BROADCAST_SETTING
 from wordtide.session import build_session
 
@@ -32,6 +33,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of awkward tables, each in three files whose times and offsets overlap."""
+    return str(write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(), files=3))
+
+
+@pytest.fixture
+def inbox(tmp_path: Path) -> Inbox:
+    """An empty folder for lines."""
+    return Inbox(tmp_path / "inbox")
+
+
 @pytest.fixture
 def folder(tmp_path: Path) -> str:
     """A job folder that does not exist yet."""

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from wordtide.sinks.database import Database
+from wordtide.sinks.database import PASSWORD_VARIABLE, Database
 from wordtide.sources.base import TableStream
 from wordtide.sources.lines import LineTable
 from wordtide.sources.tables import SCHEMAS, table_path
@@ -15,7 +15,6 @@ from wordtide.sources.topics import DEFAULT_GROUP, StoredLog
 
 DATABASE_URL_SETTING = "spark.wordtide.database.url"
 DATABASE_USER_SETTING = "spark.wordtide.database.user"
-PASSWORD_VARIABLE = "WORDTIDE_DATABASE_PASSWORD"
 
 
 def line_stream(data_dir: str) -> LineTable:
