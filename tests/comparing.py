@@ -1,7 +1,9 @@
-"""Comparing a DataFrame with the answer that DuckDB gives on the same tables."""
+"""Checking a DataFrame: its rows against DuckDB's answer on the same tables, and its plan."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -39,3 +41,10 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, sql: str) -> Non
         for place, (got, wanted) in enumerate(values):
             same = got == wanted or (isinstance(got, float) and math.isclose(got, wanted))
             assert same, (actual.slice(place, 1).to_pylist(), expected.slice(place, 1).to_pylist())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -18,7 +18,9 @@ from wordtide.session import build_session
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "2g",
-        "spark.sql.shuffle.partitions": "4",
+        # Thousands of tiny queries finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.sql.shuffle.partitions": "2",
         # Far from UTC and not a whole hour off, so that anything that depends on it shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
@@ -52,11 +54,24 @@ def folder(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for one test."""
+    original: dict[str, str | None] = {}
+
+    def change(name: str, value: object) -> None:
+        original.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in original.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcast(configure: Callable[[str, object], None]) -> None:
     """Treat every table as too large to broadcast."""
-    names = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for name in names:
-        spark.conf.set(name, "-1")
-    yield
-    for name in names:
-        spark.conf.unset(name)
+    configure(BROADCAST_SETTING, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -7,18 +7,15 @@ labels of held-out words enter nothing but the quality report.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.text import words_of
 from wordtide.operators.blocklist import Blocklist, Entries
 from wordtide.operators.skew import join_skewed
-from wordtide.operators.windows import reduce_by_key
-from wordtide.operators.words import count_words, explode_words
 from wordtide.sinks.parts import Part, PartFolder
 from wordtide.workspace import materialize
 
@@ -78,53 +75,68 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
 def _describe(lines: DataFrame, blocklist: Blocklist, min_count: int) -> DataFrame:
     """Each frequent word with its `count`, its `FEATURES`, `listed` and `held_out`."""
     known = Blocklist(lines.sparkSession, blocklist.words.where(~is_held_out()))
-    words = explode_words(lines, "line_id", F.xxhash64("feed").alias("feed"))
-    in_lines = count_words(words.where(F.col("word") != ""), "line_id", "feed")
-    in_lines = materialize(known.mark(in_lines))
-    in_feeds = materialize(reduce_by_key(in_lines, ["feed", "word", "listed"]))
-
-    by_line = _company(in_lines, "line_id").toDF("word", "count", "line_contact", "line_share")
-    by_feed = _company(in_feeds, "feed").select("word", F.col("share").alias("feed_share"))
-    described = by_line.where(F.col("count") >= min_count).join(by_feed, "word")
+    in_feeds = materialize(_company_in_lines(lines, known))
+
+    count = F.col("count")
+    own_hits = count * F.col("listed").cast("long")
+    feeds = in_feeds.groupBy("feed").agg(F.sum(count).alias("size"), F.sum(own_hits).alias("hits"))
+    feed_share = F.zeroifnull(F.try_divide(F.col("hits") - own_hits, F.col("size") - count))
+    described = (
+        join_skewed(in_feeds, feeds, ["feed"])
+        .withColumn("feed_share", count * feed_share)
+        .groupBy("word")
+        .agg(F.sum(count).alias("count"), *((F.sum(f) / F.sum(count)).alias(f) for f in FEATURES))
+        .where(count >= min_count)
+    )
     return blocklist.mark(described).withColumn("held_out", is_held_out())
 
 
-def _company(counts: DataFrame, context: str) -> DataFrame:
-    """Averaged over a word's occurrences: whether its context has other listed words, and their share."""
-    count = F.col("count")
-    listed = count * F.col("listed").cast("long")
-    totals = counts.groupBy(context).agg(F.sum(count).alias("size"), F.sum(listed).alias("hits"))
-    share = F.zeroifnull(F.try_divide(F.col("hits") - listed, F.col("size") - count))
+def _company_in_lines(lines: DataFrame, known: Blocklist) -> DataFrame:
+    """Per feed and word, sums over its occurrences of what the rest of the line holds.
+
+    `line_contact` is whether it holds a listed word, and `line_share` their share of its words.
+    """
+    words = F.array_remove(words_of(F.col("line")), "")
+    listed = known.blocked(lines.select("line_id", F.explode(words).alias("word")))
+    hits = listed.groupBy("line_id").agg(F.count_distinct("word").alias("hits"))
+    occurrences = (
+        join_skewed(lines.select("line_id", "feed", "line"), hits, ["line_id"], "left")
+        .select(F.xxhash64("feed").alias("feed"), "hits", words.alias("words"))
+        .withColumn("size", F.size("words"))
+        .select("feed", "hits", "size", F.explode("words").alias("word"))
+    )
+    others = F.zeroifnull("hits") - F.col("listed").cast("long")
     return (
-        join_skewed(counts, totals.where(F.col("hits") > 0), [context], "left")
-        .groupBy("word")
+        known.mark(occurrences)
+        .groupBy("feed", "word", "listed")
         .agg(
-            F.sum(count).alias("count"),
-            (F.sum(count * (share > 0).cast("long")) / F.sum(count)).alias("contact"),
-            (F.sum(count * share) / F.sum(count)).alias("share"),
+            F.count("*").alias("count"),
+            F.count_if(others > 0).alias("line_contact"),
+            F.sum(others / F.col("size")).alias("line_share"),
         )
     )
 
 
-def _train(words: DataFrame) -> PipelineModel:
+def _train(words: DataFrame) -> LogisticRegressionModel:
     """A logistic regression in which the few listed words weigh as much as all the others."""
-    spark = words.sparkSession
     # A mild prior, which also keeps training defined when one kind of word is missing: a word seen
     # only among listed words is listed, and one never seen with any is not.
-    prior = spark.range(2, numPartitions=1).select(
+    prior = words.sparkSession.range(2, numPartitions=1).select(
         *(F.col("id").cast("double").alias(name) for name in ("label", *FEATURES))
     )
     examples = words.select(F.col("listed").cast("double").alias("label"), *FEATURES).union(prior)
     listed_share = examples.agg(F.avg("label")).first()[0]
     weight = F.when(F.col("label") == 1, 1 - listed_share).otherwise(listed_share)
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=0.01, maxIter=20, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(examples.withColumn("weight", weight))
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=20, tol=1e-4)
+    return regression.fit(_with_vector(examples).withColumn("weight", weight))
 
 
 def _score(words: DataFrame, folder: str) -> DataFrame:
-    model = PipelineModel.load(PartFolder(words.sparkSession, f"{folder}/models").latest_path())
+    saved = PartFolder(words.sparkSession, f"{folder}/models").latest_path()
+    scored = LogisticRegressionModel.load(saved).transform(_with_vector(words))
     score = vector_to_array("probability")[1].alias("score")
-    return model.transform(words).select("word", "count", "listed", "held_out", score)
+    return scored.select("word", "count", "listed", "held_out", score)
+
+
+def _with_vector(words: DataFrame) -> DataFrame:
+    return words.withColumn("features", array_to_vector(F.array(*FEATURES)))

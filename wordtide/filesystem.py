@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -12,9 +14,10 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def qualified(self, path: str) -> str:
-        """`path` as an escaped URI with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+    def arrow_uri(self, path: str) -> str:
+        """`path` as a full URI that Arrow can open on any machine."""
+        uri = self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", uri)
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -22,9 +25,6 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
-    def file_size(self, path: str) -> int:
-        return self._files.getFileStatus(self._path(path)).getLen()
-
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside `folder`; none if it does not exist."""
         if not self.exists(folder):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.offsets import GROUP_PARTITION, PARTITION
+from wordtide.operators.offsets import GROUP_PARTITION, PARTITION, latest_commits
 from wordtide.operators.prefix import block_of, with_preceding
 from wordtide.operators.ranges import join_ranges
 from wordtide.workspace import materialize
@@ -24,6 +24,13 @@ def safe_offsets(reports: DataFrame) -> DataFrame:
     )
 
 
+def beyond_safe(reports: DataFrame, commits: DataFrame) -> DataFrame:
+    """The positions that lie past their safe offset: a restart from them would lose records."""
+    positions = latest_commits(commits).join(safe_offsets(reports), GROUP_PARTITION)
+    premature = positions.where(F.col("next_offset") > F.col("safe_offset"))
+    return premature.select(*GROUP_PARTITION, "commit_id", "next_offset", "safe_offset")
+
+
 def audit(reports: DataFrame) -> DataFrame:
     """The longest runs of offsets whose `finding` is `skipped`, `failed` or `repeated`.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from wordtide.session import shuffle_tasks
 from wordtide.workspace import materialize_measured
 
 BROADCAST_SETTING = "spark.wordtide.broadcastBytes"
@@ -20,8 +21,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
-# Keys are counted in this many hash buckets, which bounds the cost of finding the hot ones.
-_KEY_BUCKETS = 1 << 18
+# Keys are counted in hash buckets, which bounds the cost of finding the hot ones.
+_BUCKETS_PER_TASK = 256
 
 
 class Lookup:
@@ -55,11 +56,13 @@ class Salt:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.join_keys = [*keys, self.COLUMN]
-        self._bucket = F.pmod(F.xxhash64(*(F.col(k).cast("string") for k in keys)), _KEY_BUCKETS)
+        tasks = shuffle_tasks(rows.sparkSession)
+        # As text, so that both sides hash alike even if one has a narrower type.
+        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+        self._bucket = F.pmod(key_hash, tasks * _BUCKETS_PER_TASK)
         sizes, measured = materialize_measured(
             rows.groupBy(self._bucket.alias("_bucket")).count(), total=F.sum("count")
         )
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Slices of a quarter of a task still add up evenly when several land in the same one.
         slice_rows = (measured["total"] or 0) // (4 * tasks) + 1
         # At most 4 * tasks buckets can exceed a slice, so this is always small enough to broadcast.

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import SlidingWindow
+from wordtide.functions.clock import SlidingWindow, batch_end
+from wordtide.functions.text import words_of
 
 Combiner = Callable[[Column], Column]
 """An aggregate that can be applied again to its own results, such as `F.sum` or `F.max`."""
@@ -17,12 +18,26 @@ ADD_COUNTS: Mapping[str, Combiner] = {"count": F.sum}
 
 
 class Reducer(NamedTuple):
-    """What each occurrence contributes, and the associative aggregate that combines it."""
+    """What each occurrence contributes, and the associative aggregate that combines it.
+
+    The value may use the `word`, its line's `received_at`, and `line_words`, that line's length.
+    """
 
     value: Column
     combine: Combiner
 
 
+def word_values(lines: DataFrame, interval_ms: int, reducers: Mapping[str, Reducer]) -> DataFrame:
+    """One row per occurrence: `batch_ms`, `word`, and each reducer's value under its name."""
+    split = lines.select("received_at", words_of(F.col("line")).alias("words"))
+    sized = split.withColumn("line_words", F.size("words").cast("long"))
+    return sized.select("received_at", "line_words", F.explode("words").alias("word")).select(
+        batch_end("received_at", interval_ms).alias("batch_ms"),
+        "word",
+        *(reducer.value.alias(name) for name, reducer in reducers.items()),
+    )
+
+
 def reduce_by_key(
     rows: DataFrame, keys: Sequence[str], combiners: Mapping[str, Combiner] = ADD_COUNTS
 ) -> DataFrame:

@@ -47,9 +47,12 @@ def count_words(words: DataFrame, *keys: str) -> DataFrame:
     return words.groupBy(*keys, "word").agg(F.count("word").alias("count"))
 
 
-def count_batches(lines: DataFrame, interval_ms: int) -> DataFrame:
-    """The count of each word in each batch of arrival time: `batch_ms, word, count`."""
-    return count_words(batch_words(lines, interval_ms), "batch_ms")
+def count_batches(
+    lines: DataFrame, interval_ms: int, *, time: str = "received_at", keep_wordless: bool = False
+) -> DataFrame:
+    """The rows of `batch_words` counted: `batch_ms, word, count`. A null word counts 0."""
+    words = batch_words(lines, interval_ms, time=time, keep_wordless=keep_wordless)
+    return count_words(words, "batch_ms")
 
 
 def record_lines(records: DataFrame) -> DataFrame:

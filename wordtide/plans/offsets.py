@@ -130,6 +130,20 @@ FROM stretches GROUP BY ALL
 """
 
 
+def premature_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current positions that were committed past offsets which never succeeded."""
+    reports = read_table(spark, data_dir, "batch_ranges")
+    return ledger.beyond_safe(reports, read_table(spark, data_dir, "offset_commits"))
+
+
+PREMATURE_COMMITS_SQL = f"""
+WITH {LATEST_COMMITS}
+SELECT group_name, topic, partition_no, commit_id, next_offset, safe_offset
+FROM latest_commits JOIN ({SAFE_POSITIONS_SQL}) USING (group_name, topic, partition_no)
+WHERE next_offset > safe_offset
+"""
+
+
 def offset_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of offsets that each group skipped, failed on or processed more than once."""
     return ledger.audit(read_table(spark, data_dir, "batch_ranges"))

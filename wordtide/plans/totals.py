@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.functions.clock import LINE_BATCH_MS, MINUTE_MS
-from wordtide.operators.state import halving_score
+from wordtide.operators.state import PythonStateFunction, halving_score
 from wordtide.operators.totals import clock_report, total_changes, total_snapshots
 from wordtide.operators.words import count_batches
 from wordtide.plans.inputs import line_stream, topic_stream
@@ -141,6 +141,19 @@ SELECT word, score, since_ms FROM states WHERE tick = (SELECT last_tick FROM clo
 """
 
 
+def custom_state_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running totals again, kept by a state function that is written in plain Python."""
+
+    def add(occurrences: int, total: int | None, batch_ms: int) -> int:
+        return occurrences + (total or 0)
+
+    job = totals.run_state_function(spark, line_stream(data_dir), PythonStateFunction(add, "BIGINT"))
+    return job.result().withColumnRenamed("state", "count")
+
+
+CUSTOM_STATE_TOTAL_SQL = RUNNING_WORD_COUNT_SQL
+
+
 def word_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's totals in spells that end after a minute without it."""
     return totals.track_spells(spark, line_stream(data_dir)).result()

@@ -87,6 +87,13 @@ class BatchTable(TimedFolder):
         """Make those of `rows` that lie in `span` its whole content. Returns them as stored."""
         return self.put(number, rows.where(span.holds(self.clock)), span)
 
+    def uncovered(self, span: Span) -> list[Span]:
+        """The stretches of `span` that no part is about."""
+        pieces = _current_pieces([part for part in self.parts() if part.span.overlaps(span)])
+        starts = [span.first, *(piece.span.last + 1 for piece in pieces)]
+        ends = [*(piece.span.first - 1 for piece in pieces), span.last]
+        return [gap for gap in map(Span, starts, ends) if gap]
+
     def _combine(self, parts: Sequence[Part]) -> DataFrame:
         if _are_apart(parts):
             return self.read_parts(parts)

@@ -52,7 +52,7 @@ class ChunkFolder(ChunkTarget):
     def delivery(self, number: int, span: Span) -> Iterator[Opener]:
         pending = self._table.pending_path()
         self._files.make_folder(pending)
-        yield partial(_parquet_writer, self._files.qualified(pending))
+        yield partial(_parquet_writer, self._files.arrow_uri(pending))
         if number in self._table:
             self._files.remove(pending)
         else:

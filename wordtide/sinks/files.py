@@ -34,7 +34,7 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     """
     files = FileSystem(deliveries.sparkSession, folder)
     files.make_folder(folder)
-    folder_uri = files.qualified(folder)
+    folder_uri = files.arrow_uri(folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, path = fs.FileSystem.from_uri(folder_uri)

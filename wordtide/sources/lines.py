@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,18 +64,21 @@ class Socket:
 
     host: str = "localhost"
     port: int = 9999
+    follow: ClassVar[bool] = True
 
     def connect(self, spark: SparkSession) -> DataFrame:
         """The raw stream: each line as `value`, with its `timestamp` of arrival."""
         reader = spark.readStream.format("socket")
         return reader.options(host=self.host, port=self.port, includeTimestamp=True).load()
 
-    def spool(
-        self, spark: SparkSession, folder: str, interval_ms: int
-    ) -> tuple[StreamingQuery, LineTable]:
-        """Start copying lines into `folder`. Returns that query and the copy as a source."""
+    def spooled(self, spark: SparkSession, folder: str) -> LineTable:
+        """The lines that `receive` copies into `folder`, as a source."""
+        FileSystem(spark, folder).make_folder(f"{folder}/lines")
+        return LineTable(f"{folder}/lines", follow=True)
+
+    def receive(self, spark: SparkSession, folder: str, interval_ms: int) -> StreamingQuery:
+        """Connect, and start copying lines into `folder`."""
         files = FileSystem(spark, folder)
-        files.make_folder(f"{folder}/lines")
         connection = f"{folder}/connections/{uuid.uuid4().hex}"
 
         def store(lines: DataFrame, number: int) -> None:
@@ -92,13 +96,12 @@ class Socket:
             F.col("timestamp").alias("received_at"),
             F.col("value").alias("line"),
         )
-        query = (
+        return (
             lines.writeStream.foreachBatch(store)
             .option("checkpointLocation", f"{connection}/checkpoint")
             .trigger(processingTime=f"{interval_ms} milliseconds")
             .start()
         )
-        return query, LineTable(f"{folder}/lines", follow=True)
 
 
 LineSource = LineTable | TextFolder | Socket

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import MINUTE_MS, Span, utc_day, utc_hour
 from wordtide.sinks.batches import BatchLog
 from wordtide.sources.lines import LINE_COLUMNS, LineSource
+from wordtide.sources.tables import SCHEMAS
 from wordtide.streaming.job import Job
 
 _HOUR = ["utc_day", "utc_hour"]
+_SCHEMA = f"{SCHEMAS['socket_lines']}, utc_day DATE, utc_hour INT"
 
 
 def archive_lines(
@@ -28,7 +30,7 @@ def archive_lines(
     Result, from what was written: `utc_day, utc_hour, archived, quarantined, line_bytes`.
     """
     job = Job(spark, folder, interval_ms)
-    layout = {"clock": "unix_millis(received_at)", "partition_by": _HOUR}
+    layout = {"clock": "unix_millis(received_at)", "schema": _SCHEMA, "partition_by": _HOUR}
     archive = BatchLog(spark, job.path("archive"), **layout)
     quarantine = BatchLog(spark, job.path("quarantine"), **layout)
 

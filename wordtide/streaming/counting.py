@@ -7,11 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import LINE_BATCH_MS, SECOND_MS, SlidingWindow, batch_end
-from wordtide.functions.text import words_of
+from wordtide.functions.clock import LINE_BATCH_MS, SECOND_MS, SlidingWindow
 from wordtide.operators.arrivals import clock_fault, first_arrivals
-from wordtide.operators.windows import Reducer, reduce_by_key, reduce_by_window
-from wordtide.operators.words import batch_words, count_words, explode_words, with_unit_weight
+from wordtide.operators.windows import Reducer, reduce_by_key, reduce_by_window, word_values
+from wordtide.operators.words import batch_words, count_batches, explode_words, with_unit_weight
 from wordtide.sinks.batches import Partials
 from wordtide.sinks.console import Show, show_batches, show_nothing
 from wordtide.sinks.keyed import KeyedTable
@@ -35,12 +34,11 @@ def count_per_batch(
     job = Job(spark, folder, interval_ms)
     counts = Partials(spark, job.path("counts"))
 
-    def handle(words: DataFrame, number: int) -> None:
-        touched = counts.add(number, count_words(words, "batch_ms"))
+    def handle(lines: DataFrame, number: int) -> None:
+        touched = counts.add(number, count_batches(lines, interval_ms))
         show(counts.read(touched))
 
-    words = batch_words(job.read(source, "received_at", "line"), interval_ms)
-    return job.start(words, handle, result=counts.read)
+    return job.start(job.read(source, "received_at", "line"), handle, result=counts.read)
 
 
 def count_per_window(
@@ -74,7 +72,7 @@ def reduce_per_window(
 ) -> Job:
     """Reduce each word's values over sliding windows with the caller's `reducers`.
 
-    A value may use the `word`, and its line's `received_at` and `line_words`, the number of words.
+    A window that is as long as its slide reduces each batch by itself.
 
     Result: `batch_ms, word`, and one column per reducer.
     """
@@ -83,22 +81,12 @@ def reduce_per_window(
     combiners = {name: reducer.combine for name, reducer in reducers.items()}
     windows = Partials(spark, job.path("windows"), combiners=combiners)
 
-    def handle(values: DataFrame, number: int) -> None:
+    def handle(lines: DataFrame, number: int) -> None:
+        values = word_values(lines, window.pane_ms, reducers)
         touched = windows.add(number, reduce_by_window(values, window, ["word"], combiners))
         show(windows.read(touched))
 
-    values = (
-        job.read(source, "received_at", "line")
-        .withColumn("words", words_of(F.col("line")))
-        .withColumn("line_words", F.size("words").cast("long"))
-        .select("received_at", "line_words", F.explode("words").alias("word"))
-        .select(
-            batch_end("received_at", window.pane_ms).alias("batch_ms"),
-            "word",
-            *(reducer.value.alias(name) for name, reducer in reducers.items()),
-        )
-    )
-    return job.start(values, handle, result=windows.read)
+    return job.start(job.read(source, "received_at", "line"), handle, result=windows.read)
 
 
 def count_by_sender_time(

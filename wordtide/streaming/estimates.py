@@ -34,13 +34,14 @@ def estimate_vocabulary(
     summaries = Partials(spark, job.path("summaries"), ["batch_ms"], DISTINCT_COMBINERS)
     estimates = BatchTable(spark, job.path("estimates"))
 
-    def handle(words: DataFrame, number: int) -> None:
+    def handle(lines: DataFrame, number: int) -> None:
+        words = batch_words(lines, window.pane_ms)
         touched = window.windows_of(summaries.add(number, distinct_summaries(words)))
         windows = distinct_per_window(summaries.read(window.panes_of(touched)), window)
         estimates.replace(number, touched, windows)
 
-    words = batch_words(job.read(source, "received_at", "line"), window.pane_ms)
-    return job.start(words, handle, result=estimates.read, summaries=summaries.read)
+    lines = job.read(source, "received_at", "line")
+    return job.start(lines, handle, result=estimates.read, summaries=summaries.read)
 
 
 def track_frequent_words(
@@ -64,12 +65,12 @@ def track_frequent_words(
     job = Job(spark, folder, interval_ms)
     summaries = PartFolder(spark, job.path("summary"), schema="word STRING, count BIGINT")
 
-    def handle(words: DataFrame, number: int) -> None:
-        summaries.put(number, sketch.merge(summaries.read_latest(before=number), words))
+    def handle(lines: DataFrame, number: int) -> None:
+        previous = summaries.read_latest(before=number)
+        summaries.put(number, sketch.merge(previous, explode_words(lines)))
         summaries.discard(before=number - 1)
 
     def result() -> DataFrame:
         return sketch.report(summaries.read_latest(), share)
 
-    words = explode_words(job.read(source, "line"))
-    return job.start(words, handle, result=result, summary=summaries.read_latest)
+    return job.start(job.read(source, "line"), handle, result=result, summary=summaries.read_latest)

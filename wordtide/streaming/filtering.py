@@ -42,11 +42,11 @@ def remove_blocked(
     listed = Blocklist(spark, blocklist)
     passed = PartFolder(spark, job.path("passed"))
 
-    def handle(words: DataFrame, number: int) -> None:
-        show(passed.put(number, with_unit_weight(listed.passed(words))).drop("line_id"))
+    def handle(lines: DataFrame, number: int) -> None:
+        words = listed.passed(batch_words(lines, interval_ms, "line_id"))
+        show(passed.put(number, with_unit_weight(words)).drop("line_id"))
 
-    lines = job.read(source, "line_id", "received_at", "line")
-    return job.start(batch_words(lines, interval_ms, "line_id"), handle, result=passed.read)
+    return job.start(job.read(source, "line_id", "received_at", "line"), handle, result=passed.read)
 
 
 def flag_words(
@@ -65,11 +65,11 @@ def flag_words(
     flags = Lookup(lookup_table(spark, blocklist).dropna(subset="word"), ["word"])
     flagged = PartFolder(spark, job.path("flagged"))
 
-    def handle(words: DataFrame, number: int) -> None:
-        flagged.put(number, flags.join(words, "left").select("line_id", "word", "blocked"))
+    def handle(lines: DataFrame, number: int) -> None:
+        words = flags.join(explode_words(lines, "line_id"), "left")
+        flagged.put(number, words.select("line_id", "word", "blocked"))
 
-    words = explode_words(job.read(source, "line_id", "line"), "line_id")
-    return job.start(words, handle, result=flagged.read)
+    return job.start(job.read(source, "line_id", "line"), handle, result=flagged.read)
 
 
 def merge_edits(
@@ -99,7 +99,7 @@ def merge_edits(
         table.apply(number, rows, delete=~F.col("blocked"))
 
     stream = job.read(edits, "edit_id", "word", "blocked", "edited_at")
-    return job.start(deciding_edits(stream), handle, result=table.read)
+    return job.start_aggregated(deciding_edits(stream), handle, result=table.read)
 
 
 def alert_on_blocked_share(
@@ -123,9 +123,9 @@ def alert_on_blocked_share(
     panes = Partials(spark, job.path("panes"), ["batch_ms", "feed"], sums)
     alerts = BatchTable(spark, job.path("alerts"))
 
-    def handle(words: DataFrame, number: int) -> None:
+    def handle(lines: DataFrame, number: int) -> None:
         volumes = (
-            listed.mark(words)
+            listed.mark(batch_words(lines, window.pane_ms, "feed"))
             .groupBy("batch_ms", "feed")
             .agg(F.count("*").alias("word_count"), F.count_if("listed").alias("blocked_count"))
         )
@@ -138,4 +138,4 @@ def alert_on_blocked_share(
         show(alerts.replace(number, touched, alarming))
 
     lines = job.read(source, "feed", "received_at", "line").where(F.col("feed").isNotNull())
-    return job.start(batch_words(lines, window.pane_ms, "feed"), handle, result=alerts.read)
+    return job.start(lines, handle, result=alerts.read)

@@ -8,10 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.filesystem import FileSystem
 from wordtide.session import is_local
 from wordtide.sources.base import Source
 from wordtide.sources.lines import Socket
-from wordtide.workspace import new_folder
+from wordtide.workspace import materialize, new_folder
 
 Handler = Callable[[DataFrame, int], None]
 """Handles one micro-batch and its number. After a failure it gets the same pair again."""
@@ -42,7 +43,8 @@ class Job:
         self.interval_ms = interval_ms
         self.query: StreamingQuery | None = None
         self._follow = False
-        self._receivers: list[StreamingQuery] = []
+        self._socket: Socket | None = None
+        self._receiver: StreamingQuery | None = None
         self._outputs: dict[str, Reader] = {}
 
     def path(self, name: str) -> str:
@@ -52,14 +54,15 @@ class Job:
     def read(self, source: Source | Socket, *columns: str) -> DataFrame:
         """The given columns of `source` as a stream."""
         if isinstance(source, Socket):
-            receiver, source = source.spool(self.spark, self.path("spool"), self.interval_ms)
-            self._receivers.append(receiver)
+            self._socket = source
+            source = source.spooled(self.spark, self.path("spool"))
         self._follow |= source.follow
         return source.stream(self.spark, columns)
 
     def start(self, stream: DataFrame, handler: Handler, **outputs: Reader) -> Job:
-        """Pass `stream` to `handler`; of an aggregated stream, the rows that changed.
+        """Pass each micro-batch of `stream` to `handler`.
 
+        Spark cannot fuse steps across this hand-over, so lines are best split inside the handler.
         `outputs` name what `output` can read. The main one is called `result`.
         """
         self._outputs = outputs
@@ -74,22 +77,38 @@ class Job:
             writer = writer.trigger(availableNow=True)
         with _stream_defaults(self.spark):
             self.query = writer.start()
+        if self._socket:
+            self._receiver = self._socket.receive(self.spark, self.path("spool"), self.interval_ms)
         return self
 
+    def start_aggregated(self, stream: DataFrame, handler: Handler, **outputs: Reader) -> Job:
+        """Like `start` for an aggregated stream; `handler` gets the rows that changed.
+
+        Spark updates its state only as those rows are computed. After a restart the handler may
+        find the first micro-batch's output already stored and skip it, so that one is computed here.
+        """
+        may_be_replay = FileSystem(self.spark, self.folder).exists(self.path("checkpoint"))
+
+        def handle(changed: DataFrame, number: int) -> None:
+            nonlocal may_be_replay
+            handler(materialize(changed) if may_be_replay else changed, number)
+            may_be_replay = False
+
+        return self.start(stream, handle, **outputs)
+
     def wait(self) -> Job:
         """Block until the input is used up or the job is stopped. Raises if it fails."""
         try:
             while not self.query.awaitTermination(1):
-                for receiver in self._receivers:
-                    if failure := receiver.exception():
-                        raise failure
+                if self._receiver and (failure := self._receiver.exception()):
+                    raise failure
         finally:
             self.stop()
         return self
 
     def stop(self) -> None:
         """Stop now. A micro-batch that is cut short is run again at the next start."""
-        for query in filter(None, [*self._receivers, self.query]):
+        for query in filter(None, [self._receiver, self.query]):
             query.stop()
 
     def output(self, name: str = "result") -> DataFrame:
@@ -104,10 +123,12 @@ class Job:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the caller left open, for just as long as a query takes to start."""
-    defaults = dict(_STATE_SETTINGS)
+    cores = str(spark.sparkContext.defaultParallelism)
+    # Otherwise a micro-batch of many files spends one task on looking up each.
+    defaults = {**_STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if is_local(spark):
         # Each shuffle partition opens its own state store, and Spark cannot merge them later.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -12,7 +12,7 @@ from wordtide.operators.offsets import GROUP_PARTITION, latest_commits
 from wordtide.operators.windows import reduce_by_key, reduce_by_window
 from wordtide.operators.words import (
     batch_words,
-    count_words,
+    count_batches,
     explode_words,
     record_lines,
     with_unit_weight,
@@ -40,12 +40,12 @@ def count_topics(
     job = Job(spark, folder, interval_ms)
     counts = Partials(spark, job.path("counts"))
 
-    def handle(words: DataFrame, number: int) -> None:
-        touched = counts.add(number, count_words(words, "batch_ms"))
+    def handle(lines: DataFrame, number: int) -> None:
+        touched = counts.add(number, count_batches(lines, interval_ms, time="record_ts"))
         show(counts.read(touched))
 
     lines = record_lines(job.read(source, "record_ts", "record_value"))
-    return job.start(batch_words(lines, interval_ms, time="record_ts"), handle, result=counts.read)
+    return job.start(lines, handle, result=counts.read)
 
 
 def count_topic_windows(
@@ -63,15 +63,16 @@ def count_topic_windows(
     job = Job(spark, folder, window.slide_ms)
     listed = Blocklist(spark, blocklist)
     keys = ["topic", "batch_ms", "word"]
-    windows = Partials(spark, job.path("windows"), keys, partition_by=["topic"])
+    schema = "topic STRING, batch_ms BIGINT, word STRING, count BIGINT"
+    windows = Partials(spark, job.path("windows"), keys, schema=schema, partition_by=["topic"])
 
-    def handle(words: DataFrame, number: int) -> None:
-        counts = reduce_by_window(with_unit_weight(listed.passed(words)), window, ["topic", "word"])
+    def handle(lines: DataFrame, number: int) -> None:
+        words = listed.passed(batch_words(lines, window.pane_ms, "topic", time="record_ts"))
+        counts = reduce_by_window(with_unit_weight(words), window, ["topic", "word"])
         windows.add(number, counts.select(*keys, "count"))
 
     lines = record_lines(job.read(source, "topic", "record_ts", "record_value"))
-    words = batch_words(lines, window.pane_ms, "topic", time="record_ts")
-    return job.start(words, handle, result=windows.read)
+    return job.start(lines, handle, result=windows.read)
 
 
 def count_latest_values(
@@ -147,4 +148,4 @@ def track_positions(
         table.apply(number, latest, delete=F.col("next_offset").isNull())
 
     stream = job.read(commits, *GROUP_PARTITION, "next_offset", "commit_id", "committed_at")
-    return job.start(latest_commits(stream), handle, result=table.read)
+    return job.start_aggregated(latest_commits(stream), handle, result=table.read)

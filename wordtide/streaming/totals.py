@@ -9,7 +9,13 @@ from wordtide.functions.clock import LINE_BATCH_MS, MINUTE_MS, Span, batch_end
 from wordtide.operators.skew import Lookup
 from wordtide.operators.state import StateFunction, advance
 from wordtide.operators.totals import merge_spells, short_spells
-from wordtide.operators.words import batch_words, count_words, explode_words, record_lines
+from wordtide.operators.words import (
+    batch_words,
+    count_batches,
+    count_words,
+    explode_words,
+    record_lines,
+)
 from wordtide.sinks.batches import BatchTable, Partials
 from wordtide.sinks.console import Show, show_batches
 from wordtide.sinks.keyed import KeyedTable
@@ -19,8 +25,8 @@ from wordtide.sources.topics import TopicSource
 from wordtide.streaming.job import Job
 from wordtide.workspace import materialize_with_span
 
-# How many of the most frequent known words are filtered out before anything is shuffled.
-_COMMON_WORDS = 100_000
+# Known words with this share of all saved occurrences are dropped before anything is shuffled.
+_COMMON_SHARE = 1e-5
 
 
 def keep_totals(
@@ -51,7 +57,7 @@ def keep_totals(
         .groupBy("word")
         .agg(F.count("*").alias("count"), F.max("batch_ms").alias("batch_ms"))
     )
-    return job.start(totals, handle, result=lambda: table.read().drop("batch_ms"))
+    return job.start_aggregated(totals, handle, result=lambda: table.read().drop("batch_ms"))
 
 
 def keep_combined_totals(
@@ -70,6 +76,9 @@ def keep_combined_totals(
     schema = "word STRING, socket_count BIGINT, topic_count BIGINT, count BIGINT"
     table = KeyedTable(spark, job.path("totals"), ["word"], schema)
 
+    def handle(changed: DataFrame, number: int) -> None:
+        table.apply(number, changed)
+
     from_socket = job.read(source, "line").withColumn("from_topic", F.lit(False))
     from_topics = record_lines(job.read(topics, "record_value")).withColumn("from_topic", F.lit(True))
     totals = (
@@ -81,7 +90,7 @@ def keep_combined_totals(
             F.count("*").alias("count"),
         )
     )
-    return job.start(totals, lambda rows, number: table.apply(number, rows), result=table.read)
+    return job.start_aggregated(totals, handle, result=table.read)
 
 
 def continue_totals(
@@ -102,13 +111,13 @@ def continue_totals(
     )
     table.seed(saved.withColumn("outcome", F.lit("unchanged")))
 
-    def handle(words: DataFrame, number: int) -> None:
-        counts = table.with_held(count_words(words), before=number)
+    def handle(lines: DataFrame, number: int) -> None:
+        counts = table.with_held(count_words(explode_words(lines)), before=number)
         total = F.zeroifnull("held.total") + F.col("count")
         outcome = F.when(F.col("held.outcome") != "inserted", "updated").otherwise("inserted")
         table.apply(number, counts.withColumns({"total": total, "outcome": outcome}))
 
-    return job.start(explode_words(job.read(source, "line")), handle, result=table.read)
+    return job.start(job.read(source, "line"), handle, result=table.read)
 
 
 def report_new_words(
@@ -133,7 +142,8 @@ def report_new_words(
     lines = job.read(source, "received_at", "line_id", "feed", "line")
     words = explode_words(lines, "received_at", "line_id", "feed")
     # Most occurrences are of a few known words. The handler removes the remaining known ones.
-    common = Lookup(saved.orderBy(F.desc("total")).limit(_COMMON_WORDS).select("word"), ["word"])
+    bar = saved.where(F.col("total") > 0).agg(F.sum("total") * _COMMON_SHARE).scalar()
+    common = Lookup(saved.where(F.col("total") >= bar).select("word"), ["word"])
     if common.is_small:
         words = common.join(words, "left_anti")
     firsts = (
@@ -142,7 +152,7 @@ def report_new_words(
         .select("word", "first.*")
         .withColumn("batch_ms", batch_end("received_at", interval_ms))
     )
-    return job.start(firsts, handle, result=table.read)
+    return job.start_aggregated(firsts, handle, result=table.read)
 
 
 def track_spells(
@@ -164,7 +174,8 @@ def track_spells(
     schema = "word STRING, first_ms BIGINT, last_ms BIGINT, count BIGINT"
     spells = BatchTable(spark, job.path("spells"), clock="last_ms", schema=schema)
 
-    def handle(words: DataFrame, number: int) -> None:
+    def handle(lines: DataFrame, number: int) -> None:
+        words = batch_words(lines, interval_ms, keep_wordless=True)
         fresh, arrived = materialize_with_span(short_spells(words, idle_ms), "first_ms", "last_ms")
         newest = Span.covering([arrived, spells.span(before=number)]).last
         reopened = arrived.widened(before=idle_ms, after=newest - arrived.last)
@@ -174,8 +185,7 @@ def track_spells(
     def result() -> DataFrame:
         return spells.read().withColumn("expired", F.col("last_ms") <= spells.span().last - idle_ms)
 
-    lines = job.read(source, "received_at", "line")
-    return job.start(batch_words(lines, interval_ms, keep_wordless=True), handle, result=result)
+    return job.start(job.read(source, "received_at", "line"), handle, result=result)
 
 
 def run_state_function(
@@ -213,8 +223,8 @@ def run_state_function(
                     missing = Span(part.span.last + interval_ms, history.last)
         return fallback.put(number, through(states, missing), history)
 
-    def handle(words: DataFrame, number: int) -> None:
-        touched = counts.add(number, count_words(words, "batch_ms"))
+    def handle(lines: DataFrame, number: int) -> None:
+        touched = counts.add(number, count_batches(lines, interval_ms, keep_wordless=True))
         if touched:
             previous = max((part.number for part in current.parts(before=number)), default=0)
             redone = Span(touched.first, counts.span().last)
@@ -222,5 +232,4 @@ def run_state_function(
             current.discard(before=previous)
             fallback.discard(before=previous)
 
-    words = batch_words(job.read(source, "received_at", "line"), interval_ms, keep_wordless=True)
-    return job.start(words, handle, result=current.read_latest)
+    return job.start(job.read(source, "received_at", "line"), handle, result=current.read_latest)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import MINUTE_MS, SECOND_MS, SlidingWindow, Span
 from wordtide.operators.blocklist import DEFAULT_BLOCKED, Blocklist, Entries
 from wordtide.operators.ranking import jumps, top_words_per_window
-from wordtide.operators.words import batch_words, count_words
+from wordtide.operators.words import count_batches
 from wordtide.sinks.batches import BatchTable, Partials
 from wordtide.sinks.console import Show, show_nothing
 from wordtide.sources.lines import LineSource
@@ -34,13 +34,13 @@ def rank_top_words(
     panes = Partials(spark, job.path("panes"))
     top = BatchTable(spark, job.path("top_words"))
 
-    def handle(words: DataFrame, number: int) -> None:
-        touched = window.windows_of(panes.add(number, listed.passed(count_words(words, "batch_ms"))))
+    def handle(lines: DataFrame, number: int) -> None:
+        counts = count_batches(lines, window.pane_ms).where(F.col("word") != "")
+        touched = window.windows_of(panes.add(number, listed.passed(counts)))
         ranked = top_words_per_window(panes.read(window.panes_of(touched)), window, places)
         show(top.replace(number, touched, ranked))
 
-    words = batch_words(job.read(source, "received_at", "line"), window.pane_ms)
-    return job.start(words.where(F.col("word") != ""), handle, result=top.read)
+    return job.start(job.read(source, "received_at", "line"), handle, result=top.read)
 
 
 def spot_trends(
@@ -63,14 +63,15 @@ def spot_trends(
     counts = Partials(spark, job.path("counts"))
     trends = BatchTable(spark, job.path("trends"))
 
-    def handle(words: DataFrame, number: int) -> None:
+    def handle(lines: DataFrame, number: int) -> None:
         known = counts.span(before=number)
-        touched = counts.add(number, count_words(words, "batch_ms")).widened(after=interval_ms)
+        arrived = counts.add(number, count_batches(lines, interval_ms, keep_wordless=True))
+        touched = arrived.widened(after=interval_ms)
         if touched and known and touched.last < known.first:
             # What was the first batch until now can be compared after all.
             touched = Span(touched.first, known.first)
-        rising = jumps(counts.read(touched.widened(before=interval_ms)), interval_ms, min_count, factor)
+        compared = counts.read(touched.widened(before=interval_ms))
+        rising = jumps(compared, interval_ms, min_count, factor)
         show(trends.replace(number, touched, rising.where(F.col("batch_ms") > counts.span().first)))
 
-    lines = job.read(source, "received_at", "line")
-    return job.start(batch_words(lines, interval_ms, keep_wordless=True), handle, result=trends.read)
+    return job.start(job.read(source, "received_at", "line"), handle, result=trends.read)
