@@ -30,7 +30,8 @@ _ARROW_TYPES = {
 # differently in UTF-8 and UTF-16, and that lie on either side of the database's limit on length.
 AWKWARD_WORDS = [
     *("a", "A", "a ", " a", "", " ", "!", "?", "!!", "a!", ".*", "%", "it's", '"q"', "\\", "a\tb"),
-    *("\u00e9", "e\u0301", "\uff0c", "\ufffd", "\U0001f600", "x\ny", "x\ry", "\u2028", "null", "\0"),
+    *("é", "é", "，", "�", "\U0001f600"),
+    *("x\ny", "x\ry", " ", "null", "\0"),
     *("\U0001f600" * 1024, "w" * 1024, "w" * 1025),
 ]
 BROKEN_BYTES = [b"\xff", b"\x80\x80", b"\xe4\xbd", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\xaf"]
@@ -74,7 +75,9 @@ def line(line_id: int, ms: float, text: str | None, feed: str | None = "feed") -
     return line_id, feed, at(ms), at(ms), text
 
 
-def record(partition: int, offset: int, text: str | None, topic: str = "t", key: bytes = b"k") -> tuple:
+def record(
+    partition: int, offset: int, text: str | None, topic: str = "t", key: bytes = b"k"
+) -> tuple:
     """A row of `topic_records` whose time in milliseconds is its offset."""
     return topic, partition, offset, key, None if text is None else text.encode(), at(offset), 0
 
@@ -114,8 +117,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "socket_lines": dice.with_copies(dice.lines()),
         "topic_records": records,
         "text_files": dice.files(),
-        "documents": [(number, dice.maybe(f"{dice.text()}\n{dice.text()}")) for number in range(30)],
-        "blocklist": [(word, dice.random() < 0.8) for word in ("!", "!", "a ", ".*", None, "w3", "z")],
+        "documents": [(n, dice.maybe(f"{dice.text()}\n{dice.text()}")) for n in range(30)],
+        "blocklist": [(w, dice.random() < 0.8) for w in ("!", "!", "a ", ".*", None, "w3", "z")],
         "blocklist_edits": dice.with_copies(dice.edits()),
         "batch_ranges": dice.with_copies(dice.ranges(records)),
         "offset_commits": dice.commits(records),
@@ -143,10 +146,11 @@ class _Dice(random.Random):
         if self.random() < 0.15:
             start = self.randrange(12)
             return ",".join(f"chain{place}" for place in range(start, start + 3))
-        return ",".join(self.word() for _ in range(self.randrange(7))) + "," * self.choice([0, 0, 2])
+        words = [self.word() for _ in range(self.randrange(7))]
+        return ",".join(words) + "," * self.choice([0, 0, 2])
 
     def time(self) -> datetime:
-        """Around midnight, in bursts with long pauses, often right on or next to a batch boundary."""
+        """Around midnight, in bursts with long pauses, often on or next to a batch boundary."""
         second = self.choice([-900, -360, -300, -60, 0, 60, 122, 600]) + self.randrange(-4, 5)
         micros = self.choice([0, 0, -1, 1, self.randrange(1_000_000)])
         return at(MIDNIGHT_MS) + timedelta(seconds=second, microseconds=micros)
@@ -162,7 +166,8 @@ class _Dice(random.Random):
         for line_id, (_, feed, sent, _, text) in enumerate(self.choices(rows, k=80), start=1000):
             rows.append((line_id, feed, sent, self.time(), text))
         # The clock starts and ends on lines without words.
-        return [*rows, line(2000, MIDNIGHT_MS - 1_000_000, None), line(2001, MIDNIGHT_MS + 662_000, ",")]
+        ends = line(2000, MIDNIGHT_MS - 1_000_000, None), line(2001, MIDNIGHT_MS + 662_000, ",")
+        return [*rows, *ends]
 
     def data(self) -> bytes:
         broken = self.choice(BROKEN_BYTES) if self.random() < 0.2 else b""
@@ -174,14 +179,15 @@ class _Dice(random.Random):
             for partition in (0, 1, 2**33):
                 offset = self.choice([0, 16_370, 2**32 - 20])
                 for _ in range(self.choice([1, 10, 70])):
-                    key = self.maybe(self.choice([b"", b"k", b"K", b"\xff", b"\xfe", self.randbytes(1)]))
-                    rows.append((topic, partition, offset, key, self.maybe(self.data()), self.time(), 0))
+                    keys = [b"", b"k", b"K", b"\xff", b"\xfe", self.randbytes(1)]
+                    key, value = self.maybe(self.choice(keys)), self.maybe(self.data())
+                    rows.append((topic, partition, offset, key, value, self.time(), 0))
                     offset += self.choices([1, 2, 40, 100_000], [40, 4, 2, 1])[0]
         return rows
 
     def files(self) -> list[tuple]:
         mark = "\ufeff".encode()
-        contents = [None, b"", mark, mark * 2, mark + b"\n", b"\r", b"\n\r", b"a\r\n\r\n", b"\xef\xbb"]
+        contents = [None, b"", mark, mark * 2, mark + b"\n", b"\r", b"\n\r", b"a\r\n\r\n", mark[:2]]
         for _ in range(20):
             pieces = (self.data() + self.choice([b"\n", b"\r", b"\r\n", b""]) for _ in range(4))
             contents.append(self.choice([b"", mark]) + b"".join(pieces))
@@ -200,7 +206,8 @@ class _Dice(random.Random):
             stop = offset + self.choice([-3, 0, 1, 5, 5, 25, 25, 5000, 2**50])
             place = map(self.maybe, (topic, partition, offset, stop))
             outcome = self.maybe(self.random() < 0.6)
-            rows.append((self.choice(GROUPS), self.randrange(3), self.randrange(2), *place, outcome))
+            group = self.choice(GROUPS)
+            rows.append((group, self.randrange(3), self.randrange(2), *place, outcome))
         return rows
 
     def commits(self, records: list[tuple]) -> list[tuple]:
@@ -208,12 +215,14 @@ class _Dice(random.Random):
         rows = []
         for number, (topic, partition, offset) in enumerate(places):
             position = self.maybe(offset + self.choice([0, 0, 0, 1, -(10**6), 10**7]))
-            rows.append((number, self.choice(GROUPS), topic, partition, position, at(self.randrange(3))))
+            group = self.choice(GROUPS)
+            rows.append((number, group, topic, partition, position, at(self.randrange(3))))
         return rows
 
     def counts(self) -> list[tuple]:
         seconds = [-86_400, -3600, -300, -60, -1, 0, 1, 60, 663]
+        counts = [-1, 0, 1, 2, 2**31 - 1]
         return [
-            (MIDNIGHT_MS + 1000 * self.choice(seconds), self.word(), self.choice([-1, 0, 1, 2, 2**31 - 1]))
+            (MIDNIGHT_MS + 1000 * self.choice(seconds), self.word(), self.choice(counts))
             for _ in range(200)
         ]

@@ -28,6 +28,7 @@ def test_only_a_batch_of_more_than_ten_rows_is_cut(spark, capsys):
 def test_tables_show_twenty_rows_with_cells_of_twenty_characters(spark, capsys):
     show_tables(frame(spark, COUNTS, [(2000, "x" * 21, 7)] * 21))
     lines = capsys.readouterr().out.splitlines()
-    assert lines[:3] == ["Time: 2000 ms", "+--------------------+-----+", "|                word|count|"]
+    assert lines[0] == "Time: 2000 ms"
+    assert lines[1:3] == ["+--------------------+-----+", "|                word|count|"]
     assert lines.count("|xxxxxxxxxxxxxxxxx...|    7|") == 20
     assert "only showing top 20 rows" in lines

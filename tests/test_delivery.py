@@ -26,9 +26,9 @@ COUNTS_PER_SECOND = f"WITH {batch_counts(1000)} SELECT batch_ms AS ts, word, cou
     [
         ("SELECT count(*) AS n FROM words; ", [(1, 3), (2, 1)]),
         ("SELECT count(*) AS n FROM words WHERE word = '{a}' -- none", [(1, 0), (2, 0)]),
-        ("SELECT word FROM words GROUP BY word ORDER BY count(*) DESC LIMIT 1", [(1, "a"), (2, "b")]),
+        ("SELECT word FROM words GROUP BY 1 ORDER BY count(*) DESC LIMIT 1", [(1, "a"), (2, "b")]),
         (
-            "WITH n AS (SELECT count(*) AS n FROM words GROUP BY word) SELECT max(n) AS most FROM n",
+            "WITH c AS (SELECT count(*) AS n FROM words GROUP BY word) SELECT max(n) AS n FROM c",
             [(1, 2), (2, 1)],
         ),
         (

@@ -92,7 +92,7 @@ def test_a_crowded_sketch_errs_only_upwards(spark):
 
 
 def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, data_dir):
-    sql = """SELECT feed, list(epoch_us(received_at) - epoch_us(sent_at)) AS delays FROM socket_lines
+    sql = """SELECT feed, list(epoch_us(received_at) - epoch_us(sent_at)) FROM socket_lines
         WHERE feed IS NOT NULL AND sent_at IS NOT NULL GROUP BY feed ORDER BY feed"""
     report = rows_of(estimates.approx_delay_quantiles(spark, data_dir))
     for (feed, size, *values), wanted in zip(report, exact(data_dir, sql), strict=True):

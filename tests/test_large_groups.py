@@ -45,7 +45,8 @@ def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, no_broadcast, con
 
 def test_running_values_carry_across_blocks(spark):
     dice = random.Random(1)
-    rows = [(key, at, dice.randrange(-9, 9)) for key in "ab" for at in dice.sample(range(-40, 40), 30)]
+    places = range(-40, 40)
+    rows = [(key, at, dice.randrange(-9, 9)) for key in "ab" for at in dice.sample(places, 30)]
     table = frame(spark, "key STRING, at BIGINT, value BIGINT", rows)
     found = with_preceding(
         table.withColumn("block", block_of("at", bits=2)),
@@ -75,12 +76,12 @@ def test_points_find_ranges_of_every_length(spark):
     ranges.append(("k", -(2**63) + 1, 2**63 - 1))
     points = sorted({edge + step for _, *edges in ranges for edge in edges for step in (-1, 0)})
     found = join_ranges(
-        frame(spark, "key STRING, at BIGINT", [(key, at) for key in ("k", "other") for at in points]),
+        frame(spark, "key STRING, at BIGINT", [(key, at) for key in "kz" for at in points]),
         frame(spark, "key STRING, start BIGINT, stop BIGINT", ranges),
         ["key"],
         *("at", "start", "stop"),
     )
-    expected = [(key, at, low, high) for key, low, high in ranges for at in points if low <= at < high]
+    expected = [(k, at, low, high) for k, low, high in ranges for at in points if low <= at < high]
     assert rows_of(found) == sorted(expected)
 
 
@@ -92,4 +93,4 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     edges = frame(spark, "a BIGINT, b BIGINT", chain + star + ring)
     for node, component in rows_of(connected_components(edges)):
         groups.setdefault(component, []).append(node)
-    assert sorted(groups.values()) == [list(range(151)), list(range(1000, 1050)), [2000, 2001, 2002]]
+    assert sorted(groups.values()) == [[*range(151)], [*range(1000, 1050)], [2000, 2001, 2002]]

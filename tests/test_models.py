@@ -86,5 +86,6 @@ def test_planted_themes_are_recovered_in_unseen_lines(spark, monkeypatch):
 
 
 def test_theme_volumes_add_up_to_all_words_of_each_minute(spark, awkward_dir):
-    volumes = word_themes(spark, awkward_dir).groupBy("batch_ms")
-    assert_matches_sql(volumes.agg(F.sum("word_count").alias("words")), awkward_dir, WORDS_PER_MINUTE)
+    report = word_themes(spark, awkward_dir)
+    volumes = report.groupBy("batch_ms").agg(F.sum("word_count").alias("words"))
+    assert_matches_sql(volumes, awkward_dir, WORDS_PER_MINUTE)

@@ -40,7 +40,8 @@ def test_the_ledger_is_judged_as_if_offset_by_offset(spark):
     for _ in range(40):
         start = BASE + dice.randrange(200)
         outcome = dice.choice([True, True, False, None])
-        reports.append(("g", dice.randrange(3), 0, "t", 0, start, start + dice.randrange(1, 14), outcome))
+        batch_ms, length = dice.randrange(3), dice.randrange(1, 14)
+        reports.append(("g", batch_ms, 0, "t", 0, start, start + length, outcome))
 
     def finding(offset):
         covering = [row for row in reports if row[5] <= offset < row[6]]
@@ -76,7 +77,8 @@ def test_entering_ranges_again_leaves_the_ledger_unchanged(spark, folder):
 
 
 def test_each_run_delivers_only_what_the_last_one_left(spark, folder):
-    commits = frame(spark, "offset_commits", [(1, "g", "t", 0, 2, at(0)), (2, "g", "t", 1, 9, at(0))])
+    committed = [(1, "g", "t", 0, 2, at(0)), (2, "g", "t", 1, 9, at(0))]
+    commits = frame(spark, "offset_commits", committed)
 
     def deliver(length):
         rows = [record(partition, n, "x") for partition in (0, 1) for n in range(length)]
@@ -97,7 +99,7 @@ def test_a_consumer_can_start_from_stored_safe_positions(spark, folder):
 
 def test_malformed_records_are_set_aside_with_their_bytes(spark, folder):
     # The stray byte in the key is made up for the test.
-    rows = [record(0, 0, "fine"), record(0, 1, "bad key", key=b"\xff"), record(0, 2, None, topic="")]
+    rows = [record(0, 0, "ok"), record(0, 1, "bad key", key=b"\xff"), record(0, 2, None, topic="")]
     decoded = log_jobs.decode_log(frame(spark, "topic_records", rows), folder)
     assert Counter(rows_of(decoded.select("topic", "verdict"))) == Counter(
         [("t", "ok"), ("t", "malformed"), ("", "no_value")]

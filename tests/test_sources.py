@@ -74,7 +74,8 @@ def test_a_folder_is_read_once_per_file_across_restarts(spark, tmp_path, folder)
     first = [(1, "x", at(0), b"a\r\nb"), (2, "../y.gz", at(0), b"a\rb\n")]
     assert run(*first) == ([("a", 2), ("b", 2)], [2, 2])
     assert run((3, "x", at(1), b"again"), (4, "z", at(1), b"a")) == ([("a", 3), ("b", 2)], [1])
-    assert {file.read_bytes() for file in (tmp_path / "in").iterdir()} == {b"a\r\nb", b"a\rb\n", b"a"}
+    landed = {file.read_bytes() for file in (tmp_path / "in").iterdir()}
+    assert landed == {b"a\r\nb", b"a\rb\n", b"a"}
 
 
 def test_lines_of_a_folder_get_ids_that_are_the_same_in_every_run(spark, tmp_path):
@@ -89,7 +90,8 @@ def test_a_broker_subscription_carries_its_limit_and_positions(spark):
     broker = Broker("h1:9092,h2:9092", "b,a,b", "g", {"a": 2, "b": 1}, {"kafka.client.id": "x"})
     positions = frame(spark, POSITIONS, [("a", 1, 2**40), ("a", 7, 1), ("other", 0, 5)])
     options = broker.limited_to(25).starting_at(positions, otherwise=EARLIEST).reader_options()
-    assert json.loads(options.pop("startingOffsets")) == {"a": {"0": -2, "1": 2**40}, "b": {"0": -2}}
+    starts = json.loads(options.pop("startingOffsets"))
+    assert starts == {"a": {"0": -2, "1": 2**40}, "b": {"0": -2}}
     assert options == {
         "kafka.bootstrap.servers": "h1:9092,h2:9092",
         "subscribe": "a,b",

@@ -63,7 +63,8 @@ def test_an_empty_delimiter_is_refused(spark):
 
 
 def test_decoding_replaces_what_python_replaces(spark):
-    values = all_strings([bytes([byte]) for byte in b"a\x80\x9f\xbd\xbf\xc2\xe0\xed\xef\xf0\xf4"], 4)
+    single_bytes = [bytes([byte]) for byte in b"a\x80\x9f\xbd\xbf\xc2\xe0\xed\xef\xf0\xf4"]
+    values = all_strings(single_bytes, 4)
     texts = [value.decode(errors="replace") for value in values]
     assert evaluate(spark, "BINARY", values, decode_utf8) == texts
     assert evaluate(spark, "BINARY", values, is_malformed) == [

@@ -17,7 +17,7 @@ from wordtide.sources.tables import SCHEMAS, require_schema
 
 
 def decode_log(records: DataFrame, folder: str) -> DataFrame:
-    """Store a log as text in `decoded`, by topic, and its malformed records as they are in `quarantine`.
+    """Store a log as text in `decoded`, by topic, and its malformed records in `quarantine`.
 
     Returns what was stored: `topic, partition_no, log_offset, key_text, line, verdict`.
     """
@@ -33,7 +33,7 @@ def decode_log(records: DataFrame, folder: str) -> DataFrame:
 def record_ranges(
     records: DataFrame, folder: str, *, rate: int = DEFAULT_RATE, interval_ms: int = TOPIC_BATCH_MS
 ) -> DataFrame:
-    """Enter the offset ranges of rate-limited batches in a ledger; entering them again changes nothing.
+    """Enter the offset ranges of rate-limited batches in a ledger, each at most once.
 
     Returns the ledger: `batch_no, topic, partition_no, from_offset, until_offset, records`.
     """
@@ -50,10 +50,10 @@ def record_ranges(
 
 
 def deliver_unread(records: DataFrame, commits: DataFrame, folder: str, *, group: str) -> DataFrame:
-    """Store the records that `group` has not consumed in `deliveries`, and only then its `positions`.
+    """Store the records that `group` has not consumed in `deliveries`, and then its `positions`.
 
-    The first run starts from the group's `commits`, later ones from the positions stored here. A run
-    that failed between the two steps is completed by the next.
+    The first run starts from the group's `commits`, later ones from the positions stored here. A
+    run that failed between the two steps is completed by the next.
 
     Returns this run's delivery: `topic, partition_no, log_offset, line`.
     """

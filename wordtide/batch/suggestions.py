@@ -53,14 +53,14 @@ def learn_suggestions(
 def score_suggestions(
     lines: DataFrame, blocklist: Entries, folder: str, *, min_count: int = 5
 ) -> DataFrame:
-    """Score the words of new lines with the newest model that `learn_suggestions` left in `folder`."""
+    """Score the words of new lines with the newest model that was trained in `folder`."""
     return _score(_describe(lines, Blocklist(lines.sparkSession, blocklist), min_count), folder)
 
 
 def held_out_quality(scores: DataFrame) -> DataFrame:
-    """One row: the held-out `listed_words` and `unlisted_words`, and the area under their ROC curve.
+    """One row: the numbers of held-out `listed_words` and `unlisted_words`, and their `auc`.
 
-    That `auc` is the chance that a listed word outscores an unlisted one; null if a kind is missing.
+    That is the chance that a listed word outscores an unlisted one; null if a kind is missing.
     """
     tested = scores.where("held_out").select(F.col("listed").cast("double").alias("label"), "score")
     sizes = tested.agg(

@@ -75,7 +75,7 @@ COMMANDS: dict[str, Callable[..., Job | DataFrame]] = {
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="wordtide", description="Jobs over streams of comma-separated text.")
+    parser = ArgumentParser("wordtide", description="Jobs over streams of comma-separated text.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     raw = RawDescriptionHelpFormatter

@@ -59,7 +59,7 @@ def behind_horizon(lines: DataFrame, interval_ms: int, allowed_delay_ms: int) ->
 
 
 def first_arrivals(lines: DataFrame, interval_ms: int) -> DataFrame:
-    """One row per message: its digest `message`, its `line` and the `batch_ms` of its first arrival.
+    """One row per message: its digest `message`, its `line` and its earliest `batch_ms`.
 
     Rows are one message if feed, sending time and text are all known and equal, or else if they
     have the same `line_id`. Null lines hold no words and are left out.
@@ -91,7 +91,8 @@ def delay_quantiles(
     report = (
         delays.groupBy("feed")
         .agg(F.count("*").alias("line_count"), estimates.alias("estimates"))
-        .select("feed", "line_count", *(F.col("estimates")[i].alias(q) for i, q in enumerate(quantiles)))
+        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(quantiles)})
+        .drop("estimates")
     )
     largest = F.max(F.array_max(F.array(*map(F.abs, quantiles))))
     report, measured = materialize_measured(report, largest=largest)

@@ -10,7 +10,7 @@ from wordtide.workspace import materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a table of two columns of nodes, each `node` that has an edge to another, and its `component`.
+    """Each `node` that has an edge to another, with its `component`. `edges` has two columns.
 
     In each step every node merges into the member of its neighbourhood with the lowest hash. The
     graph shrinks by a constant factor on average, so even a chain takes logarithmically many steps,

@@ -16,7 +16,7 @@ from wordtide.workspace import materialize
 
 
 def safe_offsets(reports: DataFrame) -> DataFrame:
-    """Per group and partition, the end of all it submitted and the first offset without a success."""
+    """Per group and partition: the end of all it submitted, and the first unsuccessful offset."""
     boundaries = _boundaries(_ranges(reports))
     return boundaries.groupBy(*GROUP_PARTITION).agg(
         F.max("offset").alias("submitted_offset"),
@@ -77,7 +77,7 @@ def _without_overlap_in_batch(ranges: DataFrame) -> DataFrame:
 
 
 def _boundaries(ranges: DataFrame) -> DataFrame:
-    """Each `offset` where a range starts or ends, with the attempts and successes on either side."""
+    """Each `offset` where a range starts or ends, with the attempts and successes on each side."""
     ends = F.array(
         F.struct(F.col("from_offset").alias("offset"), F.lit(1).alias("step")),
         F.struct(F.col("until_offset").alias("offset"), F.lit(-1).alias("step")),

@@ -68,7 +68,7 @@ def health(records: DataFrame) -> DataFrame:
 
 
 def backlog(records: DataFrame, interval_ms: int, size: int) -> DataFrame:
-    """What each batch takes from each partition, at most `size` records, and what it leaves waiting.
+    """What each batch takes from each partition, at most `size` records, and leaves waiting.
 
     `max_wait_ms` is how long the oldest record taken had been available.
     """

@@ -77,7 +77,7 @@ def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def assign_batches(records: DataFrame, size: int) -> DataFrame:
-    """Add `batch_no`, `from_offset` and `until_offset` to records that carry their partition's bounds.
+    """Add `batch_no`, `from_offset` and `until_offset` to records joined to `partition_bounds`.
 
     Each batch takes the next `size` offsets from `first_offset` on, and none reaches past
     `end_offset`. Missing offsets use up room.

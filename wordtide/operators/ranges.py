@@ -25,13 +25,13 @@ def join_ranges(
     seldom overlap, a point is compared with only a few.
     """
     first, last = F.col(start), F.col(stop) - 1
-    finest = F.coalesce(
-        *(F.when(_cell(last, bits) - _cell(first, bits) <= 2**_LEVEL_BITS, bits) for bits in _LEVELS)
-    )
+    fits = {bits: _cell(last, bits) - _cell(first, bits) <= 2**_LEVEL_BITS for bits in _LEVELS}
+    finest = F.coalesce(*(F.when(fits[bits], bits) for bits in _LEVELS))
     level = F.col("_level")
     per_level = {f"level_{bits}": F.count_if(level == bits) for bits in _LEVELS}
     filed, sizes = materialize_measured(ranges.withColumn("_level", finest), **per_level)
-    cells = filed.withColumn("_cell", F.explode(F.sequence(_cell(first, level), _cell(last, level))))
+    touched = F.sequence(_cell(first, level), _cell(last, level))
+    cells = filed.withColumn("_cell", F.explode(touched))
     in_use = F.lit([bits for bits in _LEVELS if sizes[f"level_{bits}"]]).cast("array<int>")
     probes = points.withColumn("_level", F.explode(in_use))
     probes = probes.withColumn("_cell", _cell(F.col(point), level))

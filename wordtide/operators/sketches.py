@@ -50,7 +50,8 @@ class FrequentWords:
         counts = materialize(reduce_by_key(summary.unionByName(added), ["word"]))
         by_count = counts.dropna(subset="word").select("count").orderBy(F.desc("count"))
         first_left_out = by_count.offset(self.counters).first()
-        cut = F.when(F.col("word").isNull(), 0).otherwise(first_left_out[0] if first_left_out else 0)
+        excess = first_left_out["count"] if first_left_out else 0
+        cut = F.when(F.col("word").isNull(), 0).otherwise(excess)
         return counts.withColumn("count", F.col("count") - cut).where(F.col("count") > 0)
 
     def report(self, summary: DataFrame, share: float) -> DataFrame:
@@ -72,8 +73,8 @@ class FrequentWords:
 class CountMin:
     """A count-min sketch (Cormode and Muthukrishnan, 2005) per key, as rows of `lane, cell, count`.
 
-    An estimate is never too low. It is too high by more than a share e of the key's occurrences with
-    a probability of at most (e * width) ** -depth: two in ten million for e = 0.0001 by default.
+    An estimate is never too low. The chance that it is too high by more than a share e of the key's
+    occurrences is at most (e * width) ** -depth: by default, two in ten million for e = 0.0001.
     """
 
     width: int = 1 << 17

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.functions.clock import SlidingWindow
 from wordtide.operators.blocklist import Entries
+from wordtide.sinks.console import Show, show_batches, show_nothing
 from wordtide.sinks.database import PASSWORD_VARIABLE, Database
 from wordtide.sources.base import Source, TableStream
 from wordtide.sources.lines import LineSource, line_source
@@ -66,7 +67,11 @@ class _Plain(Option):
     def declare(self, parser: ArgumentParser) -> None:
         shown = None if self.required or self.default is None else "default: %(default)s"
         parser.add_argument(
-            self.flag, type=_PARSERS[self.kind], required=self.required, default=self.default, help=shown
+            self.flag,
+            type=_PARSERS[self.kind],
+            required=self.required,
+            default=self.default,
+            help=shown,
         )
 
 
@@ -76,7 +81,8 @@ class _Table(Option):
         return SCHEMAS[_TABLES[self.name]]
 
     def declare(self, parser: ArgumentParser) -> None:
-        parser.add_argument(self.flag, required=True, metavar="PATH", help=f"Parquet: {self.schema}")
+        columns = f"Parquet: {self.schema}"
+        parser.add_argument(self.flag, required=True, metavar="PATH", help=columns)
 
     def value(self, spark: SparkSession, arguments: Namespace) -> DataFrame:
         return spark.read.schema(self.schema).parquet(getattr(arguments, self.name))
@@ -102,7 +108,8 @@ class _Lines(Option):
         _declare_pace(parser)
 
     def value(self, spark: SparkSession, arguments: Namespace) -> LineSource:
-        return line_source(getattr(arguments, self.name), arguments.files_per_batch, arguments.follow)
+        address = getattr(arguments, self.name)
+        return line_source(address, arguments.files_per_batch, arguments.follow)
 
 
 class _Topics(Option):
@@ -144,6 +151,16 @@ class _Window(Option):
         return SlidingWindow(arguments.length_ms, arguments.slide_ms)
 
 
+class _Preview(Option):
+    def declare(self, parser: ArgumentParser) -> None:
+        parser.add_argument("--quiet", action="store_true", help="print no preview of the batches")
+
+    def value(self, spark: SparkSession, arguments: Namespace) -> Show:
+        if arguments.quiet:
+            return show_nothing
+        return show_batches if self.default is show_nothing else self.default
+
+
 class _Database(Option):
     def declare(self, parser: ArgumentParser) -> None:
         parser.add_argument("--url", required=True, help="the JDBC address")
@@ -165,7 +182,7 @@ class _Database(Option):
 
 
 def options_of(job: Callable) -> list[Option]:
-    """The options of `job`. Parameters of other types, such as callbacks, keep their defaults."""
+    """The options of `job`. Parameters of other types, such as actions, keep their defaults."""
     hints = get_type_hints(job)
     return [
         _OPTIONS[hints[name]](name, hints[name], parameter.default)
@@ -198,5 +215,6 @@ _OPTIONS: dict[Any, type[Option]] = {
     TopicSource: _Topics,
     Entries: _Blocklist,
     SlidingWindow: _Window,
+    Show: _Preview,
     Database: _Database,
 }

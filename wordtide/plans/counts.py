@@ -145,14 +145,14 @@ WITH {batch_counts(10_000)}, windows AS (
         WHERE word <> '' AND NOT {LISTED})
     GROUP BY 1, 2
 )
-SELECT batch_ms, (row_number() OVER (PARTITION BY batch_ms ORDER BY count DESC, word))::INT AS place,
-    word, count
+SELECT batch_ms,
+    (row_number() OVER (PARTITION BY batch_ms ORDER BY count DESC, word))::INT AS place, word, count
 FROM windows QUALIFY place <= 10
 """
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that occur 5 times or more in a minute, and 4 times as often as the minute before."""
+    """The words that occur 5 times or more in a minute, and 4 times as often as in the last."""
     return trends.spot_trends(spark, line_stream(data_dir)).result()
 
 

@@ -23,7 +23,7 @@ def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each blocklist word occurred in each topic, estimated from a sketch of the topic."""
+    """How often each blocklist word occurred in each topic, estimated from the topic's sketch."""
     folder = new_folder(spark, "topic-sketches")
     frequencies.summarise_topics(read_table(spark, data_dir, "topic_records"), folder)
     return frequencies.look_up_words(read_table(spark, data_dir, "blocklist"), folder)

@@ -87,7 +87,8 @@ def consumer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONSUMER_POSITIONS_SQL = f"""
 WITH {LATEST_COMMITS}, peaks AS (
-    SELECT group_name, topic, partition_no, max(next_offset) AS peak FROM offset_commits GROUP BY ALL
+    SELECT group_name, topic, partition_no, max(next_offset) AS peak
+    FROM offset_commits GROUP BY ALL
 )
 SELECT group_name, topic, partition_no, next_offset, commit_id, peak > next_offset AS rewound
 FROM latest_commits JOIN peaks USING (group_name, topic, partition_no)

@@ -74,4 +74,6 @@ def batch_counts(interval_ms: int) -> str:
 def clock(interval_ms: int) -> str:
     """Defines `clock(first_tick, last_tick)`: the batches of the first and the last line."""
     tick = batch_of("received_at", interval_ms)
-    return f"clock AS (SELECT min({tick}) AS first_tick, max({tick}) AS last_tick FROM socket_lines)"
+    return f"""clock AS (
+    SELECT min({tick}) AS first_tick, max({tick}) AS last_tick FROM socket_lines
+)"""

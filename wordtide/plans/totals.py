@@ -28,14 +28,16 @@ WITH {LINE_WORDS} SELECT word, count(*) AS count FROM line_words GROUP BY word
 
 def all_sources_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals over the line stream and all topics, with each side's part."""
-    return totals.keep_combined_totals(spark, line_stream(data_dir), topic_stream(data_dir)).result()
+    job = totals.keep_combined_totals(spark, line_stream(data_dir), topic_stream(data_dir))
+    return job.result()
 
 
 ALL_SOURCES_WORD_COUNT_SQL = f"""
 WITH {LINE_WORDS}, {RECORD_WORDS}
 SELECT word, count(*) FILTER (side = 'socket') AS socket_count,
     count(*) FILTER (side = 'topic') AS topic_count, count(*) AS count
-FROM (SELECT word, 'socket' AS side FROM line_words UNION ALL SELECT word, 'topic' FROM record_words)
+FROM (
+    SELECT word, 'socket' AS side FROM line_words UNION ALL SELECT word, 'topic' FROM record_words)
 GROUP BY word
 """
 
@@ -147,7 +149,8 @@ def custom_state_total(spark: SparkSession, data_dir: str) -> DataFrame:
     def add(occurrences: int, total: int | None, batch_ms: int) -> int:
         return occurrences + (total or 0)
 
-    job = totals.run_state_function(spark, line_stream(data_dir), PythonStateFunction(add, "BIGINT"))
+    function = PythonStateFunction(add, "BIGINT")
+    job = totals.run_state_function(spark, line_stream(data_dir), function)
     return job.result().withColumnRenamed("state", "count")
 
 

@@ -33,7 +33,8 @@ class TimedFolder(PartFolder):
 
     def read(self, span: Span | None = None, before: int | None = None) -> DataFrame:
         """All rows, or those in `span`; with `before`, as they were before that part."""
-        parts = [p for p in self.parts(before) if p.span and (span is None or p.span.overlaps(span))]
+        wanted = self.span() if span is None else span
+        parts = [part for part in self.parts(before) if part.span.overlaps(wanted)]
         rows = self._combine(parts)
         return rows if span is None else rows.where(span.holds(self.clock))
 
@@ -100,7 +101,7 @@ class BatchTable(TimedFolder):
         pieces = _current_pieces(parts)
         numbers = {piece.number for piece in pieces}
         rows = self.read_parts([p for p in parts if p.number in numbers], number_as="_number")
-        # At most two pieces per part. Spark knows the exact size of a local table, and broadcasts it.
+        # At most two pieces per part. Spark knows a local table's size, and broadcasts a small one.
         bounds = [{"_number": n, "_first": span.first, "_last": span.last} for n, span in pieces]
         return (
             rows.join(self.spark.createDataFrame(pa.Table.from_pylist(bounds)), "_number")

@@ -34,14 +34,14 @@ class ChunkTarget(ABC):
 
     @abstractmethod
     def delivery(self, number: int, span: Span) -> AbstractContextManager[Opener]:
-        """Bracket delivery `number`, whose rows supersede all earlier ones for the batches in `span`.
+        """Bracket delivery `number`, whose rows supersede earlier ones for the batches in `span`.
 
         After a failure the same delivery, or one of its partitions, is made again.
         """
 
 
 class ChunkFolder(ChunkTarget):
-    """Stores chunks as Parquet, each row with its `chunk_id`. A delivery shows whole or not at all."""
+    """Stores chunks as Parquet, each row with its `chunk_id`. Only whole deliveries are visible."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "ts BIGINT, word STRING, count BIGINT, chunk_id STRING"
@@ -93,7 +93,7 @@ def _parquet_writer(folder: str, partition: int) -> Iterator[Write]:
     schema = pa.schema(
         {"ts": pa.int64(), "word": pa.string(), "count": pa.int64(), "chunk_id": pa.string()}
     )
-    with new_file(f"{folder}/{partition}.parquet") as file, pq.ParquetWriter(file, schema) as writer:
+    with new_file(f"{folder}/{partition}.parquet") as out, pq.ParquetWriter(out, schema) as writer:
 
         def write(chunk_id: str, chunk: pa.RecordBatch) -> None:
             named = chunk.append_column("chunk_id", pa.repeat(chunk_id, chunk.num_rows))

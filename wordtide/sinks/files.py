@@ -27,7 +27,7 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
-    """Put the first readable delivery of each `file_name` into `folder`, unless it is there already.
+    """Put the first readable delivery of each `file_name` into `folder`, unless it is there.
 
     Files are named by a digest of their name. A delivered name could otherwise lead out of the
     folder, hide the file from Spark or make it look compressed.

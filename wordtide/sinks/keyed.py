@@ -58,7 +58,8 @@ class KeyedTable:
 
         A number that was applied before changes nothing. Returns the upserted rows as stored.
         """
-        change = self._changes.put(number, rows.select(*self._columns, F.lit(delete).alias(_DELETED)))
+        marked = rows.select(*self._columns, F.lit(delete).alias(_DELETED))
+        change = self._changes.put(number, marked)
         base = self._snapshot_number()
         if number - base >= self._compact_every:
             self._snapshots.put(number, self.read())

@@ -29,7 +29,7 @@ class LineTable(TableStream):
 
 @dataclass(frozen=True)
 class TextFolder:
-    """A folder of UTF-8 text files. A line's feed is its file's name, its arrival the file's time."""
+    """A folder of UTF-8 text files. A line's feed and arrival are its file's name and time."""
 
     path: str
     files_per_batch: int | None = None

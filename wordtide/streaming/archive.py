@@ -22,10 +22,10 @@ def archive_lines(
     *,
     interval_ms: int = MINUTE_MS,
 ) -> Job:
-    """Write each line once to the output `archive`, by UTC day and hour; null lines to `quarantine`.
+    """Write each line once to `archive`, by UTC day and hour, and null lines to `quarantine`.
 
-    Copies of a line share its arrival time, so they are looked for only among the stored lines of the
-    same stretch of time. No ids are held in memory, and a copy is found however late it comes.
+    Copies of a line share its arrival time, so only the stored lines of that stretch of time are
+    searched for them. No ids are held in memory, and a copy is found however late it comes.
 
     Result, from what was written: `utc_day, utc_hour, archived, quarantined, line_bytes`.
     """

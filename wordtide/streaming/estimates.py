@@ -61,7 +61,7 @@ def track_frequent_words(
     """
     sketch = FrequentWords(counters)
     if share <= sketch.error:
-        raise ValueError(f"{counters} counters are too few to find every word with a share of {share}")
+        raise ValueError(f"{counters} counters cannot find every word with a share of {share}")
     job = Job(spark, folder, interval_ms)
     summaries = PartFolder(spark, job.path("summary"), schema="word STRING, count BIGINT")
 

@@ -113,7 +113,7 @@ def alert_on_blocked_share(
     min_share: float = 0.25,
     show: Show = show_nothing,
 ) -> Job:
-    """Report the feeds that sent `min_words` or more in a window, `min_share` or more of them listed.
+    """Report the feeds with at least `min_words` in a window, of which `min_share` are listed.
 
     Result: `batch_ms, feed, word_count, blocked_count`.
     """

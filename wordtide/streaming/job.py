@@ -85,7 +85,7 @@ class Job:
         """Like `start` for an aggregated stream; `handler` gets the rows that changed.
 
         Spark updates its state only as those rows are computed. After a restart the handler may
-        find the first micro-batch's output already stored and skip it, so that one is computed here.
+        find the first micro-batch's output already stored and skip it, so it is computed here.
         """
         may_be_replay = FileSystem(self.spark, self.folder).exists(self.path("checkpoint"))
 
@@ -122,10 +122,11 @@ class Job:
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the caller left open, for just as long as a query takes to start."""
+    """Fill in the settings that the caller left open, for as long as a query takes to start."""
     cores = str(spark.sparkContext.defaultParallelism)
     # Otherwise a micro-batch of many files spends one task on looking up each.
-    defaults = {**_STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    defaults = _STATE_SETTINGS | listing
     if is_local(spark):
         # Each shuffle partition opens its own state store, and Spark cannot merge them later.
         defaults["spark.sql.shuffle.partitions"] = cores

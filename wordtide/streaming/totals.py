@@ -79,10 +79,10 @@ def keep_combined_totals(
     def handle(changed: DataFrame, number: int) -> None:
         table.apply(number, changed)
 
-    from_socket = job.read(source, "line").withColumn("from_topic", F.lit(False))
-    from_topics = record_lines(job.read(topics, "record_value")).withColumn("from_topic", F.lit(True))
+    socket_lines = job.read(source, "line").withColumn("from_topic", F.lit(False))
+    records = job.read(topics, "record_value").withColumn("from_topic", F.lit(True))
     totals = (
-        explode_words(from_socket.unionByName(from_topics), "from_topic")
+        explode_words(socket_lines.unionByName(record_lines(records)), "from_topic")
         .groupBy("word")
         .agg(
             F.count_if(~F.col("from_topic")).alias("socket_count"),

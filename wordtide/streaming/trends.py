@@ -25,7 +25,7 @@ def rank_top_words(
     places: int = 10,
     show: Show = show_nothing,
 ) -> Job:
-    """List the most frequent words of each sliding window, apart from listed words and the empty one.
+    """List the most frequent words of each sliding window, leaving out listed and empty ones.
 
     Result: `batch_ms, place, word, count`.
     """
