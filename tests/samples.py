@@ -30,8 +30,8 @@ _ARROW_TYPES = {
 # differently in UTF-8 and UTF-16, and that lie on either side of the database's limit on length.
 AWKWARD_WORDS = [
     *("a", "A", "a ", " a", "", " ", "!", "?", "!!", "a!", ".*", "%", "it's", '"q"', "\\", "a\tb"),
-    *("é", "é", "，", "�", "\U0001f600"),
-    *("x\ny", "x\ry", " ", "null", "\0"),
+    *("\u00e9", "e\u0301", "\uff0c", "\ufffd", "\U0001f600"),
+    *("x\ny", "x\ry", "\u2028", "null", "\0"),
     *("\U0001f600" * 1024, "w" * 1024, "w" * 1025),
 ]
 BROKEN_BYTES = [b"\xff", b"\x80\x80", b"\xe4\xbd", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xc0\xaf"]

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.batch import count_jobs, frequencies, log_jobs, suggestions
+from wordtide.batch import count_jobs, frequencies, log_jobs, snapshots, suggestions
 from wordtide.options import options_of
 from wordtide.plans.catalog import QUERIES
 from wordtide.session import build_session
@@ -59,6 +59,7 @@ COMMANDS: dict[str, Callable[..., Job | DataFrame]] = {
     "record-ranges": log_jobs.record_ranges,
     "deliver-unread": log_jobs.deliver_unread,
     "safe-positions": log_jobs.store_safe_positions,
+    "snapshot-totals": snapshots.snapshot_totals,
     "compact": count_jobs.compact_counts,
     "roll-up": count_jobs.roll_up_counts,
     "reconcile": count_jobs.reconcile_counts,

@@ -26,7 +26,7 @@ def words_of(line: Column, delimiter: str = DELIMITER) -> Column:
     words = F.when(~line.endswith(delimiter), pieces)
     if len(delimiter) == 1:
         # Trimming the text keeps the expression inside whole-stage code generation.
-        trimmed = F.rtrim(line, F.lit(delimiter))
+        trimmed = F.regexp_replace(line, rf"(?<!{pattern}){pattern}++\z", "")
         words = words.when(trimmed != "", F.split(trimmed, pattern))
     else:
         places = F.transform(pieces, lambda piece, i: F.when(piece != "", i + 1).otherwise(0))

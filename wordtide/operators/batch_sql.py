@@ -25,7 +25,8 @@ def query_each_batch(words: DataFrame, sql: str = COUNT_PER_WORD) -> DataFrame:
     spark = words.sparkSession
     query = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
     times = Lookup(words.select("batch_ms").distinct(), ["batch_ms"])
-    batches = F.broadcast(times.table) if times.is_small else times.table
+    # A lateral join takes no hint, but Spark broadcasts a local table by its exact size.
+    batches = spark.createDataFrame(times.table.toArrow()) if times.is_small else times.table
 
     with _view(words) as all_words, _view(batches) as all_batches:
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import SECOND_MS, TOPIC_BATCH_MS, floor_div
 from wordtide.operators.prefix import block_of
-from wordtide.operators.skew import join_skewed
+from wordtide.operators.skew import Lookup, join_skewed
 from wordtide.workspace import materialize
 
 PARTITION = ["topic", "partition_no"]
@@ -121,16 +121,18 @@ def lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             F.max("log_offset").alias("high"),
         )
     )
-    latest = materialize(latest_commits(commits).select(*GROUP_PARTITION, "next_offset"))
+    latest = latest_commits(commits).select(*GROUP_PARTITION, "next_offset")
+    positions = Lookup(latest, GROUP_PARTITION)
+    followed = positions.table.select("group_name", "topic").distinct()
 
     position = F.col("next_offset")
     whole = position.isNull() | (F.col("block") > block_of(position))
-    followed = join_skewed(blocks, latest.select("group_name", "topic").distinct(), ["topic"])
-    in_later_blocks = followed.join(latest, GROUP_PARTITION, "left").withColumns(
+    in_later_blocks = positions.join(join_skewed(blocks, followed, ["topic"]), "left").withColumns(
         {name: F.when(whole, F.col(name)) for name in ("pending", "oldest_ms")}
     )
+    own_blocks = positions.table.withColumn("block", block_of(position))
     in_own_block = (
-        join_skewed(records, latest.withColumn("block", block_of(position)), [*PARTITION, "block"])
+        join_skewed(records, own_blocks, [*PARTITION, "block"])
         .where(F.col("log_offset") >= position)
         .withColumn("pending", F.lit(1))
     )

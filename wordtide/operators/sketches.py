@@ -92,7 +92,8 @@ class CountMin:
             .groupBy(key, "word")
             .agg(F.when(F.count("*") == self.depth, F.min("count")).alias("estimate"))
         )
-        # Every lane adds up to the total, and every word has one probe in the first.
+        # A lane adds up to its key's total. Joining the first gives the answer's rows: one per key
+        # and asked word, also where the word's cells are empty.
         totals = sketches.where(F.col("lane") == 0).groupBy(key, "lane")
         questions = join_skewed(probes, totals.agg(F.sum("count").alias("total")), ["lane"])
         answers = questions.join(found, [key, "word"], "left")

@@ -63,8 +63,9 @@ class Salt:
         sizes, measured = materialize_measured(
             rows.groupBy(self._bucket.alias("_bucket")).count(), total=F.sum("count")
         )
+        self.total_rows = measured["total"] or 0
         # Slices of a quarter of a task still add up evenly when several land in the same one.
-        slice_rows = (measured["total"] or 0) // (4 * tasks) + 1
+        slice_rows = self.total_rows // (4 * tasks) + 1
         # At most 4 * tasks buckets can exceed a slice, so this is always small enough to broadcast.
         self._hot = sizes.where(F.col("count") > slice_rows).select(
             "_bucket", F.ceil(F.col("count") / slice_rows).alias("_slices")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.functions.clock import LINE_BATCH_MS, MINUTE_MS
+from wordtide.batch.snapshots import snapshot_totals
+from wordtide.functions.clock import LINE_BATCH_MS
 from wordtide.operators.state import PythonStateFunction, halving_score
-from wordtide.operators.totals import clock_report, total_changes, total_snapshots
+from wordtide.operators.totals import clock_report, total_changes
 from wordtide.operators.words import count_batches
 from wordtide.plans.inputs import line_stream, topic_stream
 from wordtide.plans.sql_parts import LINE_WORDS, RECORD_WORDS, batch_counts, batch_of, clock
-from wordtide.sinks.parts import PartFolder
 from wordtide.sources.tables import read_table
 from wordtide.streaming import totals
 from wordtide.workspace import new_folder
@@ -83,13 +83,10 @@ FROM counts WINDOW history AS (PARTITION BY word ORDER BY batch_ms)
 """
 
 
-def running_total_snapshots(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
-    """All running totals at every 5-minute tick, written to one folder per tick."""
-    snapshots = total_snapshots(read_table(spark, data_dir, "socket_lines"), 5 * MINUTE_MS)
-    table = PartFolder(spark, folder or new_folder(spark, "snapshots"), partition_by=["batch_ms"])
-    return table.put_next(snapshots)
+def running_total_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All running totals at every 5-minute tick, idle words included."""
+    lines = read_table(spark, data_dir, "socket_lines")
+    return snapshot_totals(lines, new_folder(spark, "snapshots"))
 
 
 RUNNING_TOTAL_SNAPSHOTS_SQL = f"""
