@@ -23,7 +23,6 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "2",
         # Far from UTC and not a whole hour off, so that anything that depends on it shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("wordtide-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

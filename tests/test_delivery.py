@@ -7,7 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import ParseException, PythonException, StreamingQueryException
 
 from tests.comparing import assert_matches_sql
 from tests.samples import frame, line, rows_of
@@ -42,6 +42,11 @@ def test_sql_sees_one_batch_at_a_time(spark, sql, expected):
     assert rows_of(query_each_batch(words, sql)) == expected
 
 
+def test_faulty_sql_is_refused_before_the_stream_starts(spark, inbox):
+    with pytest.raises(ParseException):
+        delivery.query_batches(spark, LineTable(inbox.path), sql="SELECT count( FROM words")
+
+
 def test_actions_get_each_batch_with_its_time(spark, inbox):
     seen = []
 
@@ -118,5 +123,5 @@ def test_a_writer_is_opened_once_and_always_closed(spark, tmp_path, fails, calls
 
     rows = spark.range(20, numPartitions=2).where("id < 10")
     with pytest.raises(PythonException) if fails else contextlib.nullcontext():
-        write_in_chunks(rows, opener, chunk_rows=4)
+        write_in_chunks(rows, opener, "test", chunk_rows=4)
     assert [file.read_text() for file in tmp_path.iterdir()] == [calls]

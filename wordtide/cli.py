@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import signal
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from threading import Thread
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.batch import count_jobs, frequencies, log_jobs, snapshots, suggestions
@@ -108,7 +111,7 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
 
     if isinstance(outcome, Job):
         print(f"Progress and outputs are kept in {outcome.folder}")
-        outcome.wait()
+        _wait_for(outcome)
     elif getattr(arguments, "output", None):
         outcome.write.parquet(arguments.output)
     else:
@@ -122,10 +125,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark.sparkContext.setLogLevel("ERROR")
     try:
         run(spark, arguments)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.error(str(error))
-    except KeyboardInterrupt:
-        parser.exit(130, "stopped\n")
+
+
+def _wait_for(job: Job) -> None:
+    """Wait for `job`, stopping it on Ctrl-C or a request to terminate."""
+
+    def stop(signal_number: int, frame: object) -> None:
+        # The interrupted thread is in the middle of a call to Spark and cannot make another.
+        Thread(target=job.stop).start()
+
+    previous = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        job.wait()
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
 
 
 def _summary(function: Callable) -> str:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.skew import Lookup
@@ -16,42 +16,59 @@ from wordtide.workspace import new_folder
 COUNT_PER_WORD = "SELECT word, count(*) AS total FROM words GROUP BY word"
 
 
+def check_query(spark: SparkSession, sql: str) -> None:
+    """Raise Spark's own error unless `sql` is a valid query on the table `words(word)`."""
+    spark.sql(_with_words("SELECT '' AS word", sql))
+
+
 def query_each_batch(words: DataFrame, sql: str = COUNT_PER_WORD) -> DataFrame:
     """Run `sql` on every batch of `words` as the table `words(word)`; `batch_ms` leads the answers.
 
     The query becomes a lateral subquery, which Spark turns into one plan for all batches. The few
     shapes that it cannot turn, such as an anti-join of the table with itself, run batch by batch.
     """
-    spark = words.sparkSession
-    query = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
     times = Lookup(words.select("batch_ms").distinct(), ["batch_ms"])
-    # A lateral join takes no hint, but Spark broadcasts a local table by its exact size.
-    batches = spark.createDataFrame(times.table.toArrow()) if times.is_small else times.table
+    with _view(words) as all_words:
 
-    with _view(words) as all_words, _view(batches) as all_batches:
-
-        def on_batch(batch_ms: str) -> str:
-            batch = f"SELECT word FROM {all_words} AS source WHERE source.batch_ms = {batch_ms}"
-            return f"WITH words AS ({batch}) {query}"
+        def for_batch(batch_ms: str) -> str:
+            rows = f"SELECT word FROM {all_words} AS source WHERE source.batch_ms = {batch_ms}"
+            return _with_words(rows, sql)
 
         try:
-            return spark.sql(
-                f"SELECT batch.batch_ms, answer.* FROM {all_batches} AS batch"
-                f" JOIN LATERAL ({on_batch('batch.batch_ms')}) AS answer"
-            )
+            return _all_at_once(times, for_batch)
         except AnalysisException as error:
             if not (error.getCondition() or "").startswith("UNSUPPORTED_SUBQUERY"):
                 raise
+        return _one_by_one(times.table, for_batch)
+
+
+def _with_words(rows: str, sql: str) -> str:
+    return f"WITH words AS ({rows}) SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
+
+
+def _all_at_once(times: Lookup, for_batch: Callable[[str], str]) -> DataFrame:
+    spark = times.table.sparkSession
+    # A lateral join takes no hint, but Spark broadcasts a local table by its exact size.
+    batches = spark.createDataFrame(times.table.toArrow()) if times.is_small else times.table
+    with _view(batches) as all_batches:
+        return spark.sql(
+            f"SELECT batch.batch_ms, answer.* FROM {all_batches} AS batch"
+            f" JOIN LATERAL ({for_batch('batch.batch_ms')}) AS answer"
+        )
+
+
+def _one_by_one(times: DataFrame, for_batch: Callable[[str], str]) -> DataFrame:
+    spark = times.sparkSession
 
-        def answer(batch_ms: int | str) -> DataFrame:
-            time = f"CAST({batch_ms} AS BIGINT)"
-            return spark.sql(on_batch(time)).select(F.expr(time).alias("batch_ms"), "*")
+    def answer(batch_ms: int) -> DataFrame:
+        time = F.lit(batch_ms).cast("long").alias("batch_ms")
+        return spark.sql(for_batch(str(batch_ms))).select(time, "*")
 
-        folder = new_folder(spark, "answers")
-        answer("NULL").limit(0).write.parquet(folder)
-        for batch in times.table.toLocalIterator():
-            answer(batch.batch_ms).write.mode("append").parquet(folder)
-        return spark.read.parquet(folder)
+    folder = new_folder(spark, "answers")
+    answer(0).limit(0).write.parquet(folder)
+    for batch in times.toLocalIterator():
+        answer(batch.batch_ms).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 @contextmanager

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -62,14 +61,15 @@ class ChunkFolder(ChunkTarget):
         return self._table.read()
 
 
-def write_in_chunks(rows: DataFrame, opener: Opener, chunk_rows: int = CHUNK_ROWS) -> None:
-    """Pass all `rows` to writers in chunks of 1 to `chunk_rows`.
+def write_in_chunks(
+    rows: DataFrame, opener: Opener, label: str, chunk_rows: int = CHUNK_ROWS
+) -> None:
+    """Pass all `rows` to writers in chunks of 1 to `chunk_rows`, whose ids begin with `label`.
 
     Each partition that has rows opens one writer on its executor, and closes it whatever happens.
     """
     if chunk_rows < 1:
         raise ValueError("a chunk must have room for at least one row")
-    run = uuid.uuid4().hex[:12]
 
     def deliver(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (
@@ -82,7 +82,7 @@ def write_in_chunks(rows: DataFrame, opener: Opener, chunk_rows: int = CHUNK_ROW
             partition = TaskContext.get().partitionId()
             with opener(partition) as write:
                 for place, chunk in enumerate(chain([first], chunks)):
-                    write(f"{run}-{partition}-{place}", chunk)
+                    write(f"{label}-{partition}-{place}", chunk)
         return iter(())
 
     rows.mapInArrow(deliver, rows.schema).write.format("noop").mode("append").save()
