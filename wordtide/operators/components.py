@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parents = Lookup(_parents(edges, seed=len(merges)), ["node"])
         merges.append(parents.table)
         for _ in range(2):
-            # Replace one end by its parent, and turn the edge round for the other.
+            # Replace one end by its parent, and flip the edge for the other.
             edges = parents.join(edges).select("other", "parent").toDF("node", "other")
         edges, size = _simplified(edges)
 

@@ -12,8 +12,11 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # A stream checkpoints small tables in every micro-batch; Spark drops them once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column doubles the time it takes to build a plan.
+    # Every micro-batch builds and compiles the same plans. Spare it a call site per column, and
+    # let it find the generated classes of the last one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
