@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting changes the session's settings for a moment, so jobs start one at a time.
+_STARTING = Lock()
+
 
 class Job:
     """A streaming query together with the folder that holds its progress, state and outputs.
@@ -66,17 +70,13 @@ class Job:
         `outputs` name what `output` can read. The main one is called `result`.
         """
         self._outputs = outputs
-        writer = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(handler)
-            .option("checkpointLocation", self.path("checkpoint"))
-        )
+        writer = stream.writeStream.option("checkpointLocation", self.path("checkpoint"))
         if self._follow:
             writer = writer.trigger(processingTime=f"{self.interval_ms} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with _stream_defaults(self.spark):
-            self.query = writer.start()
+        with _STARTING, _stream_defaults(self.spark):
+            self.query = writer.outputMode("update").foreachBatch(handler).start()
         if self._socket:
             self._receiver = self._socket.receive(self.spark, self.path("spool"), self.interval_ms)
         return self
