@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparing import plan_of
 from tests.samples import frame, rows_of
+from wordtide.filesystem import FileSystem
 from wordtide.functions.clock import Span
 from wordtide.sinks.batches import BatchTable, Partials
 from wordtide.sinks.keyed import KeyedTable
@@ -92,3 +93,9 @@ def test_compaction_leaves_the_files_of_earlier_runs(spark, folder):
     for number in (1, 2, 3):
         later_run.apply(number, row)
     assert sorted(os.listdir(f"{folder}/changes")) == ["part=0", "part=3"]
+
+
+def test_a_folder_that_the_run_did_not_make_cannot_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        FileSystem(spark, str(tmp_path)).remove_own(str(tmp_path))
+    assert tmp_path.exists()

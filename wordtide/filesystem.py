@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def arrow_uri(self, path: str) -> str:
         """`path` as a full URI that Arrow can open on any machine."""
@@ -34,10 +36,23 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
+    def pending_folder(self, parent: str) -> str:
+        """A new path inside `parent` that Spark's readers pass over."""
+        folder = f"{parent}/_pending-{uuid.uuid4().hex}"
+        self._own.add(folder)
+        return folder
+
     def rename(self, source: str, target: str) -> None:
         """Give `source` a name that is not yet taken."""
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}; is another job writing there?")
-
-    def remove(self, folder: str) -> None:
+        if source in self._own:
+            self._own.remove(source)
+            self._own.add(target)
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that began as one of this object's pending folders, and no other."""
+        if folder not in self._own:
+            raise PermissionError(f"{folder} was not made by this run")
+        self._own.remove(folder)
         self._files.delete(self._path(folder), True)

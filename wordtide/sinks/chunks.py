@@ -10,6 +10,7 @@ from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,10 +53,7 @@ class ChunkFolder(ChunkTarget):
         pending = self._table.pending_path()
         self._files.make_folder(pending)
         yield partial(_parquet_writer, self._files.arrow_uri(pending))
-        if number in self._table:
-            self._files.remove(pending)
-        else:
-            self._table.publish(pending, Part(number, span))
+        self._table.publish(pending, Part(number, span))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -93,7 +91,8 @@ def _parquet_writer(folder: str, partition: int) -> Iterator[Write]:
     schema = pa.schema(
         {"ts": pa.int64(), "word": pa.string(), "count": pa.int64(), "chunk_id": pa.string()}
     )
-    with new_file(f"{folder}/{partition}.parquet") as out, pq.ParquetWriter(out, schema) as writer:
+    files, path = fs.FileSystem.from_uri(f"{folder}/{partition}.parquet")
+    with new_file(files, path) as stream, pq.ParquetWriter(stream, schema) as writer:
 
         def write(chunk_id: str, chunk: pa.RecordBatch) -> None:
             named = chunk.append_column("chunk_id", pa.repeat(chunk_id, chunk.num_rows))

@@ -17,9 +17,8 @@ from wordtide.operators.skew import join_skewed
 
 
 @contextmanager
-def new_file(uri: str) -> Iterator[pa.NativeFile]:
-    """An output stream whose file appears at `uri` only when it is complete."""
-    files, path = fs.FileSystem.from_uri(uri)
+def new_file(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """An output stream whose file appears at `path` only when it is complete."""
     hidden = posixpath.join(posixpath.dirname(path), f"_pending-{uuid.uuid4().hex}")
     with files.open_output_stream(hidden, compression=None) as stream:
         yield stream
@@ -41,7 +40,7 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["file_bytes"]):
                 if target.get_file_info(f"{path}/{name}").type == fs.FileType.NotFound:
-                    with new_file(f"{folder_uri}/{name}") as stream:
+                    with new_file(target, f"{path}/{name}") as stream:
                         stream.write(content.as_buffer())
         return iter(())
 

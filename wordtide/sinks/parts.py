@@ -8,7 +8,6 @@ write.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -87,7 +86,7 @@ class PartFolder:
 
     def pending_path(self) -> str:
         """A new hidden folder in which a part can be prepared."""
-        return f"{self.path}/_pending-{uuid.uuid4().hex}"
+        return self._files.pending_folder(self.path)
 
     def stage(self, rows: DataFrame) -> str:
         """Write `rows` to a hidden folder and return its path."""
@@ -96,7 +95,10 @@ class PartFolder:
         return pending
 
     def publish(self, pending: str, part: Part) -> None:
-        """Make the hidden folder `pending` visible as `part`."""
+        """Make the hidden folder `pending` visible as `part`, or drop it if that number exists."""
+        if part.number in self:
+            self._files.remove_own(pending)
+            return
         if self._parts and part.number < self.next_number:
             raise ValueError(f"{self.path} is already past part {part.number}")
         self._files.rename(pending, f"{self.path}/{part.name}")
@@ -108,7 +110,7 @@ class PartFolder:
         while self._written_here and self._written_here[0].number < before:
             part = self._written_here.pop(0)
             del self._parts[part.number]
-            self._files.remove(f"{self.path}/{part.name}")
+            self._files.remove_own(f"{self.path}/{part.name}")
 
     def latest_path(self) -> str:
         """The folder of the newest part, for parts that something else has to read."""

@@ -79,15 +79,14 @@ class Socket:
     def receive(self, spark: SparkSession, folder: str, interval_ms: int) -> StreamingQuery:
         """Connect, and start copying lines into `folder`."""
         files = FileSystem(spark, folder)
-        connection = f"{folder}/connections/{uuid.uuid4().hex}"
 
         def store(lines: DataFrame, number: int) -> None:
-            pending = f"{connection}/pending-{number}"
+            pending = files.pending_folder(folder)
             lines.write.parquet(pending)
             for name in files.names_in(pending):
                 if name.endswith(".parquet"):
                     files.rename(f"{pending}/{name}", f"{folder}/lines/{name}")
-            files.remove(pending)
+            files.remove_own(pending)
 
         lines = self.connect(spark).select(
             F.xxhash64(F.expr("uuid()")).alias("line_id"),
@@ -96,9 +95,10 @@ class Socket:
             F.col("timestamp").alias("received_at"),
             F.col("value").alias("line"),
         )
+        # A new connection numbers its lines from the start, so it cannot reuse a checkpoint.
         return (
             lines.writeStream.foreachBatch(store)
-            .option("checkpointLocation", f"{connection}/checkpoint")
+            .option("checkpointLocation", f"{folder}/connections/{uuid.uuid4().hex}")
             .trigger(processingTime=f"{interval_ms} milliseconds")
             .start()
         )
