@@ -98,7 +98,8 @@ class BlobLedger:
                 F.filter("results", lambda result: F.size(result.spans) > 0).alias("findings"),
             )
         )
-        scanned.write.mode("append").parquet(self.folder)
+        # Only rows that repeat both content and path are scanned more than once.
+        scanned.distinct().write.mode("append").parquet(self.folder)
 
     def findings(self, rules: Sequence[Rule]) -> DataFrame:
         """Each `blob` in which these versions of `rules` found something, with its `spans`."""
