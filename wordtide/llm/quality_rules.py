@@ -14,16 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.frames import let, text_or_empty
+from wordtide.llm.spans import matches
 from wordtide.workspace import materialize_measured
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-REPEAT_WINDOW = 5
 MAX_BUCKETS = 1 << 18
 
-_BLANKS = " \t\n\x0b\x0c\r"
-_SYMBOLS = "#*$%&|<>"
 _WORD = r"[^\x20\x09-\x0D]+"
+_SYMBOLS = r"[#*$%&|<>]+"
+_WINDOW_WORDS = 5
 # Ratios are whole thousandths of a nat, so their sums are exact in any order.
 _UNITS_PER_NAT = 1000
 # Neutral n-grams that every document is taken to have too, so that chance rejects no short one.
@@ -40,17 +40,17 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 15) -
         raise ValueError(f"expected 1 to {MAX_BUCKETS} buckets")
 
     def counted(docs: DataFrame, name: str) -> DataFrame:
-        ngrams = let(_word_hashes(text_or_empty()), _ngrams)
-        hashes = docs.select(F.explode_outer(ngrams).alias("ngram"))
-        return hashes.groupBy(_bucket(F.col("ngram"), buckets).alias("bucket")).agg(
-            F.count("ngram").alias(name)
-        )
+        # Exploded rows stay in compiled code, which is several times faster than array functions.
+        words = docs.select(_words(F.col("text")).alias("words"))
+        placed = words.select("words", F.posexplode_outer("words").alias("place", "word"))
+        word, earlier = F.xxhash64("word"), F.xxhash64(F.get("words", F.col("place") - 1))
+        pair = F.when(F.col("place") > 0, F.xxhash64(earlier, word))
+        ngrams = placed.dropna(subset="word").select(F.explode(F.array(word, pair)).alias("ngram"))
+        bucket = _bucket(F.col("ngram"), buckets).alias("bucket")
+        return ngrams.dropna().groupBy(bucket).agg(F.count("*").alias(name))
 
     counts, totals = materialize_measured(
-        counted(trusted, "trusted")
-        .join(counted(raw, "raw"), "bucket", "full")
-        .where(F.col("bucket").isNotNull())
-        .fillna(0),
+        counted(trusted, "trusted").join(counted(raw, "raw"), "bucket", "full").fillna(0),
         trusted=F.zeroifnull(F.sum("trusted")),
         raw=F.zeroifnull(F.sum("raw")),
     )
@@ -75,34 +75,37 @@ def apply_quality_rules(
     """
     text = text_or_empty()
     # A literal array is made once per task, whereas a joined one would be copied into each row.
-    ratios = F.from_json(F.lit(json.dumps(list(log_ratios), separators=(",", ":"))), "ARRAY<INT>")
+    ratios = F.from_json(F.lit(json.dumps(list(log_ratios), separators=(",", ":"))), "ARRAY<LONG>")
 
-    def from_words(hashes: Column) -> Column:
-        total = F.aggregate(
-            _ngrams(hashes),
-            F.lit(0).cast("long"),
-            lambda done, ngram: done + ratios[_bucket(ngram, len(log_ratios))],
-        )
-        n_words = F.size(hashes).cast("long")
+    def add_ratio(done: Column, ngram: Column) -> Column:
+        return done + ratios[_bucket(ngram, len(log_ratios))]
+
+    def statistics(words: Column, hashes: Column, pairs: Column) -> Column:
+        total = F.aggregate(F.concat(hashes, pairs), F.lit(0).cast("long"), add_ratio)
+        ngrams = F.size(hashes) + F.size(pairs) + _NEUTRAL_NGRAMS
         return F.struct(
-            n_words.alias("n_words"),
-            _repeat_words(hashes).alias("n_repeat_words"),
-            (total / _UNITS_PER_NAT / (2 * n_words - 1 + _NEUTRAL_NGRAMS)).alias("log_ratio"),
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
+            _repeat_words(pairs).alias("n_repeat_words"),
+            (total / _UNITS_PER_NAT / ngrams).alias("log_ratio"),
         )
 
+    def from_words(words: Column) -> Column:
+        hashes = F.transform(words, lambda word: F.xxhash64(word))
+        return let(hashes, lambda each: let(_pairs(each), lambda two: statistics(words, each, two)))
+
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
     counts = {
-        "word_chars": F.length(text) - _occurrences(text, _BLANKS),
-        "n_symbols": _occurrences(text, _SYMBOLS),
+        "n_symbols": F.octet_length(F.concat_ws("", matches(text, _SYMBOLS))),
         "n_dup_lines": let(line_hashes, lambda each: F.size(each) - F.size(F.array_distinct(each))),
     }
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     # As a generator the word statistics are computed once, however often they are used below.
-    word_statistics = F.inline_outer(F.transform(F.array(_word_hashes(text)), from_words))
+    word_statistics = F.inline_outer(F.transform(F.array(_words(text)), from_words))
     return (
-        docs.drop("n_words", "n_repeat_words", "log_ratio")
+        docs.drop("n_words", "word_chars", "n_repeat_words", "log_ratio")
         .select("*", word_statistics)
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .withColumn("base_failed", failed)
@@ -110,32 +113,22 @@ def apply_quality_rules(
     )
 
 
-def _word_hashes(text: Column) -> Column:
-    # Replacing and splitting at single characters needs no regular expression engine.
-    for blank in _BLANKS[1:]:
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    hashes = F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
-    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+def _words(text: Column) -> Column:
+    return matches(text, _WORD)
 
 
-def _ngrams(hashes: Column) -> Column:
+def _pairs(hashes: Column) -> Column:
     later = F.slice(hashes, 2, F.size(hashes))
-    return F.concat(hashes, F.transform(later, lambda word, i: F.xxhash64(hashes[i], word)))
+    return F.transform(later, lambda word, i: F.xxhash64(hashes[i], word))
 
 
 def _bucket(ngram: Column, buckets: int) -> Column:
     return F.pmod(ngram, F.lit(buckets).cast("long"))
 
 
-def _occurrences(text: Column, characters: str) -> Column:
-    """How many of the ASCII `characters` there are in `text`."""
-    return sum(
-        F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-        for character in characters
-    )
-
+def _repeat_words(pairs: Column) -> Column:
+    """The number of words in repeated windows, from the hashes of adjacent `pairs` of words."""
 
-def _repeat_words(hashes: Column) -> Column:
     def covered(windows: Column) -> Column:
         keyed = F.transform(windows, lambda key, i: F.struct(key.alias("key"), i.alias("start")))
         starts = let(F.sort_array(keyed), repeated_starts)
@@ -151,12 +144,11 @@ def _repeat_words(hashes: Column) -> Column:
 
     def words_under(starts: Column) -> Column:
         new = F.transform(
-            starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
+            starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(_WINDOW_WORDS))
         )
         return F.aggregate(new, F.lit(0), lambda done, words: done + words)
 
-    windows = F.transform(
-        F.slice(hashes, REPEAT_WINDOW, F.size(hashes)),
-        lambda last, i: F.xxhash64(*(hashes[i + step] for step in range(REPEAT_WINDOW - 1)), last),
-    )
+    # Three pairs cover the five words of a window.
+    last_pairs = F.slice(pairs, 4, F.size(pairs))
+    windows = F.transform(last_pairs, lambda last, i: F.xxhash64(pairs[i], pairs[i + 2], last))
     return let(windows, covered)
