@@ -72,12 +72,26 @@ def planted_lines(spark, size, seed):
     return frame(spark, "socket_lines", [*rows, line(-1, 0, None, None), line(-2, 0, ",,", None)])
 
 
-def test_planted_themes_are_recovered_in_unseen_lines(spark, monkeypatch):
-    monkeypatch.setattr(themes, "LINES_PER_STEP", 1000)
-    model = themes.ThemeModel.fit(planted_lines(spark, 3000, 1), themes=5, steps=8, buckets=4096)
+def test_every_fitting_step_counts_every_word_of_every_line_in_full(spark, monkeypatch):
+    counted, expected_counts = [], themes.ThemeModel.expected_counts
+
+    def noting(model, uses):
+        counts = expected_counts(model, uses)
+        counted.append({word: sum(shares) for word, *shares in counts.collect()})
+        return counts
+
+    monkeypatch.setattr(themes.ThemeModel, "expected_counts", noting)
+    texts = [f"a{n % 7},b{n % 11}" for n in range(300)] + [",".join(map(str, range(500)))]
+    lines = frame(spark, "socket_lines", (line(n, 0, text) for n, text in enumerate(texts)))
+    themes.ThemeModel.fit(lines, themes=3, steps=3)
+    assert counted == [pytest.approx(Counter(",".join(texts).split(",")))] * 3
+
+
+def test_planted_themes_are_recovered_in_unseen_lines(spark):
+    model = themes.ThemeModel.fit(planted_lines(spark, 3000, 1), themes=5, steps=8)
 
     unseen = planted_lines(spark, 500, 2)
-    labelled = rows_of(unseen.select(model.theme_of(F.col("line")), "feed"))
+    labelled = rows_of(model.with_themes(unseen).select("theme", "feed"))
     assert labelled[:2] == [(None, None)] * 2
     subject_of = {theme: subject for (theme, subject), _ in Counter(labelled).most_common()[::-1]}
     assert sum(subject_of[theme] == subject for theme, subject in labelled) >= 0.97 * len(labelled)
