@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,8 @@ class FrequentWords:
     counters: int = 2000
 
     def merge(self, summary: DataFrame, words: DataFrame) -> DataFrame:
-        """The summary after the occurrences in `words`."""
-        word_and_total = F.explode(F.array("word", F.lit(None))).alias("word")
-        added = words.select(word_and_total, F.lit(1).cast("long").alias("count"))
+        """The summary after the occurrences in `words`. Each task sums up its own first."""
+        added = words.select("word").mapInArrow(self._summarise, "word STRING, count BIGINT")
         counts = materialize(reduce_by_key(summary.unionByName(added), ["word"]))
         by_count = counts.dropna(subset="word").select("count").orderBy(F.desc("count"))
         first_left_out = by_count.offset(self.counters).first()
@@ -68,6 +69,20 @@ class FrequentWords:
         """The most that a count can be too low, as a share of all occurrences."""
         return 1 / (self.counters + 1)
 
+    def _summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts, total = pa.array([], pa.string()), np.zeros(0, np.int64), 0
+        for batch in batches:
+            coded = pa.concat_arrays([words, batch["word"].cast(words.type)]).dictionary_encode()
+            held, counts = counts, np.bincount(coded.indices.to_numpy())
+            # The words that were held come first, and each of them was counted once more.
+            counts[: len(held)] += held - 1
+            if len(counts) > self.counters:
+                counts -= np.partition(counts, -self.counters - 1)[-self.counters - 1]
+            words, counts = coded.dictionary.filter(counts > 0), counts[counts > 0]
+            total += batch.num_rows
+        yield pa.record_batch({"word": words, "count": counts})
+        yield pa.record_batch({"word": pa.nulls(1, words.type), "count": [total]})
+
 
 @dataclass(frozen=True)
 class CountMin:
