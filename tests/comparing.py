@@ -9,9 +9,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.sources.tables import SCHEMAS, table_path
+from wordtide.streaming.job import Job
 
 
 def ask_duckdb(data_dir: Path | str, sql: str) -> pa.Table:
@@ -48,3 +49,29 @@ def plan_of(result: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def rows_read(job: Job) -> int:
+    """How many rows the tasks of a finished run took from files and caches."""
+    context = job.spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    actions = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.query.runId))
+    stages = {stage for action in actions for stage in action.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def plans_run(spark: SparkSession, since: int = 0) -> list[str]:
+    """The physical plans of the session's recent actions, from the one numbered `since` on."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    actions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    actions = map(actions.apply, range(actions.size()))
+    return [action.physicalPlanDescription() for action in actions if action.executionId() >= since]
+
+
+def next_action(spark: SparkSession) -> int:
+    """The number that the session's next action will have."""
+    spark.range(0).collect()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    actions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return actions.last().executionId() + 1

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.operators.batch_sets import BatchSet
 from wordtide.sources.tables import SCHEMAS, table_path
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -65,6 +66,10 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(to_arrow(schema, rows))
 
 
+def batch_set(spark: SparkSession, *times: int) -> BatchSet:
+    return BatchSet.of(frame(spark, "batch_ms BIGINT", zip(times)))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples, sorted with nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])

@@ -59,6 +59,21 @@ def test_counts_reach_the_named_database(spark, inbox):
     assert rows_of(database.read(counts_table())) == [(1000, "a", 2)]
 
 
+def test_client_settings_and_connection_properties_are_passed_on(spark, tmp_path):
+    (tmp_path / "client").write_text("# made up for the test\n\nsasl.jaas.config = user=\"x\";\n")
+    command = (
+        "consume-to-database --brokers h:9092 --topics t --commits unused --url jdbc:x"
+        f" --client security.protocol=SSL --client-file {tmp_path}/client"
+        " --driver-class x.Driver --connection useSSL=true"
+    )
+    arguments = build_parser().parse_args(command.split())
+    options = {option.name: option for option in options_of(COMMANDS[arguments.command])}
+    broker, database = (options[name].value(spark, arguments) for name in ("source", "database"))
+    client = {"kafka.security.protocol": "SSL", "kafka.sasl.jaas.config": 'user="x";'}
+    assert broker.partitions is None and client.items() <= broker.reader_options().items()
+    assert (database.driver, database.properties) == ("x.Driver", {"useSSL": "true"})
+
+
 def test_a_ready_made_query_writes_its_result(spark, awkward_dir, folder):
     call(spark, "query text_file_lines", awkward_dir, "--output", folder)
     assert spark.read.parquet(folder).columns == ["file_id", "line_no", "line"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -42,6 +43,21 @@ def test_sql_sees_one_batch_at_a_time(spark, sql, expected):
     assert rows_of(query_each_batch(words, sql)) == expected
 
 
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT word, count(*) AS total FROM words GROUP BY word ORDER BY total DESC",
+        "WITH c AS (SELECT word, -count(*) n FROM words GROUP BY 1) FROM c ORDER BY 2 LIMIT 30",
+        "SELECT word FROM words GROUP BY word ORDER BY count(*) DESC",
+    ],
+)
+def test_an_ordered_query_previews_its_true_first_rows(spark, inbox, capsys, sql):
+    inbox.add(*(line(n, 0, ",".join([f"w{n}"] * n)) for n in range(1, 61)))
+    result = delivery.query_batches(spark, LineTable(inbox.path), sql=sql).result()
+    assert re.findall(r"w(\d+)", capsys.readouterr().out) == list(map(str, range(60, 40, -1)))
+    assert set(result.columns) <= {"batch_ms", "word", "total", "n"}
+
+
 def test_faulty_sql_is_refused_before_the_stream_starts(spark, inbox):
     with pytest.raises(ParseException):
         delivery.query_batches(spark, LineTable(inbox.path), sql="SELECT count( FROM words")
@@ -70,6 +86,27 @@ def test_a_transforms_result_is_handed_on(spark, inbox):
     assert handed_on == [[(2000, 2)], [(2000, 3)]]
 
 
+def test_a_transform_and_an_action_get_uncounted_occurrences(spark, inbox):
+    seen = []
+
+    def note(batches):
+        seen.extend((time, rows_of(rows.drop("batch_ms"))) for time, rows in batches.each_batch())
+
+    def of_a(occurrences):
+        return occurrences.where("word = 'a'").select("batch_ms", "line_id", "pos", "line")
+
+    inbox.add(line(2, 5, "a,b,a", None), line(3, 2000, "a")).add(line(1, 5, "a", None))
+    source = LineTable(inbox.path, files_per_batch=1)
+    delivery.transform_occurrences(spark, source, transform=of_a, action=note).wait()
+    twice = [(2, 0, "a,b,a"), (2, 2, "a,b,a")]
+    assert seen == [(2000, twice), (4000, [(3, 0, "a")]), (2000, [(1, 0, "a"), *twice])]
+    assert rows_of(delivery.transform_occurrences(spark, source).result()) == [
+        (1, 0, 2000, None, "a", 2),
+        (2, 1, 2000, None, "b", 0),
+        (3, 0, 4000, "feed", "a", 0),
+    ]
+
+
 def test_the_manifest_waits_for_every_action(spark, inbox, folder):
     def fail(batches):
         raise RuntimeError("the target is down")

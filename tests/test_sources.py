@@ -36,6 +36,10 @@ class FileBroker(Broker):
         reader = spark.readStream.schema(KAFKA_ROWS).option("maxFilesPerTrigger", 1)
         return reader.parquet(self.servers)
 
+    def count_partitions(self, spark):
+        highest = spark.read.parquet(self.servers).groupBy("topic").max("partition")
+        return {topic: partition + 1 for topic, partition in highest.collect()}
+
 
 def test_addresses_name_the_three_kinds_of_line_source():
     assert line_source("socket:example.test:9999") == Socket("example.test", 9999)
@@ -69,7 +73,8 @@ def test_a_folder_is_read_once_per_file_across_restarts(spark, tmp_path, folder)
     def run(*deliveries):
         land_files(frame(spark, "text_files", deliveries), str(tmp_path / "in"))
         job = totals.keep_totals(spark, TextFolder(str(tmp_path / "in"), 1), folder).wait()
-        return rows_of(job.output()), [step.numInputRows for step in job.query.recentProgress]
+        # A step's lines are scanned once for the state and once for the preview.
+        return rows_of(job.output()), [step.numInputRows / 2 for step in job.query.recentProgress]
 
     first = [(1, "x", at(0), b"a\r\nb"), (2, "../y.gz", at(0), b"a\rb\n")]
     assert run(*first) == ([("a", 2), ("b", 2)], [2, 2])
@@ -88,7 +93,7 @@ def test_lines_of_a_folder_get_ids_that_are_the_same_in_every_run(spark, tmp_pat
 
 def test_a_broker_subscription_carries_its_limit_and_positions(spark):
     broker = Broker("h1:9092,h2:9092", "b,a,b", "g", {"a": 2, "b": 1}, {"kafka.client.id": "x"})
-    positions = frame(spark, POSITIONS, [("a", 1, 2**40), ("a", 7, 1), ("other", 0, 5)])
+    positions = frame(spark, POSITIONS, [("a", 1, 2**40), ("other", 0, 5)])
     options = broker.limited_to(25).starting_at(positions, otherwise=EARLIEST).reader_options()
     starts = json.loads(options.pop("startingOffsets"))
     assert starts == {"a": {"0": -2, "1": 2**40}, "b": {"0": -2}}
@@ -103,6 +108,82 @@ def test_a_broker_subscription_carries_its_limit_and_positions(spark):
     assert broker.reader_options()["startingOffsets"] == "latest"
 
 
+def test_a_position_outside_the_partitions_is_never_dropped(spark):
+    with pytest.raises(ValueError, match="no partition 7"):
+        Broker("h:9092", "a", partitions=2).starting_at(frame(spark, POSITIONS, [("a", 7, 1)]), -2)
+
+
+def test_added_partitions_are_found_and_read_from_their_beginning(
+    spark, tmp_path, folder, monkeypatch
+):
+    starts, connect = [], FileBroker.connect
+
+    def noting_the_start(broker, session):
+        starts.append(json.loads(broker.reader_options()["startingOffsets"]))
+        return connect(broker, session)
+
+    monkeypatch.setattr(FileBroker, "connect", noting_the_start)
+    log = Inbox(tmp_path / "log", KAFKA_ROWS)
+    for records in ([record(0, 0, "a")], [record(0, 1, "a"), record(1, 0, "b")]):
+        broker = FileBroker(log.add(*records).path, "t", follow=False)
+        job = consumer.count_per_partition(spark, broker, folder).wait()
+    assert starts == [{"t": {"0": EARLIEST}}, {"t": {"0": 1, "1": EARLIEST}}]
+    counts = [(0, "t", 0, "a", 1), (1, "t", 0, "a", 1), (1, "t", 1, "b", 1)]
+    assert rows_of(job.output()) == counts
+
+
+def test_a_crash_in_the_second_block_of_a_log_keeps_the_first(spark, tmp_path, folder):
+    shown = []
+
+    def show(rows):
+        shown.append(rows_of(rows))
+        if len(shown) == 2:
+            raise RuntimeError("the output failed")
+
+    def start():
+        commits = frame(spark, "offset_commits", [(1, "g", "t", 0, 5, at(0))])
+        settings = {"offsets_per_commit": 40, "show": show}
+        return consumer.count_with_commits(spark, source, commits, folder, **settings)
+
+    log = Inbox(tmp_path / "log", "topic_records").add(*(record(0, n, "a") for n in range(100)))
+    source = StoredLog(log.path, "t", "g")
+    failing = start()
+    with pytest.raises(Exception, match="the output failed"):
+        failing.wait()
+    assert rows_of(failing.output("commits").select("next_offset")) == [(40,)]
+
+    job = start().wait()
+    assert len(shown) == 4 and shown[1] == shown[2]
+    assert rows_of(job.output()) == [(0, "a", 25), (1, "a", 25), (2, "a", 25), (3, "a", 20)]
+    ranges = rows_of(job.output("ledger").select("from_offset", "until_offset", "records"))
+    assert ranges == [(5, 30, 25), (30, 55, 25), (55, 80, 25), (80, 100, 20)]
+
+
+def test_database_totals_are_committed_block_by_block(spark, tmp_path, folder, monkeypatch):
+    database, execute, commits = Database.embedded(spark), Database.execute, []
+    texts = (record(0, n, "a," + "w" * 1025) for n in range(25))
+    source = StoredLog(Inbox(tmp_path / "log", "topic_records").add(*texts).path)
+
+    def fail_at_the_second_commit(self, statements):
+        commits.extend(statement for statement in statements[:1] if statement.startswith("UPDATE"))
+        if len(commits) == 2 and statements[0].startswith("UPDATE"):
+            raise RuntimeError("the database failed")
+        execute(self, statements)
+
+    def start():
+        inputs = source, frame(spark, "offset_commits", []), database, folder
+        return consumer.total_into_database(spark, *inputs, offsets_per_commit=10)
+
+    monkeypatch.setattr(Database, "execute", fail_at_the_second_commit)
+    failing = start()
+    with pytest.raises(Exception, match="the database failed"):
+        failing.wait()
+    assert rows_of(failing.output()) == [("t", "a", 10)]
+    job = start().wait()
+    assert rows_of(job.output()) == [("t", "a", 25)]
+    assert sum(row["count"] for row in job.output("rejected").collect()) == 25
+
+
 def test_incomplete_subscriptions_are_refused(spark):
     with pytest.raises(ValueError, match="at least one topic"):
         Broker("h:9092", ",").reader_options()

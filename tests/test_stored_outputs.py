@@ -8,7 +8,7 @@ import random
 import pytest
 
 from tests.comparing import plan_of
-from tests.samples import frame, rows_of
+from tests.samples import batch_set, frame, rows_of
 from wordtide.filesystem import FileSystem
 from wordtide.functions.clock import Span
 from wordtide.sinks.batches import BatchTable, Partials
@@ -47,27 +47,47 @@ def test_an_unwritten_folder_is_empty_if_its_schema_is_known(spark, folder):
 
 def test_instalments_add_up_and_old_parts_are_not_opened(spark, folder):
     counts = Partials(spark, folder)
-    assert counts.add(0, frame(spark, COUNTS, [(-2, "a", 1), (2, "a", 1)])) == Span(-2, 2)
+    assert counts.add(0, frame(spark, COUNTS, [(-2, "a", 1), (2, "a", 1)])).span == Span(-2, 2)
     counts.add(1, frame(spark, COUNTS, [(4, "a", 1)]))
     assert "Exchange" not in plan_of(counts.read())
 
     counts.add(2, frame(spark, COUNTS, [(4, "a", 5), (6, "b", 1)]))
     reopened = Partials(spark, folder)
     assert rows_of(reopened.read()) == [(-2, "a", 1), (2, "a", 1), (4, "a", 6), (6, "b", 1)]
-    assert not any("part=0" in file for file in reopened.read(Span(4, 6)).inputFiles())
+    assert not any("part=0" in file for file in reopened.read(batch_set(spark, 4, 6)).inputFiles())
+    assert not any("part=1" in file for file in reopened.read(batch_set(spark, 2, 6)).inputFiles())
+
+
+@pytest.mark.parametrize("times", [[], [7], [-3, 500], list(range(-300, 900, 3))])
+def test_a_set_of_batches_selects_exactly_its_own_rows(spark, times):
+    chosen = batch_set(spark, *times)
+    rows = spark.range(-1000, 1000).toDF("batch_ms")
+    assert rows_of(chosen.select(rows)) == [(time,) for time in times]
+    assert sum(chosen.groups(7), []) == times
+    near = {other for time in times for other in range(time - 1, time + 10) if other % 5 == 0}
+    assert rows_of(chosen.around(5, before=1, after=9).select(rows)) == sorted(zip(near))
 
 
 def test_the_newest_statement_of_each_batch_counts(spark, folder):
     table, expected = BatchTable(spark, folder), {}
     spans = [(0, 9), (3, 4), (12, 14), (8, 12), (3, 3), (-2, 0), (2, 6)]
-    for number, (first, last) in enumerate(spans):
+    restated = [*(range(first, last + 1) for first, last in spans), [-2, 5, 14]]
+    for number, times in enumerate(restated):
         # Every third batch is restated as empty.
-        rows = [(time, "a", number) for time in range(-5, 20) if (time + number) % 3]
-        table.replace(number, Span(first, last), frame(spark, COUNTS, rows))
-        expected = {time: row for time, row in expected.items() if not first <= time <= last}
-        expected |= {row[0]: row for row in rows if first <= row[0] <= last}
+        rows = [(time, "a", number) for time in times if (time + number) % 3]
+        table.replace(number, batch_set(spark, *times), frame(spark, COUNTS, rows))
+        expected = {time: row for time, row in expected.items() if time not in times}
+        expected |= {row[0]: row for row in rows}
     assert rows_of(table.read()) == sorted(expected.values())
-    assert table.uncovered(Span(-5, 20)) == [Span(-5, -3), Span(15, 20)]
+    assert rows_of(BatchTable(spark, folder).read()) == sorted(expected.values())
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, folder):
+    table = KeyedTable(spark, folder, ["word"], TOTALS, compact_every=2)
+    table.seed(spark.range(20_000).selectExpr("md5(string(id)) AS word", "id AS count"))
+    for number in range(5):
+        table.apply(number, frame(spark, TOTALS, [("a", number)]))
+    assert os.listdir(f"{folder}/snapshots") == ["part=-1"]
 
 
 def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, folder):
@@ -91,7 +111,8 @@ def test_compaction_leaves_the_files_of_earlier_runs(spark, folder):
     KeyedTable(spark, folder, ["word"], TOTALS).apply(0, row)
     later_run = KeyedTable(spark, folder, ["word"], TOTALS, compact_every=1)
     for number in (1, 2, 3):
-        later_run.apply(number, row)
+        # Each change is larger than the table, and so is worth folding in.
+        later_run.apply(number, frame(spark, TOTALS, ((str(n), n) for n in range(30**number))))
     assert sorted(os.listdir(f"{folder}/changes")) == ["part=0", "part=3"]
 
 

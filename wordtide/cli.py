@@ -44,6 +44,8 @@ COMMANDS: dict[str, Callable[..., Job | DataFrame]] = {
     "alerts": filtering.alert_on_blocked_share,
     "sql": delivery.query_batches,
     "to-database": delivery.write_counts_to_database,
+    "to-shared-table": delivery.append_to_shared_table,
+    "flood-control": delivery.transform_occurrences,
     "fan-out": delivery.fan_out,
     "export": delivery.export_counts,
     "archive": archive.archive_lines,
@@ -53,6 +55,7 @@ COMMANDS: dict[str, Callable[..., Job | DataFrame]] = {
     "frequent-words": estimates.track_frequent_words,
     "consume": consumer.count_at_rate,
     "consume-with-commits": consumer.count_with_commits,
+    "consume-partitions": consumer.count_per_partition,
     "consume-to-database": consumer.total_into_database,
     "count-topics": topics.count_topics,
     "count-topic-windows": topics.count_topic_windows,

@@ -27,6 +27,9 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside `folder`; none if it does not exist."""
         if not self.exists(folder):

@@ -117,11 +117,3 @@ class SlidingWindow:
         first = floor_to(pane_end - 1, self.slide_ms) + self.slide_ms
         last = pane_end + self.reach_ms
         return F.when(first <= last, F.sequence(first, last, F.lit(self.slide_ms)))
-
-    def windows_of(self, panes: Span) -> Span:
-        """The windows that hold any of these panes."""
-        return panes.widened(after=self.reach_ms)
-
-    def panes_of(self, windows: Span) -> Span:
-        """The panes that lie in any of these windows."""
-        return windows.widened(before=self.reach_ms)

@@ -58,24 +58,32 @@ def behind_horizon(lines: DataFrame, interval_ms: int, allowed_delay_ms: int) ->
     )
 
 
-def first_arrivals(lines: DataFrame, interval_ms: int) -> DataFrame:
-    """One row per message: its digest `message`, its `line` and its earliest `batch_ms`.
+def messages(lines: DataFrame, interval_ms: int) -> DataFrame:
+    """Each arrival of a message: the message's digest `message`, its `line` and the `batch_ms`.
 
     Rows are one message if feed, sending time and text are all known and equal, or else if they
     have the same `line_id`. Null lines hold no words and are left out.
     """
-    unidentified = F.col("feed").isNull() | F.col("sent_at").isNull()
-    identity = {
-        "feed": F.col("feed"),
-        "sent_us": F.unix_micros("sent_at"),
-        "line": F.col("line"),
-        "own_id": F.when(unidentified, F.col("line_id")),
-    }
-    return (
-        lines.where(F.col("line").isNotNull())
-        .groupBy(*(value.alias(name) for name, value in identity.items()))
-        .agg(F.min(batch_end("received_at", interval_ms)).alias("batch_ms"))
-        .select(digest(*map(F.col, identity)).alias("message"), "line", "batch_ms")
+    own_id = F.when(F.col("feed").isNull() | F.col("sent_at").isNull(), F.col("line_id"))
+    message = F.unhex(digest(F.col("feed"), F.unix_micros("sent_at"), F.col("line"), own_id))
+    return lines.where(F.col("line").isNotNull()).select(
+        message.alias("message"), "line", batch_end("received_at", interval_ms).alias("batch_ms")
+    )
+
+
+def earliest_batches(arrivals: DataFrame) -> DataFrame:
+    """For a stream of `messages`, each one's earliest `batch_ms`, now and before this micro-batch.
+
+    The latter is `previous_ms`, and null for a new message. The state tells micro-batches apart by
+    their `current_timestamp`, which Spark records and repeats when one is run again.
+    """
+    stamped = arrivals.withColumn("step", F.current_timestamp())
+    seen = stamped.groupBy("message").agg(F.collect_set(F.struct("step", "batch_ms")).alias("seen"))
+    earlier = F.filter("seen", lambda arrival: arrival.step != F.col("now"))
+    return seen.withColumn("now", F.current_timestamp()).select(
+        "message",
+        F.array_min("seen.batch_ms").alias("batch_ms"),
+        F.array_min(earlier["batch_ms"]).alias("previous_ms"),
     )
 
 

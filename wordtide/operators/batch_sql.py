@@ -3,72 +3,115 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.skew import Lookup
+from wordtide.operators.batch_sets import BatchSet
+from wordtide.operators.ranking import ROW_ORDER
 from wordtide.workspace import new_folder
 
 COUNT_PER_WORD = "SELECT word, count(*) AS total FROM words GROUP BY word"
 
-
-def check_query(spark: SparkSession, sql: str) -> None:
-    """Raise Spark's own error unless `sql` is a valid query on the table `words(word)`."""
-    spark.sql(_with_words("SELECT '' AS word", sql))
+# The list of so many batches stays below the limit, so it is always broadcast.
+_BATCHES_PER_PLAN = 1 << 17
+_BROADCAST_LIMIT = "4m"
+_KEEPS_ORDER = {"WithCTE", "GlobalLimit", "LocalLimit", "Offset", "Project", "SubqueryAlias"}
+
+
+class BatchQuery:
+    """An SQL query on the table `words(word)`. A faulty one raises Spark's own error at once."""
+
+    def __init__(self, spark: SparkSession, sql: str = COUNT_PER_WORD):
+        self._sql = sql.strip().rstrip(";")
+        self._order = _order_of(spark.sql(self._on("SELECT '' AS word")))
+
+    def answer(self, words: DataFrame, batches: BatchSet) -> DataFrame:
+        """The answers for `batches`, whose occurrences are `words`, each led by its `batch_ms`.
+
+        The query becomes a lateral subquery, which Spark turns into one plan for many batches. The
+        few shapes that it cannot turn, such as an anti-join of the table with itself, run batch by
+        batch. So does a query that orders by something it does not return; it gains `ROW_ORDER`.
+        """
+        with _view(words) as view:
+            if self._order is not None:
+                try:
+                    return self._all_at_once(words.sparkSession, view, batches)
+                except AnalysisException as error:
+                    if not (error.getCondition() or "").startswith("UNSUPPORTED_SUBQUERY"):
+                        raise
+            return self._one_by_one(words.sparkSession, view, batches)
+
+    def in_order(self, answers: DataFrame) -> DataFrame:
+        """Stored `answers`, with their place in the batch as `ROW_ORDER` if the query has one."""
+        if not self._order:
+            return answers
+        numbered = answers.toDF("batch_ms", *(f"_{n}" for n in range(len(answers.columns) - 1)))
+        place = F.row_number().over(Window.partitionBy("batch_ms").orderBy(*self._order))
+        return numbered.select("*", place).toDF(*answers.columns, ROW_ORDER)
+
+    def _on(self, rows: str) -> str:
+        return f"WITH words AS ({rows}) SELECT * FROM (\n{self._sql}\n)"
+
+    def _on_batch(self, view: str, batch_ms: str | int) -> str:
+        return self._on(f"SELECT word FROM {view} AS source WHERE source.batch_ms = {batch_ms}")
+
+    def _all_at_once(self, spark: SparkSession, view: str, batches: BatchSet) -> DataFrame:
+        # A lateral join takes no hint, so the limit is set in a copy of the caller's session.
+        session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", _BROADCAST_LIMIT)
+
+        def answer(times: list[int]) -> DataFrame:
+            table = pa.table({"batch_ms": pa.array(times, pa.int64())})
+            with _view(session.createDataFrame(table)) as listed:
+                return session.sql(
+                    f"SELECT batch.batch_ms, answer.* FROM {listed} AS batch"
+                    f" JOIN LATERAL ({self._on_batch(view, 'batch.batch_ms')}) AS answer"
+                )
+
+        answers = [answer(times) for times in batches.groups(_BATCHES_PER_PLAN)]
+        return reduce(DataFrame.union, answers or [answer([])])
+
+    def _one_by_one(self, spark: SparkSession, view: str, batches: BatchSet) -> DataFrame:
+        def answer(batch_ms: int) -> DataFrame:
+            time = F.lit(batch_ms).cast("long").alias("batch_ms")
+            rows = spark.sql(self._on_batch(view, batch_ms)).select(time, "*")
+            if self._order is None:
+                return rows.withColumn(ROW_ORDER, F.monotonically_increasing_id())
+            return rows
+
+        folder = new_folder(spark, "answers")
+        answer(0).limit(0).write.parquet(folder)
+        for (batch_ms,) in batches.groups(1):
+            answer(batch_ms).write.mode("append").parquet(folder)
+        return spark.read.parquet(folder)
 
 
 def query_each_batch(words: DataFrame, sql: str = COUNT_PER_WORD) -> DataFrame:
-    """Run `sql` on every batch of `words` as the table `words(word)`; `batch_ms` leads the answers.
-
-    The query becomes a lateral subquery, which Spark turns into one plan for all batches. The few
-    shapes that it cannot turn, such as an anti-join of the table with itself, run batch by batch.
-    """
-    times = Lookup(words.select("batch_ms").distinct(), ["batch_ms"])
-    with _view(words) as all_words:
-
-        def for_batch(batch_ms: str) -> str:
-            rows = f"SELECT word FROM {all_words} AS source WHERE source.batch_ms = {batch_ms}"
-            return _with_words(rows, sql)
-
-        try:
-            return _all_at_once(times, for_batch)
-        except AnalysisException as error:
-            if not (error.getCondition() or "").startswith("UNSUPPORTED_SUBQUERY"):
-                raise
-        return _one_by_one(times.table, for_batch)
-
-
-def _with_words(rows: str, sql: str) -> str:
-    return f"WITH words AS ({rows}) SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
-
-
-def _all_at_once(times: Lookup, for_batch: Callable[[str], str]) -> DataFrame:
-    spark = times.table.sparkSession
-    # A lateral join takes no hint, but Spark broadcasts a local table by its exact size.
-    batches = spark.createDataFrame(times.table.toArrow()) if times.is_small else times.table
-    with _view(batches) as all_batches:
-        return spark.sql(
-            f"SELECT batch.batch_ms, answer.* FROM {all_batches} AS batch"
-            f" JOIN LATERAL ({for_batch('batch.batch_ms')}) AS answer"
-        )
-
-
-def _one_by_one(times: DataFrame, for_batch: Callable[[str], str]) -> DataFrame:
-    spark = times.sparkSession
-
-    def answer(batch_ms: int) -> DataFrame:
-        time = F.lit(batch_ms).cast("long").alias("batch_ms")
-        return spark.sql(for_batch(str(batch_ms))).select(time, "*")
-
-    folder = new_folder(spark, "answers")
-    answer(0).limit(0).write.parquet(folder)
-    for batch in times.toLocalIterator():
-        answer(batch.batch_ms).write.mode("append").parquet(folder)
-    return spark.read.parquet(folder)
+    """Run `sql` on every batch of `words` as the table `words(word)`."""
+    return BatchQuery(words.sparkSession, sql).answer(words, BatchSet.of(words)).drop(ROW_ORDER)
+
+
+def _order_of(answer: DataFrame) -> list[Column] | None:
+    """The keys of the query's ORDER BY, on columns `_0`, `_1`, ...; None if one is not returned."""
+    plan = answer._jdf.queryExecution().analyzed()
+    returned = [plan.output().apply(place) for place in range(len(answer.columns))]
+    while plan.nodeName() in _KEEPS_ORDER:
+        plan = plan.children().last()
+    order = []
+    for number in range(plan.order().size() if plan.nodeName() == "Sort" else 0):
+        key = plan.order().apply(number)
+        places = [n for n, column in enumerate(returned) if column.semanticEquals(key.child())]
+        if not places:
+            return None
+        direction = f"{key.direction().sql()} {key.nullOrdering().sql()}"
+        order.append(getattr(F, direction.lower().replace(" ", "_"))(f"_{places[0]}"))
+    return order
 
 
 @contextmanager

@@ -5,8 +5,15 @@ No operator here sorts a whole partition in one task: the longest may be a third
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordtide.functions.clock import floor_div
 from wordtide.functions.text import decode_utf8, is_malformed
@@ -17,6 +24,7 @@ from wordtide.workspace import materialize
 
 RECORD_KEY = ["topic", "record_key"]
 RECORD_AGE = ["record_ts", "partition_no", "log_offset"]
+_HELD = [*RECORD_AGE, "record_value"]
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -32,11 +40,42 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def newest_per_key(records: DataFrame) -> DataFrame:
-    """The newest record of each topic and non-null key, by time, then partition, then offset."""
-    newest = F.max(F.struct(*RECORD_AGE, "record_value")).alias("newest")
-    keyed = records.where(F.col("record_key").isNotNull())
-    return keyed.groupBy(*RECORD_KEY).agg(newest).select(*RECORD_KEY, "newest.*")
+def value_changes(records: DataFrame) -> DataFrame:
+    """For a stream of records, each `topic` and `record_value` that becomes or stops being newest.
+
+    `count` is 1 or -1. The newest record of a topic and non-null key is found by time, then
+    partition, then offset, and is the key's state. Tasks drop their outdated records before the
+    shuffle, so a hot key sends few.
+    """
+
+    def drop_outdated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch.sort_by([(name, "ascending") for name in RECORD_AGE]))
+            rows = rows.append_column("place", pa.array(np.arange(len(rows))))
+            newest = rows.group_by(RECORD_KEY, use_threads=False).aggregate([("place", "max")])
+            yield from rows.take(newest["place_max"]).drop_columns("place").to_batches()
+
+    def keep_newest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        candidates = (zip(*(frame[name].tolist() for name in _HELD)) for frame in frames)
+        newest, held = max(chain(*candidates), key=lambda row: row[:-1]), state.getOption
+        if held is None or newest[:-1] > held[:-1]:
+            state.update(newest)
+            values = [newest[-1], held[-1] if held else None]
+            yield pd.DataFrame({"topic": key[0], "record_value": values, "count": [1, -1]})
+
+    keyed = records.where(F.col("record_key").isNotNull()).select(*RECORD_KEY, *_HELD)
+    keyed = keyed.withColumn("record_ts", F.unix_micros("record_ts"))
+    return (
+        keyed.mapInArrow(drop_outdated, keyed.schema)
+        .groupBy(*RECORD_KEY)
+        .applyInPandasWithState(
+            keep_newest,
+            outputStructType="topic STRING, record_value BINARY, count BIGINT",
+            stateStructType=keyed.select(*_HELD).schema,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
 
 
 def health(records: DataFrame) -> DataFrame:
@@ -117,7 +156,7 @@ def _with_ticks(records: DataFrame, interval_ms: int, size: int) -> DataFrame:
         block_of("log_offset").alias("block"),
         F.unix_millis("record_ts").alias("record_ms"),
     ).withColumn("ready", floor_div(F.col("record_ms"), interval_ms) + 1)
-    ranked = with_preceding(slim, PARTITION, ["log_offset"], sums={"rank": F.lit(1)})
+    ranked = materialize(with_preceding(slim, PARTITION, ["log_offset"], sums={"rank": F.lit(1)}))
     lead = F.col("ready") * size - F.col("rank")
     held_up = with_preceding(ranked, PARTITION, ["log_offset"], maxima={"lead": lead})
     return held_up.withColumn("served", floor_div(F.col("rank") + F.greatest(lead, "lead"), size))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import SECOND_MS, TOPIC_BATCH_MS, floor_div
@@ -76,6 +76,29 @@ def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
     return beside.where(is_unread).select(*records.columns)
 
 
+def commit_steps(records: DataFrame, positions: DataFrame, size: int | None) -> DataFrame:
+    """Divide the unread `records` into steps that take one block of `size` offsets per partition.
+
+    A row has a partition, a `step`, the `block` and its unread `first_offset` and `end_offset`. A
+    block keeps its step when earlier ones have been read. Without `size` there is only one.
+    """
+    offset = F.col("log_offset")
+    beside = join_skewed(records, positions.select(*PARTITION, "next_offset"), PARTITION, "left")
+    waiting = F.when(F.col("next_offset").isNull() | (offset >= F.col("next_offset")), offset)
+    step = F.row_number().over(Window.partitionBy(*PARTITION).orderBy("block")) - 1
+    return (
+        beside.groupBy(*PARTITION, commit_block(size).alias("block"))
+        .agg(F.min(waiting).alias("first_offset"), (F.max(waiting) + 1).alias("end_offset"))
+        .withColumn("step", step)
+        .dropna(subset="first_offset")
+    )
+
+
+def commit_block(size: int | None) -> Column:
+    """The block of `size` offsets that holds a record."""
+    return floor_div(F.col("log_offset"), size) if size else F.lit(0).cast("long")
+
+
 def assign_batches(records: DataFrame, size: int) -> DataFrame:
     """Add `batch_no`, `from_offset` and `until_offset` to records joined to `partition_bounds`.
 

@@ -6,6 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,23 +44,28 @@ class StateFunction:
 
 
 @dataclass(frozen=True)
-class PythonStateFunction(StateFunction):
-    """A state function on plain Python values, with None for no state.
+class ArrayStateFunction(StateFunction):
+    """A state function in Python, for logic that cannot be written as a column expression.
 
-    It is slower than a column expression, and meant for logic that cannot be written as one.
+    It is called once per tick for many words together. It gets their occurrences as a numpy array
+    and their states as an Arrow array, and returns their next states as an Arrow array.
     """
 
     def fold(self, state: Column, counts: Column, ticks: range) -> Column:
         update = self.update
 
-        def run(current: Any, occurrences: dict[int, int] | None) -> Any:
-            occurrences = occurrences or {}
-            for tick in ticks:
-                if current is not None or tick in occurrences:
-                    current = update(occurrences.get(tick, 0), current, tick)
-            return current
+        def run(states: pa.Array, times: pa.Array, amounts: pa.Array) -> pa.Array:
+            occurrences = np.zeros((len(ticks), len(states)), np.int64)
+            steps = (times.flatten().to_numpy() - ticks.start) // ticks.step
+            occurrences[steps, pc.list_parent_indices(times).to_numpy()] = amounts.flatten()
+            for tick, arrived in zip(ticks, occurrences):
+                active = states.is_valid().to_numpy(zero_copy_only=False) | (arrived > 0)
+                if active.any():
+                    updated = update(arrived[active], states.filter(active), tick).cast(states.type)
+                    states = updated.take(pa.array(np.cumsum(active) - 1, mask=~active))
+            return states
 
-        return F.udf(run, self.state_type, useArrow=True)(state, counts)
+        return F.arrow_udf(run, self.state_type)(state, F.map_keys(counts), F.map_values(counts))
 
 
 def advance(
@@ -102,3 +110,14 @@ def halving_score(points: int = 100) -> StateFunction:
         return F.when(score > 0, F.struct(score, F.coalesce(state["since_ms"], batch_ms)))
 
     return StateFunction(update, "STRUCT<score: BIGINT, since_ms: BIGINT>")
+
+
+def longest_streak() -> StateFunction:
+    """In how many batches in a row a word has occurred: `current` up to now, `longest` at most."""
+
+    def update(occurrences: np.ndarray, states: pa.Array, batch_ms: int) -> pa.Array:
+        current, longest = (field.fill_null(0).to_numpy() for field in states.flatten())
+        current = np.where(occurrences > 0, current + 1, 0)
+        return pa.StructArray.from_arrays([current, np.maximum(current, longest)], type=states.type)
+
+    return ArrayStateFunction(update, "STRUCT<current: BIGINT, longest: BIGINT>")

@@ -28,6 +28,17 @@ def total_changes(counts: DataFrame) -> DataFrame:
     )
 
 
+def totals_at_batches(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """The total of each word of `counts` after its batch, given the `totals` after all of them."""
+    later = Window.partitionBy("word").orderBy(F.desc_nulls_first("batch_ms"))
+    undone = counts.withColumn("count", -F.col("count"))
+    return (
+        undone.unionByName(totals.select("word", "count"), allowMissingColumns=True)
+        .withColumn("count", F.sum("count").over(later.rowsBetween(Window.unboundedPreceding, -1)))
+        .dropna(subset="batch_ms")
+    )
+
+
 def total_snapshots(lines: DataFrame, interval_ms: int) -> DataFrame:
     """Every word seen so far with its total, at every tick up to the last line's batch."""
     words = batch_words(lines, interval_ms, keep_wordless=True)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import batch_end
 from wordtide.functions.text import DELIMITER, decode_utf8, lines_of_file, words_of
 
+_PARTITION_BITS_PER_SHARD = 4
+_COPIES_AT_ONCE = 1 << 14
+
 
 def explode_words(lines: DataFrame, *keep: Column | str, delimiter: str = DELIMITER) -> DataFrame:
     """One row per word of the column `line`: the columns `keep`, and `word`."""
@@ -55,6 +58,31 @@ def count_batches(
     return count_words(words, "batch_ms")
 
 
+def sharded_counts(words: DataFrame, *keys: str) -> DataFrame:
+    """Like `count_words`, with a common word in several rows, each from a few partitions."""
+    shard = F.shiftright(F.spark_partition_id(), _PARTITION_BITS_PER_SHARD)
+    return count_words(words.withColumn("shard", shard), *keys, "shard").drop("shard")
+
+
+def uncounted(counts: DataFrame) -> DataFrame:
+    """Each row as many times as its `count` says, without that column."""
+    count, step = F.col("count"), F.lit(_COPIES_AT_ONCE)
+    starts = F.sequence(F.lit(0), count - 1, step)
+    copies = F.sequence(F.lit(1), F.least(count - F.col("start"), step))
+    copied = counts.withColumn("start", F.explode(starts)).withColumn("copy", F.explode(copies))
+    return copied.drop("count", "start", "copy")
+
+
+def first_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Flood control: a feed's first use of each word in a batch, and the number `dropped`."""
+    first = F.min(F.struct("received_at", "line_id", "pos")).alias("first")
+    return (
+        occurrences.groupBy("batch_ms", "feed", "word")
+        .agg(first, (F.count("*") - 1).alias("dropped"))
+        .select("first.line_id", "first.pos", "batch_ms", "feed", "word", "dropped")
+    )
+
+
 def record_lines(records: DataFrame) -> DataFrame:
     """Broker records with `record_value` replaced by its text, `line`."""
     return records.withColumn("line", decode_utf8(F.col("record_value"))).drop("record_value")

@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from wordtide.sinks.database import PASSWORD_VARIABLE, Database
 from wordtide.sources.base import Source, TableStream
 from wordtide.sources.lines import LineSource, line_source
 from wordtide.sources.tables import SCHEMAS
-from wordtide.sources.topics import DEFAULT_GROUP, Broker, StoredLog, TopicSource
+from wordtide.sources.topics import CLIENT_PREFIX, DEFAULT_GROUP, Broker, StoredLog, TopicSource
 
 # The kind of table that a parameter of each name holds.
 _TABLES = {
@@ -119,13 +120,15 @@ class _Topics(Option):
         place.add_argument("--log", metavar="PATH", help="a stored log in Parquet")
         parser.add_argument("--topics", help="comma-separated; a stored log's default is all")
         parser.add_argument("--group", default=DEFAULT_GROUP, help="default: %(default)s")
-        parser.add_argument("--partitions", type=int, help="per topic of the Kafka cluster")
+        parser.add_argument("--partitions", type=int, help="per topic; by default Kafka is asked")
+        _declare_settings(parser, "client", "for the Kafka client, such as security.protocol")
         _declare_pace(parser)
 
     def value(self, spark: SparkSession, arguments: Namespace) -> TopicSource:
         if arguments.brokers:
             topics = arguments.topics or ""
-            return Broker(arguments.brokers, topics, arguments.group, arguments.partitions)
+            client = {CLIENT_PREFIX + name: value for name, value in arguments.client}
+            return Broker(arguments.brokers, topics, arguments.group, arguments.partitions, client)
         pace = arguments.files_per_batch, arguments.follow
         return StoredLog(arguments.log, arguments.topics, arguments.group, *pace)
 
@@ -168,6 +171,9 @@ class _Database(Option):
         parser.add_argument("--no-transactions", dest="transactions", action="store_false")
         _Plain("rows_per_group", int, Database.rows_per_group).declare(parser)
         _Plain("max_connections", int, Database.max_connections).declare(parser)
+        _Plain("rows_per_transaction", int, Database.rows_per_transaction).declare(parser)
+        parser.add_argument("--driver-class", help="the JDBC class, if the address finds none")
+        _declare_settings(parser, "connection", "for every JDBC connection")
 
     def value(self, spark: SparkSession, arguments: Namespace) -> Database:
         return Database(
@@ -178,6 +184,9 @@ class _Database(Option):
             arguments.rows_per_group,
             arguments.transactions,
             arguments.max_connections,
+            arguments.rows_per_transaction,
+            arguments.driver_class,
+            dict(arguments.connection),
         )
 
 
@@ -197,6 +206,33 @@ def instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """The two sides of `NAME=VALUE`."""
+    name, value = text.split("=", 1)
+    return name.strip(), value.strip()
+
+
+def settings_file(path: str) -> list[tuple[str, str]]:
+    """The settings in a file of `NAME=VALUE` lines, blank lines and `#` comments."""
+    lines = map(str.strip, Path(path).read_text(encoding="utf-8").splitlines())
+    return [setting(line) for line in lines if line and not line.startswith("#")]
+
+
+def _declare_settings(parser: ArgumentParser, name: str, purpose: str) -> None:
+    shared = {"dest": name, "default": []}
+    parser.add_argument(
+        f"--{name}", action="append", type=setting, metavar="NAME=VALUE", help=purpose, **shared
+    )
+    parser.add_argument(
+        f"--{name}-file",
+        action="extend",
+        type=settings_file,
+        metavar="PATH",
+        help="a file of such settings, which keeps secrets off the command line",
+        **shared,
+    )
+
+
 def _declare_pace(parser: ArgumentParser) -> None:
     """Add the options that all of a job's file sources share, once."""
     if parser.get_default("follow") is None:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.batch.snapshots import snapshot_totals
 from wordtide.functions.clock import LINE_BATCH_MS
-from wordtide.operators.state import PythonStateFunction, halving_score
+from wordtide.operators.state import ArrayStateFunction, halving_score, longest_streak
 from wordtide.operators.totals import clock_report, total_changes
 from wordtide.operators.words import count_batches
 from wordtide.plans.inputs import line_stream, topic_stream
@@ -141,12 +143,12 @@ SELECT word, score, since_ms FROM states WHERE tick = (SELECT last_tick FROM clo
 
 
 def custom_state_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running totals again, kept by a state function that is written in plain Python."""
+    """The running totals again, kept by a state function that is written in Python."""
 
-    def add(occurrences: int, total: int | None, batch_ms: int) -> int:
-        return occurrences + (total or 0)
+    def add(occurrences: np.ndarray, held: pa.Array, batch_ms: int) -> pa.Array:
+        return pa.array(occurrences + held.fill_null(0).to_numpy())
 
-    function = PythonStateFunction(add, "BIGINT")
+    function = ArrayStateFunction(add, "BIGINT")
     job = totals.run_state_function(spark, line_stream(data_dir), function)
     return job.result().withColumnRenamed("state", "count")
 
@@ -154,6 +156,26 @@ def custom_state_total(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOM_STATE_TOTAL_SQL = RUNNING_WORD_COUNT_SQL
 
 
+def word_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many minutes in a row each word has occurred, up to the last one and at most."""
+    states = totals.run_state_function(spark, line_stream(data_dir), longest_streak()).result()
+    return states.select("word", "state.*").toDF("word", "current_streak", "longest_streak")
+
+
+WORD_STREAKS_SQL = f"""
+WITH {batch_counts(60_000)}, {clock(60_000)}, streaks AS (
+    SELECT word, count(*) AS length, max(batch_ms) = (SELECT last_tick FROM clock) AS is_current
+    FROM (
+        SELECT *, batch_ms - 60000 * row_number() OVER (PARTITION BY word ORDER BY batch_ms) AS run
+        FROM counts)
+    GROUP BY word, run
+)
+SELECT word, coalesce(max(length) FILTER (is_current), 0) AS current_streak,
+    max(length) AS longest_streak
+FROM streaks GROUP BY word
+"""
+
+
 def word_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's totals in spells that end after a minute without it."""
     return totals.track_spells(spark, line_stream(data_dir)).result()

@@ -1,21 +1,21 @@
 """Outputs that are organised by batch time.
 
-Each part names the span of batches that it is about. Working on recent batches therefore opens only
-recent parts, however long the job has run, and a late row can still reach a batch of any age. That
-is what lets the jobs do without watermarks and keep no per-batch state in memory.
+Each part names the span of batches that it is about. Working on some batches therefore opens only
+the parts around them, however long the job has run, and a late row can still reach a batch of any
+age. That is what lets the jobs do without watermarks and keep no per-batch state in memory.
 """
 
 from __future__ import annotations
 
-import bisect
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import Span
+from wordtide.operators.batch_sets import BatchSet
+from wordtide.operators.skew import join_skewed
 from wordtide.operators.windows import ADD_COUNTS, Combiner, reduce_by_key
 from wordtide.sinks.parts import Part, PartFolder
 
@@ -26,17 +26,26 @@ class TimedFolder(PartFolder):
     def __init__(self, spark: SparkSession, path: str, *, clock: str = "batch_ms", **layout):
         super().__init__(spark, path, **layout)
         self.clock = F.expr(clock)
+        self._last_written: tuple[BatchSet, list[Part]] | None = None
 
     def span(self, before: int | None = None) -> Span:
         """The span of all parts, or of those with a number below `before`."""
         return Span.covering(part.span for part in self.parts(before))
 
-    def read(self, span: Span | None = None, before: int | None = None) -> DataFrame:
-        """All rows, or those in `span`; with `before`, as they were before that part."""
-        wanted = self.span() if span is None else span
-        parts = [part for part in self.parts(before) if part.span.overlaps(wanted)]
-        rows = self._combine(parts)
-        return rows if span is None else rows.where(span.holds(self.clock))
+    def read(self, batches: BatchSet | None = None, before: int | None = None) -> DataFrame:
+        """All rows, or those of `batches`; with `before`, as they were before that part."""
+        parts = self._parts_in(self.span() if batches is None else batches.span, before)
+        if batches is None or not parts or (batches, parts) == self._last_written:
+            return self._combine(parts)
+        parts = [part for part in parts if any(map(part.span.overlaps, batches.cover))]
+        return batches.select(self._combine(parts), self.clock)
+
+    def read_span(self, span: Span, before: int | None = None) -> DataFrame:
+        """Like `read`, for all batches in `span`."""
+        return self._combine(self._parts_in(span, before)).where(span.holds(self.clock))
+
+    def _parts_in(self, span: Span, before: int | None) -> list[Part]:
+        return [part for part in self.parts(before) if part.span.overlaps(span)]
 
     def _combine(self, parts: Sequence[Part]) -> DataFrame:
         return self.read_parts(parts)
@@ -45,15 +54,18 @@ class TimedFolder(PartFolder):
 class BatchLog(TimedFolder):
     """Rows that only accumulate: a batch is all the rows that were ever added for it."""
 
-    def add(self, number: int, rows: DataFrame) -> Span:
+    def add(self, number: int, rows: DataFrame) -> BatchSet:
         """Store `rows` as part `number`, unless it exists. Returns the batches that it touches."""
         self._schema = rows.schema
         if number not in self:
             seen = Observation()
             bounds = F.min(self.clock).alias("first"), F.max(self.clock).alias("last")
-            pending = self.stage(rows.observe(seen, *bounds))
+            # In time order, Parquet's page statistics lead a later read to the batches it wants.
+            pending = self.stage(rows.sortWithinPartitions(self.clock).observe(seen, *bounds))
             self.publish(pending, Part(number, Span.of(**seen.get)))
-        return self._parts[number].span
+        touched = BatchSet(self.read_part(number).select(self.clock), self._parts[number].span)
+        self._last_written = touched, [self._parts[number]]
+        return touched
 
 
 class Partials(BatchLog):
@@ -82,47 +94,46 @@ class Partials(BatchLog):
 
 
 class BatchTable(TimedFolder):
-    """Results that are restated: each part replaces whatever earlier parts hold in its span."""
+    """Results that are restated: each part replaces whatever earlier ones hold for its batches.
 
-    def replace(self, number: int, span: Span, rows: DataFrame) -> DataFrame:
-        """Make those of `rows` that lie in `span` its whole content. Returns them as stored."""
-        return self.put(number, rows.where(span.holds(self.clock)), span)
+    A batch may be restated as empty, so a second folder lists the batches that each part replaces.
+    """
 
-    def uncovered(self, span: Span) -> list[Span]:
-        """The stretches of `span` that no part is about."""
-        pieces = _current_pieces([part for part in self.parts() if part.span.overlaps(span)])
-        starts = [span.first, *(piece.span.last + 1 for piece in pieces)]
-        ends = [*(piece.span.first - 1 for piece in pieces), span.last]
-        return [gap for gap in map(Span, starts, ends) if gap]
+    def __init__(self, spark: SparkSession, path: str, **layout):
+        super().__init__(spark, path, **layout)
+        self._restated = PartFolder(spark, f"{path}_restated", schema="batch BIGINT")
+
+    def replace(self, number: int, batches: BatchSet, rows: DataFrame) -> DataFrame:
+        """Make `rows`, which all belong to `batches`, their content. Returns them as stored."""
+        self._schema = rows.schema
+        if number not in self:
+            self.replace_with_folder(number, batches, self.stage(rows))
+        self._last_written = batches, [self._parts[number]]
+        return self.read_part(number)
+
+    def replace_with_folder(self, number: int, batches: BatchSet, pending: str) -> None:
+        """Like `replace`, for rows that were written to the hidden folder `pending`."""
+        if self._parts_in(batches.span, before=number):
+            self._restated.put(number, batches.times)
+        self.publish(pending, Part(number, batches.span))
 
     def _combine(self, parts: Sequence[Part]) -> DataFrame:
         if _are_apart(parts):
             return self.read_parts(parts)
-        pieces = _current_pieces(parts)
-        numbers = {piece.number for piece in pieces}
-        rows = self.read_parts([p for p in parts if p.number in numbers], number_as="_number")
-        # At most two pieces per part. Spark knows a local table's size, and broadcasts a small one.
-        bounds = [{"_number": n, "_first": span.first, "_last": span.last} for n, span in pieces]
+        lists = [Part(part.number) for part in parts if part.number in self._restated]
+        newest = (
+            self._restated.read_parts(lists, number_as="_newest")
+            .groupBy(F.col("batch").alias("_batch"))
+            .agg(F.max("_newest").alias("_newest"))
+        )
+        rows = self.read_parts(parts, number_as="_number").withColumn("_batch", self.clock)
         return (
-            rows.join(self.spark.createDataFrame(pa.Table.from_pylist(bounds)), "_number")
-            .where(self.clock.between(F.col("_first"), F.col("_last")))
-            .drop("_number", "_first", "_last")
+            join_skewed(rows, newest, ["_batch"], "left")
+            .where("_newest IS NULL OR _newest <= _number")
+            .drop("_batch", "_number", "_newest")
         )
 
 
 def _are_apart(parts: Sequence[Part]) -> bool:
     spans = sorted((part.span for part in parts), key=lambda span: span.first)
     return all(earlier.last < later.first for earlier, later in pairwise(spans))
-
-
-def _current_pieces(parts: Sequence[Part]) -> list[Part]:
-    """The parts cut down to the stretches that no later part replaces, in time order."""
-    pieces: list[Part] = []
-    for part in parts:
-        start = bisect.bisect_left(pieces, part.span.first, key=lambda piece: piece.span.last)
-        stop = bisect.bisect_right(pieces, part.span.last, key=lambda piece: piece.span.first)
-        replaced = pieces[start:stop]
-        head = [Part(n, Span(span.first, part.span.first - 1)) for n, span in replaced[:1]]
-        tail = [Part(n, Span(part.span.last + 1, span.last)) for n, span in replaced[-1:]]
-        pieces[start:stop] = [piece for piece in (*head, part, *tail) if piece.span]
-    return pieces

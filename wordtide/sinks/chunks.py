@@ -15,10 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.filesystem import FileSystem
-from wordtide.functions.clock import Span
+from wordtide.operators.batch_sets import BatchSet
 from wordtide.sinks.batches import BatchTable
 from wordtide.sinks.files import new_file
-from wordtide.sinks.parts import Part
 
 CHUNK_ROWS = 500
 
@@ -33,8 +32,8 @@ class ChunkTarget(ABC):
     """Where exported counts go."""
 
     @abstractmethod
-    def delivery(self, number: int, span: Span) -> AbstractContextManager[Opener]:
-        """Bracket delivery `number`, whose rows supersede earlier ones for the batches in `span`.
+    def delivery(self, number: int, batches: BatchSet) -> AbstractContextManager[Opener]:
+        """Bracket delivery `number`, whose rows supersede earlier ones for `batches`.
 
         After a failure the same delivery, or one of its partitions, is made again.
         """
@@ -49,11 +48,11 @@ class ChunkFolder(ChunkTarget):
         self._files = FileSystem(spark, path)
 
     @contextmanager
-    def delivery(self, number: int, span: Span) -> Iterator[Opener]:
+    def delivery(self, number: int, batches: BatchSet) -> Iterator[Opener]:
         pending = self._table.pending_path()
         self._files.make_folder(pending)
         yield partial(_parquet_writer, self._files.arrow_uri(pending))
-        self._table.publish(pending, Part(number, span))
+        self._table.replace_with_folder(number, batches, pending)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -8,13 +8,13 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.ranking import PREVIEW_ROWS, leading_rows
+from wordtide.operators.ranking import PREVIEW_ROWS, ROW_ORDER, leading_rows
 
 TABLE_ROWS = 20
 CELL_WIDTH = 20
 
 Show = Callable[[DataFrame], None]
-"""Presents rows whose first column names their batch."""
+"""Presents rows whose first column names their batch, by `ROW_ORDER` if that is their last."""
 
 _RULE = "-" * 43
 
@@ -41,7 +41,7 @@ def show_tables(rows: DataFrame, limit: int = TABLE_ROWS, width: int = CELL_WIDT
         shortened = F.concat(F.substring(cell, 1, width - 3), F.lit("..."))
         return F.when(F.length(cell) > width, shortened).otherwise(cell)
 
-    header = rows.columns[1:]
+    header = rows.drop(ROW_ORDER).columns[1:]
     for title, shown in _samples(rows, lambda cells: F.array(*map(cut, cells)), limit + 1):
         table = [header, *shown[:limit]]
         widths = [max(map(len, column)) for column in zip(*table)]
@@ -56,16 +56,19 @@ def _samples(
 ) -> Iterator[tuple[str, list]]:
     """The title of each batch and at most `size` of its rows, rendered, in order of time."""
     title = "Time: {} ms" if rows.columns[0] == "batch_ms" else "Batch: {}"
-    names = [f"cell_{place}" for place in range(1, len(rows.columns))]
+    if ROW_ORDER not in rows.columns:
+        rows = rows.withColumn(ROW_ORDER, rows[0])
+    names = [f"cell_{place}" for place in range(2, len(rows.columns))]
     cells = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in names]
+    shown = F.sort_array(F.collect_list(F.struct("place", render(cells).alias("row"))))["row"]
     samples = (
-        leading_rows(rows.toDF("batch", *names), "batch", ["batch"], size)
+        leading_rows(rows.toDF("batch", *names, "order"), "batch", ["order"], size)
         .groupBy("batch")
-        .agg(F.collect_list(render(cells)))
+        .agg(shown)
         .orderBy("batch")
     )
-    for batch, shown in samples.toLocalIterator(prefetchPartitions=True):
-        yield title.format(batch), shown
+    for batch, rendered in samples.toLocalIterator(prefetchPartitions=True):
+        yield title.format(batch), rendered
 
 
 def _print(lines: Sequence[str]) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.skew import Lookup, join_skewed
+from wordtide.operators.skew import join_skewed
 from wordtide.sinks.parts import PartFolder
 
 _DELETED = "deleted"
@@ -17,8 +17,9 @@ _SEED = -1
 class KeyedTable:
     """A snapshot and the numbered changes since. A change replaces all rows of the keys it names.
 
-    A micro-batch writes only the keys that it changes. Every `compact_every` changes are folded
-    into a new snapshot, which keeps reads short. Unless `unique`, a key may have many rows.
+    A micro-batch writes only the keys that it changes. Changes are folded into a new snapshot once
+    there are `compact_every` of them and they are as large as the old one, so the rewriting is in
+    proportion to the changes and not to the table. Unless `unique`, a key may have many rows.
     """
 
     def __init__(
@@ -61,7 +62,7 @@ class KeyedTable:
         marked = rows.select(*self._columns, F.lit(delete).alias(_DELETED))
         change = self._changes.put(number, marked)
         base = self._snapshot_number()
-        if number - base >= self._compact_every:
+        if self._is_worth_compacting(base):
             self._snapshots.put(number, self.read())
             # The generation before stays for readers that are still at work.
             self._snapshots.discard(before=base)
@@ -85,17 +86,11 @@ class KeyedTable:
         snapshot = self._snapshots.read_latest(before)
         return rows.unionByName(self._join(snapshot, newest, self._keys, "left_anti"))
 
-    def with_held(self, rows: DataFrame, before: int) -> DataFrame:
-        """Add to `rows`, one per key, the key's row before change `before`, or null, as `held`."""
-        if not self.has_content(before):
-            return rows.withColumn("held", F.lit(None).cast(self.read(before).schema))
-        wanted = Lookup(rows, self._keys)
-        stored = self.read(before)
-        if wanted.is_small:
-            # A small micro-batch then scans the table without shuffling it.
-            stored = wanted.join(stored, "left_semi")
-        held = stored.select(*self._keys, F.struct(*stored.columns).alias("held"))
-        return wanted.table.join(held, self._keys, "left")
+    def _is_worth_compacting(self, base: int) -> bool:
+        changes = [part for part in self._changes.parts() if part.number > base]
+        if len(changes) < self._compact_every:
+            return False
+        return self._changes.size(changes) >= self._snapshots.size(self._snapshots.parts()[-1:])
 
     def _snapshot_number(self, before: int | None = None) -> int:
         return max((part.number for part in self._snapshots.parts(before)), default=_SEED)

@@ -61,6 +61,7 @@ class PartFolder:
         found = sorted(map(Part.named, names), key=lambda part: part.number)
         self._parts = {part.number: part for part in found}
         self._written_here: list[Part] = []
+        self._sizes: dict[int, int] = {}
 
     def __contains__(self, number: int) -> bool:
         return number in self._parts
@@ -78,7 +79,7 @@ class PartFolder:
         self._schema = rows.schema
         if number not in self:
             self.publish(self.stage(rows), Part(number, span))
-        return self.read_parts([self._parts[number]])
+        return self.read_part(number)
 
     def put_next(self, rows: DataFrame) -> DataFrame:
         """Store `rows` as a new part, for jobs that have no micro-batch number."""
@@ -110,8 +111,16 @@ class PartFolder:
         while self._written_here and self._written_here[0].number < before:
             part = self._written_here.pop(0)
             del self._parts[part.number]
+            self._sizes.pop(part.number, None)
             self._files.remove_own(f"{self.path}/{part.name}")
 
+    def size(self, parts: Sequence[Part]) -> int:
+        """The bytes that `parts` take in storage."""
+        for part in parts:
+            if part.number not in self._sizes:
+                self._sizes[part.number] = self._files.size(f"{self.path}/{part.name}")
+        return sum(self._sizes[part.number] for part in parts)
+
     def latest_path(self) -> str:
         """The folder of the newest part, for parts that something else has to read."""
         if not self._parts:
@@ -122,6 +131,10 @@ class PartFolder:
         """The rows of all parts."""
         return self.read_parts(self.parts())
 
+    def read_part(self, number: int) -> DataFrame:
+        """The rows of part `number`."""
+        return self.read_parts([self._parts[number]])
+
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest part, for folders in which each part replaces the one before."""
         return self.read_parts(self.parts(before)[-1:])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import MINUTE_MS, Span, utc_day, utc_hour
+from wordtide.functions.clock import MINUTE_MS, utc_day, utc_hour
+from wordtide.operators.batch_sets import BatchSet
 from wordtide.sinks.batches import BatchLog
 from wordtide.sources.lines import LINE_COLUMNS, LineSource
 from wordtide.sources.tables import SCHEMAS
@@ -24,13 +25,13 @@ def archive_lines(
 ) -> Job:
     """Write each line once to `archive`, by UTC day and hour, and null lines to `quarantine`.
 
-    Copies of a line share its arrival time, so only the stored lines of that stretch of time are
-    searched for them. No ids are held in memory, and a copy is found however late it comes.
+    Copies of a line share its arrival time, so only the stored lines of those seconds are searched
+    for them. No ids are held in memory, and a copy is found however late it comes.
 
     Result, from what was written: `utc_day, utc_hour, archived, quarantined, line_bytes`.
     """
     job = Job(spark, folder, interval_ms)
-    layout = {"clock": "unix_millis(received_at)", "schema": _SCHEMA, "partition_by": _HOUR}
+    layout = {"clock": "unix_seconds(received_at)", "schema": _SCHEMA, "partition_by": _HOUR}
     archive = BatchLog(spark, job.path("archive"), **layout)
     quarantine = BatchLog(spark, job.path("quarantine"), **layout)
 
@@ -54,7 +55,6 @@ def archive_lines(
 def _add_unseen(log: BatchLog, number: int, lines: DataFrame) -> None:
     unseen = lines.distinct()
     if log.span(before=number):
-        arrived = Span.of(*lines.agg(F.min(log.clock), F.max(log.clock)).first())
-        stored = log.read(arrived, before=number)
+        stored = log.read(BatchSet.of(lines, log.clock), before=number)
         unseen = unseen.join(stored, ["line_id", "received_at"], "left_anti").select(*lines.columns)
     log.add(number, unseen)

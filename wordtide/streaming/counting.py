@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import LINE_BATCH_MS, SECOND_MS, SlidingWindow
-from wordtide.operators.arrivals import clock_fault, first_arrivals
+from wordtide.operators.arrivals import clock_fault, earliest_batches, messages
 from wordtide.operators.windows import Reducer, reduce_by_key, reduce_by_window, word_values
 from wordtide.operators.words import batch_words, count_batches, explode_words, with_unit_weight
 from wordtide.sinks.batches import Partials
 from wordtide.sinks.console import Show, show_batches, show_nothing
-from wordtide.sinks.keyed import KeyedTable
 from wordtide.sinks.parts import PartFolder
 from wordtide.sources.lines import LINE_COLUMNS, LineSource
 from wordtide.streaming.job import Job
@@ -123,28 +122,30 @@ def count_without_resends(
 ) -> Job:
     """Count words per batch, taking a line that was sent again only at its earliest arrival.
 
-    Only a digest of each message is remembered. If an earlier arrival turns up after a later one,
-    its words are taken back from the later batch.
+    The stream's state holds only a digest of each message and its batches. If an earlier arrival
+    turns up after a later one, its words are taken back from the later batch.
 
     Result: `batch_ms, word, count`.
     """
     job = Job(spark, folder, interval_ms)
     counts = Partials(spark, job.path("counts"))
-    seen = KeyedTable(spark, job.path("messages"), ["message"], "message STRING, batch_ms BIGINT")
 
-    def handle(lines: DataFrame, number: int) -> None:
-        arrivals = seen.with_held(first_arrivals(lines, interval_ms), before=number)
-        earliest = arrivals.where("held IS NULL OR batch_ms < held.batch_ms")
+    def handle(earliest: DataFrame, arrivals: DataFrame, number: int) -> None:
         moves = F.array(
             F.struct("batch_ms", F.lit(1).alias("count")),
-            F.struct(F.col("held.batch_ms").alias("batch_ms"), F.lit(-1).alias("count")),
+            F.struct(F.col("previous_ms").alias("batch_ms"), F.lit(-1).alias("count")),
+        )
+        moved = (
+            earliest.where("previous_ms IS NULL OR batch_ms < previous_ms")
+            .join(arrivals.select("message", "line").distinct(), "message")
+            .select("line", F.inline(moves))
+            .dropna(subset="batch_ms")
         )
-        moved = earliest.select("line", F.inline(moves)).dropna(subset="batch_ms")
         words = explode_words(moved, "batch_ms", "count")
         counts.add(number, reduce_by_key(words, ["batch_ms", "word"]))
-        seen.apply(number, earliest)
 
     def result() -> DataFrame:
         return counts.read().where(F.col("count") > 0)
 
-    return job.start(job.read(source, *LINE_COLUMNS), handle, result=result)
+    arrivals = messages(job.read(source, *LINE_COLUMNS), interval_ms)
+    return job.start_with_input(earliest_batches(arrivals), arrivals, handle, result=result)

@@ -36,9 +36,9 @@ def estimate_vocabulary(
 
     def handle(lines: DataFrame, number: int) -> None:
         words = batch_words(lines, window.pane_ms)
-        touched = window.windows_of(summaries.add(number, distinct_summaries(words)))
-        windows = distinct_per_window(summaries.read(window.panes_of(touched)), window)
-        estimates.replace(number, touched, windows)
+        touched = summaries.add(number, distinct_summaries(words)).windows(window)
+        windows = distinct_per_window(summaries.read(touched.panes(window)), window)
+        estimates.replace(number, touched, touched.select(windows))
 
     lines = job.read(source, "received_at", "line")
     return job.start(lines, handle, result=estimates.read, summaries=summaries.read)

@@ -129,13 +129,13 @@ def alert_on_blocked_share(
             .groupBy("batch_ms", "feed")
             .agg(F.count("*").alias("word_count"), F.count_if("listed").alias("blocked_count"))
         )
-        touched = window.windows_of(panes.add(number, volumes))
+        touched = panes.add(number, volumes).windows(window)
         alarming = (
-            reduce_by_window(panes.read(window.panes_of(touched)), window, ["feed"], sums)
+            reduce_by_window(panes.read(touched.panes(window)), window, ["feed"], sums)
             .where(F.col("word_count") >= min_words)
             .where(F.col("blocked_count") >= min_share * F.col("word_count"))
         )
-        show(alerts.replace(number, touched, alarming))
+        show(alerts.replace(number, touched, touched.select(alarming)))
 
     lines = job.read(source, "feed", "received_at", "line").where(F.col("feed").isNotNull())
     return job.start(lines, handle, result=alerts.read)

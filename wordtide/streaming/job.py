@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.filesystem import FileSystem
@@ -55,6 +57,13 @@ class Job:
         """Where the job keeps its output or state called `name`."""
         return f"{self.folder}/{name}"
 
+    def identity(self) -> str:
+        """A name that no other job has, and that stays the same for as long as the folder does."""
+        files = FileSystem(self.spark, self.folder)
+        if not files.names_in(self.path("identity")):
+            files.make_folder(self.path(f"identity/{uuid.uuid4().hex}"))
+        return files.names_in(self.path("identity"))[0]
+
     def read(self, source: Source | Socket, *columns: str) -> DataFrame:
         """The given columns of `source` as a stream."""
         if isinstance(source, Socket):
@@ -96,6 +105,32 @@ class Job:
 
         return self.start(stream, handle, **outputs)
 
+    def start_with_input(
+        self,
+        aggregated: DataFrame,
+        rows: DataFrame,
+        handler: Callable[[DataFrame, DataFrame, int], None],
+        **outputs: Reader,
+    ) -> Job:
+        """Like `start_aggregated`; after the changed rows, `handler` gets the step's own `rows`.
+
+        That spares the state whatever only the present micro-batch needs. In return the step's
+        input is scanned twice, once for each side, and Spark's progress reports count both scans.
+        """
+        changed = aggregated.select(F.struct("*").alias("changed"))
+        both = changed.unionByName(rows.select(F.struct("*").alias("row")), True)
+
+        def handle(step: DataFrame, number: int) -> None:
+            try:
+                # Counting fills the cache, and updates the state whatever the handler skips.
+                step.persist().count()
+                sides = (step.where(step[s].isNotNull()).select(f"{s}.*") for s in step.columns)
+                handler(*sides, number)
+            finally:
+                step.unpersist()
+
+        return self.start(both, handle, **outputs)
+
     def wait(self) -> Job:
         """Block until the input is used up or the job is stopped. Raises if it fails."""
         try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import TOPIC_BATCH_MS, SlidingWindow
 from wordtide.operators.blocklist import DEFAULT_BLOCKED, Blocklist, Entries
-from wordtide.operators.log import RECORD_AGE, RECORD_KEY, newest_per_key
+from wordtide.operators.log import RECORD_AGE, RECORD_KEY, value_changes
 from wordtide.operators.offsets import GROUP_PARTITION, latest_commits
 from wordtide.operators.windows import reduce_by_key, reduce_by_window
 from wordtide.operators.words import (
@@ -89,36 +89,16 @@ def count_latest_values(
     Result: `topic, word, count`.
     """
     job = Job(spark, folder, interval_ms)
-    values = KeyedTable(
-        spark,
-        job.path("values"),
-        RECORD_KEY,
-        "topic STRING, record_key BINARY, record_ts TIMESTAMP, partition_no BIGINT,"
-        " log_offset BIGINT, record_value BINARY, replaced_value BINARY",
-    )
     counts = KeyedTable(
         spark, job.path("counts"), ["topic", "word"], "topic STRING, word STRING, count BIGINT"
     )
 
-    def store_newer(records: DataFrame, number: int) -> DataFrame:
-        newest = values.with_held(newest_per_key(records), before=number)
-        held_age = F.struct(*(F.col("held")[name].alias(name) for name in RECORD_AGE))
-        newer = newest.where(F.col("held").isNull() | (F.struct(*RECORD_AGE) > held_age))
-        return values.apply(number, newer.withColumn("replaced_value", F.col("held.record_value")))
-
-    def handle(records: DataFrame, number: int) -> None:
-        signed = F.array(
-            F.struct("record_value", F.lit(1).alias("count")),
-            F.struct(F.col("replaced_value").alias("record_value"), F.lit(-1).alias("count")),
-        )
-        lines = record_lines(store_newer(records, number).select("topic", F.inline(signed)))
-        changes = reduce_by_key(explode_words(lines, "topic", "count"), ["topic", "word"])
-        changed = counts.with_held(changes.where(F.col("count") != 0), before=number)
-        updated = changed.withColumn("count", F.zeroifnull("held.count") + F.col("count"))
-        counts.apply(number, updated, delete=F.col("count") == 0)
-
-    records = job.read(source, *RECORD_KEY, *RECORD_AGE, "record_value")
-    return job.start(records, handle, result=counts.read)
+    def handle(changed: DataFrame, number: int) -> None:
+        counts.apply(number, changed, delete=F.col("count") == 0)
+
+    lines = record_lines(value_changes(job.read(source, *RECORD_KEY, *RECORD_AGE, "record_value")))
+    totals = reduce_by_key(explode_words(lines, "topic", "count"), ["topic", "word"])
+    return job.start_aggregated(totals, handle, result=counts.read)
 
 
 def track_positions(

@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import LINE_BATCH_MS, MINUTE_MS, Span, batch_end
 from wordtide.operators.skew import Lookup
 from wordtide.operators.state import StateFunction, advance
-from wordtide.operators.totals import merge_spells, short_spells
-from wordtide.operators.words import (
-    batch_words,
-    count_batches,
-    count_words,
-    explode_words,
-    record_lines,
-)
-from wordtide.sinks.batches import BatchTable, Partials
-from wordtide.sinks.console import Show, show_batches
+from wordtide.operators.totals import merge_spells, short_spells, totals_at_batches
+from wordtide.operators.windows import reduce_by_key
+from wordtide.operators.words import batch_words, count_batches, explode_words, record_lines
+from wordtide.sinks.batches import Partials
+from wordtide.sinks.console import Show, show_batches, show_nothing
 from wordtide.sinks.keyed import KeyedTable
 from wordtide.sinks.parts import PartFolder
+from wordtide.sources.base import TableStream
 from wordtide.sources.lines import LineSource
 from wordtide.sources.topics import TopicSource
 from wordtide.streaming.job import Job
@@ -40,24 +36,24 @@ def keep_totals(
     """Keep a running total for every word; words never expire.
 
     With a `folder`, totals and read position survive a restart. Without one, every start is from
-    zero. Only totals that changed are written and shown, each under the batch that last changed it.
+    zero. Only totals that changed are written. Every batch is shown, with the totals that its own
+    words have after it.
 
     Result: `word, count`.
     """
     job = Job(spark, folder, interval_ms)
-    table = KeyedTable(
-        spark, job.path("totals"), ["word"], "batch_ms BIGINT, word STRING, count BIGINT"
-    )
+    table = KeyedTable(spark, job.path("totals"), ["word"], "word STRING, count BIGINT")
 
-    def handle(changed: DataFrame, number: int) -> None:
-        show(table.apply(number, changed))
+    def handle(changed: DataFrame, lines: DataFrame, number: int) -> None:
+        show(totals_at_batches(count_batches(lines, interval_ms), table.apply(number, changed)))
 
-    totals = (
-        batch_words(job.read(source, "received_at", "line"), interval_ms)
-        .groupBy("word")
-        .agg(F.count("*").alias("count"), F.max("batch_ms").alias("batch_ms"))
-    )
-    return job.start_aggregated(totals, handle, result=lambda: table.read().drop("batch_ms"))
+    lines = job.read(source, "received_at", "line")
+    totals = explode_words(lines).groupBy("word").count()
+    if show is show_nothing:
+        # No column is read for a preview, but the plan keeps its shape so that it can resume aloud.
+        blanks = {field.name: F.lit(None).cast(field.dataType) for field in lines.schema}
+        lines = lines.withColumns(blanks).where(F.lit(False))
+    return job.start_with_input(totals, lines, handle, result=table.read)
 
 
 def keep_combined_totals(
@@ -103,21 +99,30 @@ def continue_totals(
 ) -> Job:
     """Start a table from `saved` totals (`word, total`) and upsert each batch's words into it.
 
+    The saved totals enter the stream's state once, so no later step reads them again.
+
     Result: `word, total, outcome`; the outcome is `inserted`, `updated` or `unchanged`.
     """
     job = Job(spark, folder, interval_ms)
     table = KeyedTable(
         spark, job.path("totals"), ["word"], "word STRING, total BIGINT, outcome STRING"
     )
-    table.seed(saved.withColumn("outcome", F.lit("unchanged")))
+    copy = PartFolder(spark, job.path("saved"))
+    copy.put(0, saved.select("word", F.zeroifnull("total").cast("long").alias("saved")))
 
-    def handle(lines: DataFrame, number: int) -> None:
-        counts = table.with_held(count_words(explode_words(lines)), before=number)
-        total = F.zeroifnull("held.total") + F.col("count")
-        outcome = F.when(F.col("held.outcome") != "inserted", "updated").otherwise("inserted")
-        table.apply(number, counts.withColumns({"total": total, "outcome": outcome}))
+    def handle(changed: DataFrame, number: int) -> None:
+        table.apply(number, changed)
 
-    return job.start(job.read(source, "line"), handle, result=table.read)
+    starts = job.read(TableStream(copy.latest_path(), "word STRING, saved BIGINT"), "word", "saved")
+    start, added = F.sum("saved"), F.count_if(F.col("saved").isNull())
+    outcome = F.when(start.isNull(), "inserted").when(added > 0, "updated").otherwise("unchanged")
+    totals = (
+        explode_words(job.read(source, "line"))
+        .unionByName(starts, allowMissingColumns=True)
+        .groupBy("word")
+        .agg((F.zeroifnull(start) + added).alias("total"), outcome.alias("outcome"))
+    )
+    return job.start_aggregated(totals, handle, result=table.read)
 
 
 def report_new_words(
@@ -165,25 +170,37 @@ def track_spells(
 ) -> Job:
     """Keep word totals that are closed after `idle_ms` without the word, and then begin anew.
 
-    A micro-batch reopens only the spells that reach to within `idle_ms` of its first line, so the
-    working state of a live stream is the words of the last `idle_ms`.
+    A micro-batch reopens only those spells of its own words that reach to within `idle_ms` of
+    them, so a live stream works on the last `idle_ms` alone. A spell that grows is taken back by a
+    negative count and stored anew.
 
     Result: `word, first_ms, last_ms, count, expired`, one row per spell.
     """
     job = Job(spark, folder, interval_ms)
     schema = "word STRING, first_ms BIGINT, last_ms BIGINT, count BIGINT"
-    spells = BatchTable(spark, job.path("spells"), clock="last_ms", schema=schema)
+    keys = ["word", "first_ms", "last_ms"]
+    spells = Partials(spark, job.path("spells"), keys, clock="last_ms", schema=schema)
 
     def handle(lines: DataFrame, number: int) -> None:
         words = batch_words(lines, interval_ms, keep_wordless=True)
         fresh, arrived = materialize_with_span(short_spells(words, idle_ms), "first_ms", "last_ms")
-        newest = Span.covering([arrived, spells.span(before=number)]).last
-        reopened = arrived.widened(before=idle_ms, after=newest - arrived.last)
-        pieces = spells.read(reopened, before=number).unionByName(fresh.dropna(subset="word"))
-        spells.replace(number, reopened, merge_spells(pieces, idle_ms))
+        since = arrived.widened(before=idle_ms, after=spells.span(number).last - arrived.last)
+        reach = fresh.groupBy("word").agg(
+            (F.min("first_ms") - idle_ms).alias("low"), (F.max("last_ms") + idle_ms).alias("high")
+        )
+        reopened = (
+            spells.read_span(since, before=number)
+            .join(reach, "word")
+            .where("count > 0 AND low <= last_ms AND first_ms <= high")
+            .select(*keys, "count")
+        )
+        merged = merge_spells(reopened.unionByName(fresh), idle_ms)
+        taken_back = reopened.withColumn("count", -F.col("count"))
+        spells.add(number, reduce_by_key(merged.unionByName(taken_back), keys))
 
     def result() -> DataFrame:
-        return spells.read().withColumn("expired", F.col("last_ms") <= spells.span().last - idle_ms)
+        expired = F.col("last_ms") <= spells.span().last - idle_ms
+        return spells.read().where(F.col("count") > 0).withColumn("expired", expired)
 
     return job.start(job.read(source, "received_at", "line"), handle, result=result)
 
@@ -195,41 +212,48 @@ def run_state_function(
     folder: str | None = None,
     *,
     interval_ms: int = MINUTE_MS,
+    open_batches: int = 3,
 ) -> Job:
     """Apply the caller's state function to every word in every batch, idle words and batches too.
 
-    Batches always apply in time order. Besides the current state, the job keeps the one from just
-    before its last micro-batch and goes back to that when lines come late. Lines that are later
-    still make it start over from the stored counts.
+    Batches always apply in time order. The stored state stops short of the newest `open_batches`,
+    which are applied when it is read, so a line that comes late for those costs nothing extra. A
+    line that is later still has the state of its own words, and no others, worked out again.
 
     Result: `word, state`.
     """
     job = Job(spark, folder, interval_ms)
-    schema = f"word STRING, state {function.state_type}"
-    counts = Partials(spark, job.path("counts"))
-    current = PartFolder(spark, job.path("state"), schema=schema)
-    fallback = PartFolder(spark, job.path("earlier_state"), schema=schema)
-
-    def through(states: DataFrame, span: Span) -> DataFrame:
-        return advance(states, counts.read(span).dropna(subset="word"), span, interval_ms, function)
-
-    def state_before(tick: int, number: int) -> DataFrame:
-        history = Span(counts.span().first, tick - interval_ms)
-        states, missing = current.read_parts([]), history
-        for saved in (fallback, current):
-            for part in saved.parts(before=number)[-1:]:
-                if part.span and part.span.last < tick:
-                    states = saved.read_parts([part])
-                    missing = Span(part.span.last + interval_ms, history.last)
-        return fallback.put(number, through(states, missing), history)
+    count_schema = "batch_ms BIGINT, word STRING, count BIGINT"
+    state_schema = f"word STRING, state {function.state_type}"
+    counts = Partials(spark, job.path("counts"), schema=count_schema)
+    settled = PartFolder(spark, job.path("state"), schema=state_schema)
+
+    def through(states: DataFrame, span: Span, words: Lookup | None = None) -> DataFrame:
+        arrivals = counts.read_span(span).dropna(subset="word")
+        arrivals = words.join(arrivals, "left_semi") if words else arrivals
+        return advance(states, arrivals, span, interval_ms, function)
+
+    def rest_of(span: Span, done: Span) -> Span:
+        return Span(done.last + interval_ms, span.last) if done else span
 
     def handle(lines: DataFrame, number: int) -> None:
         touched = counts.add(number, count_batches(lines, interval_ms, keep_wordless=True))
-        if touched:
-            previous = max((part.number for part in current.parts(before=number)), default=0)
-            redone = Span(touched.first, counts.span().last)
-            current.put(number, through(state_before(touched.first, number), redone), counts.span())
-            current.discard(before=previous)
-            fallback.discard(before=previous)
-
-    return job.start(job.read(source, "received_at", "line"), handle, result=current.read_latest)
+        previous = settled.parts(before=number)[-1:]
+        done, states = Span.covering(p.span for p in previous), settled.read_parts(previous)
+        due = counts.span().widened(after=-open_batches * interval_ms)
+        if done and touched.span and touched.span.first <= done.last:
+            late = counts.read_part(number).where(F.col("batch_ms") <= done.last)
+            words = Lookup(late.select("word").distinct(), ["word"])
+            refolded = through(states.limit(0), Span(due.first, done.last), words)
+            states = words.join(states, "left_anti").union(refolded)
+        elif not rest_of(due, done):
+            return
+        settled.put(number, through(states, rest_of(due, done)), due)
+        settled.discard(before=previous[0].number if previous else 0)
+
+    def result() -> DataFrame:
+        newest = settled.parts()[-1:]
+        done = Span.covering(part.span for part in newest)
+        return through(settled.read_parts(newest), rest_of(counts.span(), done))
+
+    return job.start(job.read(source, "received_at", "line"), handle, result=result)

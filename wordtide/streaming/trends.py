@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import MINUTE_MS, SECOND_MS, SlidingWindow, Span
+from wordtide.functions.clock import MINUTE_MS, SECOND_MS, SlidingWindow
 from wordtide.operators.blocklist import DEFAULT_BLOCKED, Blocklist, Entries
 from wordtide.operators.ranking import jumps, top_words_per_window
 from wordtide.operators.words import count_batches
@@ -36,9 +36,9 @@ def rank_top_words(
 
     def handle(lines: DataFrame, number: int) -> None:
         counts = count_batches(lines, window.pane_ms).where(F.col("word") != "")
-        touched = window.windows_of(panes.add(number, listed.passed(counts)))
-        ranked = top_words_per_window(panes.read(window.panes_of(touched)), window, places)
-        show(top.replace(number, touched, ranked))
+        touched = panes.add(number, listed.passed(counts)).windows(window)
+        ranked = top_words_per_window(panes.read(touched.panes(window)), window, places)
+        show(top.replace(number, touched, touched.select(ranked)))
 
     return job.start(job.read(source, "received_at", "line"), handle, result=top.read)
 
@@ -66,12 +66,12 @@ def spot_trends(
     def handle(lines: DataFrame, number: int) -> None:
         known = counts.span(before=number)
         arrived = counts.add(number, count_batches(lines, interval_ms, keep_wordless=True))
-        touched = arrived.widened(after=interval_ms)
-        if touched and known and touched.last < known.first:
+        touched = arrived.around(interval_ms, after=interval_ms)
+        if known and counts.span().first < known.first:
             # What was the first batch until now can be compared after all.
-            touched = Span(touched.first, known.first)
-        compared = counts.read(touched.widened(before=interval_ms))
-        rising = jumps(compared, interval_ms, min_count, factor)
+            touched = touched.including(known.first)
+        compared = counts.read(touched.around(interval_ms, before=interval_ms))
+        rising = touched.select(jumps(compared, interval_ms, min_count, factor))
         show(trends.replace(number, touched, rising.where(F.col("batch_ms") > counts.span().first)))
 
     return job.start(job.read(source, "received_at", "line"), handle, result=trends.read)
