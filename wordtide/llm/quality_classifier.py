@@ -15,6 +15,7 @@ from wordtide.llm.texts import Slices, Texts, hash_slices, text_chunks
 
 ACCEPT_SCORE = 0.7
 
+_STRETCH_WORDS = 256
 # The kinds of bytes whose shares of a text are measured.
 _BYTE_KINDS = {
     "lower": b"abcdefghijklmnopqrstuvwxyz",
@@ -110,9 +111,12 @@ def text_statistics(texts: Texts) -> np.ndarray:
 
     words = texts.words()
     hashes = hash_slices(texts.lowered().data, words.starts, words.lengths)
-    owners, phrases, repeats = arrays.owners_of(words.counts), hashes, []
-    for _ in range(3):
-        repeats.append(_mean(arrays.seen_before(phrases, owners), words))
+    # Any long text uses its words again, so words and pairs are compared within a stretch only.
+    owners = arrays.owners_of(words.counts)
+    stretches = owners + len(sizes) * (arrays.ranges(0, words.counts) // _STRETCH_WORDS)
+    phrases, repeats = hashes, []
+    for scope in (stretches, stretches, owners):
+        repeats.append(_mean(arrays.seen_before(phrases, scope), words))
         earlier = np.roll(phrases, 1)
         earlier[words.offsets[:-1][words.counts > 0]] = 0
         phrases = arrays.mix(earlier) + hashes
