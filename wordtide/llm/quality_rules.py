@@ -62,7 +62,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 15) -
 
 
 def apply_quality_rules(
-    docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = -0.15
+    docs: DataFrame, log_ratios: Sequence[int], min_log_ratio: float = -0.1
 ) -> DataFrame:
     """`docs` with their statistics, `log_ratio` in nats per n-gram, and the verdict `kept`.
 
