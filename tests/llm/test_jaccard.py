@@ -46,7 +46,7 @@ def families():
     ("width", "percent", "tuning"),
     [
         (4, 85, {}),
-        (5, 80, {"tile_rows": 16, "routing": Routing(50_000, 2, 3, 100)}),
+        (5, 80, {"tile_rows": 16, "routing": Routing(50_000, 2, 3, 100, fan_out=3)}),
         (1, 50, {"tile_rows": 40, "routing": Routing(1 << 20, 1, 2)}),
     ],
 )

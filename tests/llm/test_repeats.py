@@ -73,7 +73,7 @@ def repetitive(width):
     ("width", "tuning"),
     [
         (400, {}),
-        (200, {"shard_bytes": 3000, "routing": Routing(50_000, 2, 2, 50)}),
+        (200, {"shard_bytes": 3000, "routing": Routing(50_000, 2, 2, 50, fan_out=3)}),
         (20, {"shard_bytes": 20_000}),
     ],
 )

@@ -1,29 +1,59 @@
 """Shuffles of very many small integer records.
 
 A corpus has a record per word or more, and as a row of its own each would take several times its
-size. A task therefore packs the records that go to the same bucket into one compressed row.
+size. A task therefore packs the records that go to the same bucket into one compressed row. With
+millions of buckets those rows would shrink to single records again, so then records first go to a
+region of buckets, and are packed anew there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.llm.arrays import mix, runs
 
-SCHEMA = "bucket BIGINT, records BIGINT, packed BINARY"
+SCHEMA = "bucket INT, width BIGINT, records BIGINT, packed BINARY"
 
 
-def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
-    """So many buckets that each gets `per_bucket` of `amount` at most, and each core has one."""
-    return max(-(-amount // per_bucket), spark.sparkContext.defaultParallelism)
+class Router(NamedTuple):
+    """Brings records together by their first field. A region has `region` of the `buckets`."""
 
+    buckets: int
+    region: int
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(keys).view(np.uint64) % buckets).astype(np.min_scalar_type(buckets))
+    @classmethod
+    def of(cls, spark: SparkSession, amount: int, per_bucket: int, fan_out: int) -> Router:
+        """A bucket for each core and each `per_bucket` of `amount`; regions beyond `fan_out`."""
+        buckets = max(-(-amount // per_bucket), spark.sparkContext.defaultParallelism)
+        return cls(buckets, 1 if buckets <= fan_out else isqrt(buckets))
+
+    def send(self, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
+        regions = mix(fields[0]).view(np.uint64) % self.buckets // self.region
+        return pack(regions.astype(np.min_scalar_type(self.buckets // self.region)), fields)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """What was sent, with one bucket in each task, whatever the session's partition count."""
+
+        def send_on(relayed: pa.Table) -> pa.Table:
+            widths, direct = relayed["width"].unique().to_pylist(), Router(self.buckets, 1)
+            return pa.Table.from_batches([direct.send(unpack(relayed, width)) for width in widths])
+
+        if self.region > 1:
+            relay = F.col("bucket") * self.region + F.pmod(F.hash("packed"), self.region)
+            relays = self._by_bucket(parcels.withColumn("bucket", relay))
+            parcels = relays.applyInArrow(send_on, SCHEMA)
+        return self._by_bucket(parcels)
+
+    def _by_bucket(self, parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(self.buckets, F.col("bucket")).groupBy("bucket")
 
 
 def pack(buckets: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
@@ -44,12 +74,19 @@ def pack(buckets: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
         codec.compress(planes[:, :, start : start + size].ravel(), asbytes=True)
         for start, size in zip(starts, sizes)
     ]
-    columns = buckets[starts].astype(np.int64), sizes, pa.array(packed, pa.binary())
-    return pa.record_batch(list(columns), ["bucket", "records", "packed"])
+    return pa.record_batch(
+        {
+            "bucket": buckets[starts].astype(np.int32),
+            "width": np.full(len(sizes), len(fields)),
+            "records": sizes,
+            "packed": pa.array(packed, pa.binary()),
+        }
+    )
 
 
 def unpack(parcels: pa.Table, width: int) -> np.ndarray:
-    """The records of `parcels`, as one row of signed 64-bit integers for each of `width` fields."""
+    """The records with `width` fields, as one row of signed 64-bit integers for each field."""
+    parcels = parcels.filter(pc.equal(parcels["width"], width))
     sizes = parcels["records"].to_pylist()
     fields = np.empty((width, sum(sizes)), np.int64)
     codec, start = pa.Codec("zstd"), 0

@@ -17,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ class Routing(NamedTuple):
     sample_one_in: int = 256
     hot_sample_count: int = 8
     max_hot_keys: int = 1 << 18
+    fan_out: int = 1 << 13
 
 
 class Keying(NamedTuple):
@@ -72,11 +72,9 @@ def map_shared(
     `doc_ids` are ascending, and `totals` count all postings of each, shared or not.
     """
     spark = corpus.docs.sparkSession
-    buckets = parcels.bucket_count(spark, corpus.size, routing.text_bytes_per_bucket)
+    router = parcels.Router.of(spark, corpus.size, routing.text_bytes_per_bucket, routing.fan_out)
     hot = spark.sparkContext.broadcast(_hot_keys(corpus.docs, keying, routing))
-
-    def to_documents(fields: Sequence[np.ndarray]) -> pa.RecordBatch:
-        return parcels.pack(parcels.bucket_of(fields[0], buckets), fields)
+    posting_width, shared_width = 2 + keying.details, 4 + keying.details
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_keys, hot_summaries = pd.Index(hot.value[0]), hot.value[1:]
@@ -86,32 +84,27 @@ def map_shared(
             postings = np.stack([keys, np.repeat(ids, totals), *details])
             places = hot_keys.get_indexer(keys)
             cold, known = postings.compress(places < 0, 1), postings.compress(places >= 0, 1)
-            yield _marked(parcels.pack(parcels.bucket_of(cold[0], buckets), cold), settled=False)
+            yield router.send(cold)
 
             # A record of frequency 0 brings a document its total.
-            heads = np.zeros((4 + keying.details, len(ids)), np.int64)
+            heads = np.zeros((shared_width, len(ids)), np.int64)
             heads[0], heads[2] = ids, totals
             known = np.vstack([known[1], hot_summaries[:, places[places >= 0]], known[2:]])
-            yield _marked(to_documents(np.hstack([heads, known])), settled=True)
+            yield router.send(np.hstack([heads, known]))
 
     def summarise(bucket: pa.Table) -> pa.Table:
-        settled = bucket.filter(pc.field("settled")).drop_columns("settled")
-        postings = parcels.unpack(bucket.filter(~pc.field("settled")), 2 + keying.details)
-        return pa.concat_tables([settled, pa.table(to_documents(_repeated(postings, keying)))])
+        repeated = _repeated(parcels.unpack(bucket, posting_width), keying)
+        return pa.table(router.send(np.hstack([repeated, parcels.unpack(bucket, shared_width)])))
 
     def receive(bucket: pa.Table) -> pa.Table:
-        records = parcels.unpack(bucket, 4 + keying.details)
+        records = parcels.unpack(bucket, shared_width)
         heads, shared = records.compress(records[1] == 0, 1), records.compress(records[1] > 0, 1)
         heads = heads[:, np.argsort(heads[0])]
         return finish(heads[0], heads[2], Shared(*shared[:4], shared[4:]))
 
-    sent = corpus.docs.mapInArrow(send, f"{parcels.SCHEMA}, settled BOOLEAN")
-    returned = sent.groupBy("bucket").applyInArrow(summarise, parcels.SCHEMA)
-    return returned.groupBy("bucket").applyInArrow(receive, schema)
-
-
-def _marked(batch: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
-    return batch.append_column("settled", pa.repeat(settled, batch.num_rows))
+    sent = corpus.docs.mapInArrow(send, parcels.SCHEMA)
+    returned = router.deliver(sent).applyInArrow(summarise, parcels.SCHEMA)
+    return router.deliver(returned).applyInArrow(receive, schema)
 
 
 def _repeated(postings: np.ndarray, keying: Keying) -> list[np.ndarray]:
@@ -124,9 +117,9 @@ def _repeated(postings: np.ndarray, keying: Keying) -> list[np.ndarray]:
     origins, firsts = keying.origin(doc_ids, *details), np.cumsum(counts) - counts
     summaries = counts, np.minimum.reduceat(origins, firsts), np.add.reduceat(origins, firsts)
     fields = doc_ids, *(np.repeat(summary, counts) for summary in summaries), *details
-    # In the order of arrival a document's postings are adjacent, and pack best.
-    arrival = np.argsort(chosen)
-    return [field[arrival] for field in fields]
+    # Equal summaries of one document pack into almost nothing when they are adjacent.
+    together = np.lexsort((fields[3], doc_ids))
+    return [field[together] for field in fields]
 
 
 def _hot_keys(docs: DataFrame, keying: Keying, routing: Routing) -> np.ndarray:

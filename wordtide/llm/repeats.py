@@ -111,20 +111,21 @@ def repeated_spans(
     chosen = join_skewed(distinct, homes, ["home"]).select(
         "first.*", "copies", F.ceil(F.col("load") / shard_bytes).alias("slices")
     )
-    buckets = parcels.bucket_count(docs.sparkSession, sliced["size"] or 0, _FINGERPRINTS_PER_BUCKET)
-    search = partial(_search_shards, width=min_bytes, shard_bytes=shard_bytes, buckets=buckets)
+    spark, windows = docs.sparkSession, sliced["size"] or 0
+    router = parcels.Router.of(spark, windows, _FINGERPRINTS_PER_BUCKET, routing.fan_out)
+    search = partial(_search_shards, width=min_bytes, shard_bytes=shard_bytes, router=router)
     found = materialize(
         join_measured(stretches, chosen, ["doc_id", "start"])
         .withColumn("slice", F.pmod(F.xxhash64("digest"), F.col("slices")))
         .drop("digest", "end")
-        .repartition(shuffle_tasks(docs.sparkSession), "home", "slice")
+        .repartition(shuffle_tasks(spark), "home", "slice")
         .sortWithinPartitions("home", "slice")
         .mapInArrow(search, parcels.SCHEMA)
     )
 
     marked = F.col("bucket") == _MARKED
     in_shards = found.where(marked).mapInArrow(_unpack_spans, _SPAN_SCHEMA)
-    across = found.where(~marked).groupBy("bucket")
+    across = router.deliver(found.where(~marked))
     across = across.applyInArrow(lambda bucket: _match_slices(bucket, min_bytes), _SPAN_SCHEMA)
     twins = distinct.where(F.col("copies") > 1).select("digest")
     whole = join_skewed(stretches.drop("text"), twins, ["digest"], "left_semi")
@@ -211,7 +212,7 @@ def _join_windows(_ids: np.ndarray, _totals: np.ndarray, shared: Shared, width:
 
 
 def _search_shards(
-    batches: Iterator[pa.RecordBatch], width: int, shard_bytes: int, buckets: int
+    batches: Iterator[pa.RecordBatch], width: int, shard_bytes: int, router: parcels.Router
 ) -> Iterator[pa.RecordBatch]:
     """Parcels of the spans that repeat within a shard, and of the distinct windows of slices."""
     for shard in _shards(batches, shard_bytes):
@@ -233,8 +234,7 @@ def _search_shards(
             # One hash picks the bucket and another is compared in it, so that the chance of a
             # false match does not grow with the corpus.
             ways, prints = (hash_windows(texts.data, width, seed)[places[named]] for seed in (1, 2))
-            fields = prints, doc_ids[named], starts[named]
-            yield parcels.pack(parcels.bucket_of(ways, buckets), fields)
+            yield router.send([ways >> 32, prints, doc_ids[named], starts[named]])
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -255,7 +255,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
 
 
 def _match_slices(bucket: pa.Table, width: int) -> pa.Table:
-    prints, doc_ids, starts = parcels.unpack(bucket, 3)
+    _, prints, doc_ids, starts = parcels.unpack(bucket, 4)
     repeated = pd.Index(prints).duplicated(keep=False)
     spans = _covered(doc_ids[repeated], starts[repeated], width)
     return pa.table(spans, ["doc_id", "start", "end"])
