@@ -227,6 +227,9 @@ def _product(
 def _forest(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Each linked row with the root of its tree, and the number of documents it is linked to."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    # Rows are renumbered by id, so that the root of a tree is its least id.
+    order = np.argsort(nodes)
+    nodes, copies, (left, right) = nodes[order], copies[order], np.argsort(order)[[left, right]]
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
@@ -242,12 +245,16 @@ def _forest(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.Rec
 
 def _labels(sets: DataFrame, forest: DataFrame) -> DataFrame:
     """The `component_id` and `n_links` that the documents of each of `sets` have."""
-    components = materialize(connected_components(forest.select("node", "root")))
-    names = components.groupBy("component").agg(F.min("node").alias("least"))
-    links = forest.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = join_skewed(components, names, ["component"]).join(links, "node")
-    return sets.join(linked, "node", "left").select(
+    # Most trees of a component have the same root, so only the few that differ need joining.
+    linked = materialize(
+        forest.groupBy("node").agg(F.min("root").alias("anchor"), F.sum("links").alias("links"))
+    )
+    bridges = forest.join(linked, "node").select("root", "anchor")
+    components = materialize(connected_components(bridges)).toDF("anchor", "component")
+    names = components.groupBy("component").agg(F.min("anchor").alias("least"))
+    named = join_skewed(linked, join_skewed(components, names, ["component"]), ["anchor"], "left")
+    return sets.join(named, "node", "left").select(
         *_SET,
-        F.coalesce("least", "node").alias("component_id"),
+        F.coalesce("least", "anchor", "node").alias("component_id"),
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
