@@ -64,6 +64,17 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark, no_broadcast):
     assert sorted(map(tuple, found.collect())) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 16, 2, 0)]
 
 
+def test_filled_in_templates_are_linked_directly_through_another_or_not_at_all(spark):
+    def filled(template, blanks):
+        words = [f"{template}{number}" for number in range(40)]
+        return [" ".join(words + [f"{template}{n}-{k}" for k in range(blanks)]) for n in range(5)]
+
+    texts = [*filled("a", 3), *filled("b", 4), *filled("c", 4), *filled("c", 0)[:1]]
+    found = sorted(map(tuple, jaccard_components(documents(spark, texts), 1, 0.85).collect()))
+    assert found == all_pairs(texts, 1, 85)
+    assert [row[2:] for row in found[4::5]] == [(0, 4), (9, 0), (10, 1)]
+
+
 def test_rows_with_one_id_are_one_document_and_rows_without_are_none(spark):
     docs = documents(spark, ["a b", "a b", "a", "A B", "a b"], [7, 7, 7, -(2**63), None])
     found = sorted(map(tuple, jaccard_components(docs).collect()))

@@ -5,7 +5,7 @@ Only the blocks of that product that can hold a link are computed:
 
 1. Columns with one entry are dropped, and equal columns are merged into a weighted one.
 2. A set of size `n` needs an overlap of `ceil(threshold * n)`. Rows with less weight left go, and
-   equal rows are merged.
+   rows of one size with the same columns left are merged, such as copies and filled-in templates.
 3. With columns ordered from rare to common, the first column that two linked rows share has that
    much weight from it onwards in both. Each row is sent to the blocks of such leading columns. A
    block is the columns with the same home, so a family of near copies meets in very few.
@@ -34,7 +34,7 @@ from wordtide.session import shuffle_tasks
 from wordtide.workspace import materialize
 
 _ROW_SCHEMA = (
-    "doc_id BIGINT, n_shingles BIGINT, set_key BIGINT,"
+    "doc_id BIGINT, n_shingles BIGINT, set_key BIGINT, alike BOOLEAN,"
     " columns ARRAY<BIGINT>, weights ARRAY<BIGINT>, blocks ARRAY<BIGINT>"
 )
 _SET = ["set_key", "n_shingles"]
@@ -61,8 +61,8 @@ def jaccard_components(
     blank texts have the empty set and no links. Texts of any length count whole. Rows without an
     id are left out, rows with the same id are one document, and other columns are ignored.
 
-    Exact copies cost linear time. A family of different near copies costs the square of its size,
-    as its links are counted, in tiles of about `tile_rows` by `tile_rows` on all executors.
+    Texts that differ only in shingles of their own cost linear time. A family of other near copies
+    costs the square of its size, as its links are counted, in tiles of about `tile_rows` squared.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("expected shingle_words >= 1 and 0 < threshold <= 1")
@@ -82,11 +82,12 @@ def jaccard_components(
             partial(_multiply_tiles, bound=bound), "node BIGINT, root BIGINT, links BIGINT"
         )
     )
-    return join_skewed(rows.select("doc_id", *_SET), _labels(sets, forest), _SET, "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+    members = rows.select("doc_id", "alike", *_SET)
+    labelled = join_skewed(members, _labels(sets, forest), _SET, "left")
+    n_links = F.zeroifnull("links") + F.zeroifnull(F.when(F.col("alike"), F.col("copies") - 1))
+    component = F.when(n_links > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return labelled.select(
+        "doc_id", "n_shingles", component.alias("component_id"), n_links.alias("n_links")
     )
 
 
@@ -128,15 +129,14 @@ def _matrix_rows(
     block_rows, blocks = rows[leading], shared.homes[places[leading]]
     new = ~arrays.seen_before(blocks, block_rows)
 
-    # A set with a shingle of its own equals no other.
-    set_keys = arrays.mix(doc_ids) * (shared_sizes < sizes)
-    set_keys += arrays.range_sums(arrays.mix(columns), offsets)
     per_row = partial(np.bincount, minlength=len(doc_ids))
     return pa.table(
         {
             "doc_id": doc_ids,
             "n_shingles": sizes,
-            "set_key": set_keys,
+            "set_key": arrays.range_sums(arrays.mix(columns), offsets),
+            # Two documents with this same row overlap in just its shared part.
+            "alike": _reaches(shared_sizes, 2 * sizes, bound),
             "columns": arrays.list_array(columns[kept], per_row(rows[kept])),
             "weights": arrays.list_array(weights[kept], per_row(rows[kept])),
             "blocks": arrays.list_array(blocks[new], per_row(block_rows[new])),
@@ -144,6 +144,10 @@ def _matrix_rows(
     )
 
 
+def _reaches(overlaps: np.ndarray, both_sizes: np.ndarray, bound: Fraction) -> np.ndarray:
+    return overlaps * (bound.numerator + bound.denominator) >= both_sizes * bound.numerator
+
+
 def _tiles(sets: DataFrame, tile_rows: int) -> DataFrame:
     """The rows of each tile, together. A tile is one slice of a block, or two."""
     members = sets.withColumn("block", F.explode("blocks"))
@@ -184,8 +188,7 @@ def _links(tile: pa.RecordBatch, bound: Fraction) -> tuple[np.ndarray, np.ndarra
     columns, lengths = arrays.list_parts(tile["columns"])
     weights = tile["weights"].flatten().to_numpy()
     overlaps = _product(arrays.owners_of(lengths), columns, weights, height, skipped, len(sizes))
-    both_sizes = sizes[:height, None] + sizes[skipped:]
-    linked = overlaps * (bound.numerator + bound.denominator) >= both_sizes * bound.numerator
+    linked = _reaches(overlaps, sizes[:height, None] + sizes[skipped:], bound)
 
     # A pair that also meets in a lower block is left to that one.
     blocks, lengths = arrays.list_parts(tile["blocks"])
@@ -244,7 +247,7 @@ def _forest(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.Rec
 
 
 def _labels(sets: DataFrame, forest: DataFrame) -> DataFrame:
-    """The `component_id` and `n_links` that the documents of each of `sets` have."""
+    """For each of `sets`, its `copies`, its `links` to other documents and its `component_id`."""
     # Most trees of a component have the same root, so only the few that differ need joining.
     linked = materialize(
         forest.groupBy("node").agg(F.min("root").alias("anchor"), F.sum("links").alias("links"))
@@ -253,8 +256,5 @@ def _labels(sets: DataFrame, forest: DataFrame) -> DataFrame:
     components = materialize(connected_components(bridges)).toDF("anchor", "component")
     names = components.groupBy("component").agg(F.min("anchor").alias("least"))
     named = join_skewed(linked, join_skewed(components, names, ["component"]), ["anchor"], "left")
-    return sets.join(named, "node", "left").select(
-        *_SET,
-        F.coalesce("least", "anchor", "node").alias("component_id"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-    )
+    component = F.coalesce("least", "anchor", "node").alias("component_id")
+    return sets.join(named, "node", "left").select(*_SET, "copies", "links", component)
