@@ -47,7 +47,8 @@ class Router(NamedTuple):
             return pa.Table.from_batches([direct.send(unpack(relayed, width)) for width in widths])
 
         if self.region > 1:
-            relay = F.col("bucket") * self.region + F.pmod(F.hash("packed"), self.region)
+            # Going by the sending task keeps the relay the same when that task is run again.
+            relay = F.col("bucket") * self.region + F.spark_partition_id() % self.region
             relays = self._by_bucket(parcels.withColumn("bucket", relay))
             parcels = relays.applyInArrow(send_on, SCHEMA)
         return self._by_bucket(parcels)
