@@ -58,11 +58,9 @@ class BlobLedger:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, "blob-ledger")
+        FileSystem(spark, self.folder).make_folder(self.folder)
 
     def read(self) -> DataFrame:
-        if not FileSystem(self.spark, self.folder).exists(self.folder):
-            empty = F.from_json(F.lit("[]"), f"ARRAY<STRUCT<{_LEDGER_SCHEMA}>>")
-            return self.spark.range(0).select(F.inline(empty)).limit(0)
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.folder)
 
     def update(self, versions: DataFrame, rules: Sequence[Rule], path: Sequence[str]) -> None:

@@ -10,15 +10,13 @@ from wordtide.sources.tables import table_path
 
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `name` of a data folder. Its numbers may be wider or narrower than in `SCHEMAS`."""
+    """The table `name` of a data folder.
+
+    `documents` has `doc_id, text, lang, source, n_chars`, `labels` has `doc_id, quality` for some
+    of them, and `embeddings` has `vec_id, embedding`.
+    """
     return spark.read.parquet(table_path(data_dir, name))
 
 
