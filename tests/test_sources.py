@@ -159,6 +159,18 @@ def test_a_crash_in_the_second_block_of_a_log_keeps_the_first(spark, tmp_path, f
     assert ranges == [(5, 30, 25), (30, 55, 25), (55, 80, 25), (80, 100, 20)]
 
 
+def test_a_micro_batch_whose_blocks_are_all_committed_adds_nothing(spark, tmp_path):
+    log = Inbox(tmp_path / "log", "topic_records").add(*(record(0, n, "a") for n in range(20)))
+    commits = frame(spark, "offset_commits", [(1, "g", "t", 0, 15, at(0))])
+    inputs = StoredLog(log.path, "t", "g"), commits, str(tmp_path / "job")
+    consumer.count_with_commits(spark, *inputs, offsets_per_commit=10).wait()
+    # As if the job had died before Spark noted the micro-batch as done.
+    for marker in (tmp_path / "job" / "checkpoint" / "commits").iterdir():
+        marker.unlink()
+    again = consumer.count_with_commits(spark, *inputs, offsets_per_commit=10)
+    assert rows_of(again.result()) == [(0, "a", 5)]
+
+
 def test_database_totals_are_committed_block_by_block(spark, tmp_path, folder, monkeypatch):
     database, execute, commits = Database.embedded(spark), Database.execute, []
     texts = (record(0, n, "a," + "w" * 1025) for n in range(25))
