@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from tests.comparing import plan_of
+from tests.comparing import next_action, plan_of, plans_run
 from wordtide.operators import log
 from wordtide.operators.batch_sql import query_each_batch
 from wordtide.operators.blocklist import Blocklist
 from wordtide.operators.ranking import preview
+from wordtide.operators.sketches import FrequentWords
 from wordtide.operators.words import batch_words, count_batches, explode_words
 from wordtide.plans.inputs import topic_stream
 from wordtide.sources.tables import read_table
@@ -63,3 +64,18 @@ def test_records_are_sorted_by_block_and_not_by_partition(spark, awkward_dir):
     plan = plan_of(log.health(read_table(spark, awkward_dir, "topic_records")))
     by_offset = re.findall(r"windowspecdefinition\(([^()]*log_offset[^()]*),", plan)
     assert by_offset and all("block#" in window for window in by_offset)
+
+
+def test_the_backlog_scans_the_log_twice(spark, awkward_dir, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    first = next_action(spark)
+    log.backlog(read_table(spark, awkward_dir, "topic_records"), 5000, 25).collect()
+    assert "".join(plans_run(spark, since=first)).count("ReadSchema") == 2
+
+
+def test_frequent_words_are_summed_up_before_they_are_shuffled(spark, lines, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    words, first = explode_words(lines), next_action(spark)
+    FrequentWords(5).merge(words.groupBy("word").count().limit(0), words)
+    steps = re.findall(r"^\(\d+\) (Scan|MapInArrow|Exchange)", plans_run(spark, first)[0], re.M)
+    assert steps == ["Scan", "MapInArrow", "Exchange"]
