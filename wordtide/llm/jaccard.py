@@ -67,7 +67,7 @@ def jaccard_components(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("expected shingle_words >= 1 and 0 < threshold <= 1")
     bound = Fraction(threshold).limit_denominator(1_000_000)
-    keying = Keying(partial(_shingle_sets, width=shingle_words), arrays.mix)
+    keying = Keying(partial(_shingle_sets, width=shingle_words), origin=lambda doc_ids: doc_ids)
     build_rows = partial(_matrix_rows, bound=bound)
     rows = materialize(map_shared(Corpus.of(docs), keying, build_rows, _ROW_SCHEMA, routing))
 
@@ -127,7 +127,7 @@ def _matrix_rows(
     kept = (shared_sizes >= needed)[rows]
     leading = weight_before[offsets[rows + 1]] - weight_before[:-1] >= needed[rows]
     block_rows, blocks = rows[leading], shared.homes[places[leading]]
-    new = ~arrays.seen_before(blocks, block_rows)
+    new = ~arrays.seen_before(arrays.mix(blocks), block_rows)
 
     per_row = partial(np.bincount, minlength=len(doc_ids))
     return pa.table(

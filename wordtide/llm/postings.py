@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm import parcels
-from wordtide.llm.arrays import ranges, runs
+from wordtide.llm.arrays import mix, ranges, runs
 from wordtide.llm.frames import Corpus
 from wordtide.llm.texts import Texts, text_chunks
 
@@ -40,7 +40,7 @@ class Keying(NamedTuple):
     """What the postings of a text are.
 
     `extract(texts)` gives the number of postings of each text, their keys, and `details` further
-    arrays with a number for each. `origin(doc_ids, *details)` gives a hash of where each is from.
+    arrays with a number for each. `origin(doc_ids, *details)` numbers the places they are from.
     """
 
     extract: Callable[[Texts], Sequence[np.ndarray]]
@@ -115,7 +115,8 @@ def _repeated(postings: np.ndarray, keying: Keying) -> list[np.ndarray]:
     chosen = order[ranges(starts, counts)]
     doc_ids, *details = postings[1:].take(chosen, axis=1)
     origins, firsts = keying.origin(doc_ids, *details), np.cumsum(counts) - counts
-    summaries = counts, np.minimum.reduceat(origins, firsts), np.add.reduceat(origins, firsts)
+    signatures = np.add.reduceat(mix(origins), firsts)
+    summaries = counts, np.minimum.reduceat(origins, firsts), signatures
     fields = doc_ids, *(np.repeat(summary, counts) for summary in summaries), *details
     # Equal summaries of one document pack into almost nothing when they are adjacent.
     together = np.lexsort((fields[3], doc_ids))
