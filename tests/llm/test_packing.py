@@ -13,7 +13,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
-from wordtide.llm.packing import fullest_combination, pack_sequences, plan_layouts
+from wordtide.llm.packing import (
+    assemble_sequences,
+    fullest_combination,
+    pack_sequences,
+    plan_layouts,
+)
 from wordtide.llm.tables import vocabulary_file
 from wordtide.llm.token_pieces import tokenize_pieces
 
@@ -81,6 +86,17 @@ def test_every_piece_gets_its_own_place_in_nearly_full_sequences(spark):
     assert Counter(pack_sequences(pieces.repartition(5), 100).collect()) == Counter(packed)
 
 
+def test_an_assembled_sequence_holds_each_piece_at_its_offset(spark):
+    docs = documents(spark, [prose(random.Random(n), n) for n in range(40)])
+    pieces = tokenize_pieces(docs, vocabulary_file("word_bpe_49k.json"), 32, end_id=0)
+    packed = pack_sequences(pieces, 32)
+    sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
+    for row in packed.collect():
+        sequence = sequences[row.sequence_id]
+        assert sequence.ids[4 * row.offset : 4 * (row.offset + row.length)] == row.ids
+        assert (row.offset, row.doc_id) in sequence.pieces
+
+
 def test_pieces_that_cannot_be_placed_and_empty_tables(spark):
     pieces = spark.createDataFrame([(None,), (0,), (11,), (10,)], "length INT")
     expected = {(None, None, None), (0, None, None), (11, None, None), (10, 0, 0)}

@@ -49,6 +49,19 @@ def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """One row per `sequence_id` of packed token pieces: its `ids`, and the `pieces` in it.
+
+    Each of those has its `offset` and `doc_id`, from which a trainer can mask attention.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    # Casts between bytes and strings neither check nor change anything.
+    ids = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
+    places = F.transform("pieces", lambda piece: piece.dropFields("ids"))
+    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(pieces)
+    return sequences.select("sequence_id", ids.alias("ids"), places.alias("pieces"))
+
+
 def plan_layouts(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
     """Layouts, as the number of pieces of each length, and how many sequences have each.
 
