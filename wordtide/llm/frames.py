@@ -5,11 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.operators.skew import Lookup
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4_000_000
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's own limit is many times that, and a batch is held in several copies outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))

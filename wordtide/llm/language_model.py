@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm import arrays, ppm
+from wordtide.llm.frames import limit_arrow_batches
 from wordtide.llm.key_counts import KeyValues, count_keys, sum_values
 from wordtide.llm.texts import Texts, hash_slices
 from wordtide.session import shuffle_tasks
@@ -40,6 +41,7 @@ def score_documents(
     """
     if not 1 <= order <= 5:
         raise ValueError("order must be from 1 to 5")
+    limit_arrow_batches(docs.sparkSession)
     docs = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
 
     words, training = materialize_measured(

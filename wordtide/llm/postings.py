@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm import parcels
 from wordtide.llm.arrays import mix, ranges, runs
-from wordtide.llm.frames import Corpus
+from wordtide.llm.frames import Corpus, limit_arrow_batches
 from wordtide.llm.texts import Texts, text_chunks
 
 
@@ -72,6 +72,7 @@ def map_shared(
     `doc_ids` are ascending, and `totals` count all postings of each, shared or not.
     """
     spark = corpus.docs.sparkSession
+    limit_arrow_batches(spark)
     router = parcels.Router.of(spark, corpus.size, routing.text_bytes_per_bucket, routing.fan_out)
     hot = spark.sparkContext.broadcast(_hot_keys(corpus.docs, keying, routing))
     posting_width, shared_width = 2 + keying.details, 4 + keying.details

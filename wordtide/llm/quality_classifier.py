@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm import arrays
 from wordtide.llm.boosting import Boosting, Forest, fit_forest
+from wordtide.llm.frames import limit_arrow_batches
 from wordtide.llm.texts import Slices, Texts, hash_slices, text_chunks
 
 ACCEPT_SCORE = 0.7
@@ -54,6 +55,7 @@ def fit_quality_classifier(
     Only their statistics leave the executors. Other labels, null ids and labels without a document
     are ignored; of repeated labels the lowest counts. Without any, every text scores one half.
     """
+    limit_arrow_batches(docs.sparkSession)
     draw = F.xxhash64("doc_id")
     sample = (
         labels.where(F.col("quality").isin(0, 1))

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 from wordtide.llm import arrays
+from wordtide.llm.frames import limit_arrow_batches
 from wordtide.llm.lattice import Lattice, PieceTrie
 from wordtide.llm.texts import Texts, hash_slices, text_chunks
 
@@ -116,6 +117,7 @@ def sample_pieces(
     """
     if alpha < 0:
         raise ValueError("alpha must not be negative")
+    limit_arrow_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler, surfaces = Sampler(model, alpha), pa.array(model.surfaces, pa.binary())

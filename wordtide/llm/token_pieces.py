@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wordtide.llm import arrays
+from wordtide.llm.frames import limit_arrow_batches
 from wordtide.llm.texts import Slices, Texts, hash_slices, text_chunks
 
 _SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
@@ -34,6 +35,7 @@ def tokenize_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
+    limit_arrow_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
