@@ -58,6 +58,28 @@ def test_recall_is_high_and_scores_are_exact(spark, shape):
     assert hits / len(found) >= 0.9
 
 
+def test_copies_and_other_ties_go_to_the_smaller_ids(spark, no_broadcast):
+    matrix = np.random.default_rng(2).integers(1, 3, size=(300, 3)).astype(np.float32)
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    settings = Search(recall=1, rows_per_cell=4, rows_per_slice=16)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 5, settings).collect()
+    assert sorted(row[:3] for row in found) == [
+        (query, rank, other)
+        for query in range(0, 300, 20)
+        for rank, other in enumerate(brute_force(matrix, query, 5)[0], 1)
+    ]
+
+
+def test_a_query_far_from_all_cells_with_vectors_still_gets_its_rows(spark):
+    matrix = (1 + np.random.default_rng(3).normal(size=(200, 16)) / 1000).astype(np.float32)
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    queries = vectors.union(spark.createDataFrame([(200, [-1.0] * 16)], SCHEMA))
+    found = nearest_neighbours(vectors, queries, 3, Search(rows_per_cell=4)).collect()
+    assert len(found) == 3 * 201
+    best, _ = brute_force(np.vstack([matrix, np.full(16, -1.0)]), 200, 3)
+    assert [row.vec_id for row in sorted(found) if row.query_id == 200] == best
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     good = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.5]), (3, [0.5, 2.0]), (3, [0.5, 2.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]

@@ -1,14 +1,17 @@
 """Approximate largest-inner-product search over cross-polytope hash tables.
 
 Every vector goes to its cell in each table, and every query to its likeliest cells. A cell's
-vectors are ranked exactly for the queries that visit it. How many cells a query must visit depends
-on the data, so that depth is measured: a few queries are answered by brute force, and the depth is
-the least that finds the wanted share of their neighbours.
+vectors are ranked exactly for the queries that visit it. Adjacent cells form a shard, to which a
+query travels once however many of them it visits.
+
+More tables need fewer visits, but each holds another copy of the vectors. The balance depends on
+the data, so it is measured: a few queries are answered by brute force, and the search takes the
+cheapest number of tables and visits that finds the wanted share of their neighbours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,9 +22,9 @@ from pyspark.sql import functions as F
 
 from wordtide.llm import arrays
 from wordtide.llm.cross_polytope import CrossPolytope
-from wordtide.operators.skew import Lookup
+from wordtide.operators.skew import Lookup, join_skewed
 from wordtide.session import shuffle_tasks
-from wordtide.workspace import materialize, materialize_measured
+from wordtide.workspace import materialize_measured
 
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 _NUMBERS_AT_ONCE = 1 << 21
@@ -32,9 +35,10 @@ class Search(NamedTuple):
 
     recall: float = 0.97
     sample_queries: int = 128
-    tables: int = 8
+    min_tables: int = 2
+    max_tables: int = 8
     rows_per_cell: int = 512
-    rows_per_slice: int = 8192
+    rows_per_slice: int = 16384
     seed: int = 0
 
 
@@ -49,90 +53,124 @@ def nearest_neighbours(
     nor do vectors that are null, empty or zero or have a null or non-finite component. Shorter ones
     are padded with zeros. Of rows with the same id, the one with the greatest vector counts.
     """
-    if k < 1 or not 0 < settings.recall <= 1:
-        raise ValueError("expected k >= 1 and 0 < recall <= 1")
+    if k < 1 or not 0 < settings.recall <= 1 or not 0 < settings.min_tables <= settings.max_tables:
+        raise ValueError("expected k >= 1, 0 < recall <= 1 and 0 < min_tables <= max_tables")
     extent = {"size": F.count("*"), "width": F.zeroifnull(F.max(F.size("vector")))}
-    # Among equal vectors, only the k + 1 smallest ids can ever be in an answer.
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    vectors = _usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-    vectors, indexed = materialize_measured(vectors, **extent)
+    vectors, indexed = materialize_measured(_first_copies(_usable(vectors), k + 1), **extent)
     queries, asked = materialize_measured(_usable(queries), **extent)
     dimensions = 1 << (max(indexed["width"], asked["width"], 1) - 1).bit_length()
     bits = max(3, (indexed["size"] // settings.rows_per_cell).bit_length())
-    hashing = CrossPolytope(dimensions, bits, settings.tables, settings.seed)
-    depth = _measure_depth(vectors, queries, hashing, k, settings)
-    index = _Index(vectors, hashing, settings.rows_per_slice)
-
-    # A query's own cells give it a floor, so that the many others report only what beats it.
-    tables = range(hashing.tables)
-    unbounded = queries.withColumn("floor", F.lit(-np.inf))
-    near = materialize(_best(index.search(index.visits(unbounded, tables, 0, 1), k), k))
-    floors = near.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
-    further = index.visits(queries.join(floors, "id"), tables, 1, depth)
-    # A query that has found too few there visits all cells of one table.
-    lonely = index.visits(unbounded.join(floors, "id", "left_anti"), range(1), 1, 1 << bits)
-    found = index.search(further.union(lonely), k).union(near.drop("rank"))
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+    hashing = CrossPolytope(dimensions, bits, settings.max_tables, settings.seed)
+
+    drawn = queries.orderBy(F.xxhash64("id")).limit(settings.sample_queries)
+    sample = _Block.of(_fetched(drawn), dimensions)
+    truth = _fetched(_true_neighbours(vectors, sample, k))
+    queries_per_vector = asked["size"] / max(1, indexed["size"])
+    tables, depth = _cheapest_probing(sample, truth, hashing, queries_per_vector, settings)
+    index = _Index(vectors, hashing._replace(tables=tables), settings)
+
+    answered = F.count_if(F.col("rank") == k)
+    found, seen = materialize_measured(index.search(queries, tables, depth, k), answered=answered)
+    if seen["answered"] < asked["size"]:
+        # A query that has found too few visits all cells of one table.
+        done = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        rest = index.search(queries.join(done, "id", "left_anti"), 1, 1 << bits, k)
+        found = _best(found.union(rest), k)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+class _Block(NamedTuple):
+    """Vectors as the rows of a matrix, with their `ids` and their `largest` absolute component."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+    largest: float
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, dimensions: int) -> _Block:
+        values, lengths = arrays.list_parts(rows["vector"])
+        matrix = np.zeros((len(lengths), dimensions))
+        matrix[np.arange(dimensions) < lengths[:, None]] = values
+        return cls(rows["id"].to_numpy(), matrix, float(np.abs(values).max(initial=0)))
 
 
 class _Index:
-    """The vectors by cell. A cell with many is cut into slices, each of which its queries visit."""
+    """The vectors by shard. One with many is cut into slices, each of which its queries visit."""
 
-    def __init__(self, vectors: DataFrame, hashing: CrossPolytope, rows_per_slice: int):
+    def __init__(self, vectors: DataFrame, hashing: CrossPolytope, settings: Search):
         self._hashing = hashing
-        residents = vectors.withColumn("floor", F.lit(None).cast("double"))
-        hashed = materialize(self._with_cells(residents, range(hashing.tables), 0, 1))
-        self._residents = hashed.withColumn("cell", F.explode("cell"))
-        slices = F.ceil(F.count("*") / rows_per_slice).alias("slices")
-        large = self._residents.groupBy("cell").agg(slices).where(F.col("slices") > 1)
-        self._large = Lookup(large, ["cell"])
-
-    def visits(self, queries: DataFrame, tables: range, first: int, end: int) -> DataFrame:
-        """A row for each query and `cell`, from its `first` likeliest in each table up to `end`."""
-        return self._with_cells(queries, tables, first, end).withColumn("cell", F.explode("cell"))
-
-    def search(self, visits: DataFrame, k: int) -> DataFrame:
-        """For each visit, the best `k` vectors of the cell among those that reach its floor."""
+        cells_per_shard = max(1, settings.rows_per_slice // settings.rows_per_cell)
+        self._shard_bits = min(hashing.bits, cells_per_shard.bit_length() - 1)
+        self._residents = self._routed(vectors, hashing.tables, depth=1)
+        slices = F.ceil(F.count("*") / settings.rows_per_slice).alias("slices")
+        large = self._residents.groupBy("shard").agg(slices).where(F.col("slices") > 1)
+        self._large = Lookup(large, ["shard"])
+
+    def search(self, queries: DataFrame, tables: int, depth: int, k: int) -> DataFrame:
+        """Each query's best `k` in its `depth` likeliest cells of each of the first `tables`."""
         slices = F.coalesce("slices", F.lit(1))
-        own_slice = F.pmod(F.xxhash64("id"), slices)
-        all_slices = F.explode(F.sequence(F.lit(0), slices - 1))
-        return (
-            self._large.join(self._residents, "left")
-            .withColumn("slice", own_slice)
-            .unionByName(self._large.join(visits, "left").withColumn("slice", all_slices))
-            .withColumn("asks", F.col("floor").isNotNull().cast("byte"))
+        residents = self._large.join(self._residents, "left").withColumns(
+            {"slice": F.pmod(F.xxhash64("id"), slices), "asks": F.lit(0)}
+        )
+        visits = self._large.join(self._routed(queries, tables, depth), "left").withColumns(
+            {"slice": F.explode(F.sequence(F.lit(0), slices - 1)), "asks": F.lit(1)}
+        )
+        found = (
+            residents.unionByName(visits)
             .drop("slices")
-            .repartition(shuffle_tasks(visits.sparkSession), "cell", "slice")
-            .sortWithinPartitions("cell", "slice", "asks")
-            .mapInArrow(partial(_search_cells, dimensions=self._hashing.dimensions, k=k), _FOUND)
+            .repartition(shuffle_tasks(queries.sparkSession), "shard", "slice")
+            .sortWithinPartitions("shard", "slice", "asks", F.col("cells")[0])
+            .mapInArrow(partial(_search_slices, dimensions=self._hashing.dimensions, k=k), _FOUND)
         )
-
-    def _with_cells(self, rows: DataFrame, tables: range, first: int, end: int) -> DataFrame:
-        hashing = self._hashing
-
-        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _cut(batches, 2 * hashing.dimensions * end):
-                matrix = _matrix(batch, hashing.dimensions)
-                cells = np.hstack(
-                    [t << hashing.bits | hashing.probes(matrix, t, end)[:, first:] for t in tables]
-                )
-                lists = arrays.list_array(cells.ravel(), np.full(*cells.shape))
-                yield batch.append_column("cell", lists)
-
-        schema = rows.withColumn("cell", F.lit(None).cast("array<bigint>")).schema
-        return rows.mapInArrow(add_cells, schema)
+        return _best(found, k)
+
+    def _routed(self, rows: DataFrame, tables: int, depth: int) -> DataFrame:
+        """Each row once for every `shard` with some of its likeliest cells, and those `cells`."""
+        hashing, shard_bits = self._hashing, self._shard_bits
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _cut(batches, 2 * hashing.dimensions * depth):
+                matrix = _Block.of(batch, hashing.dimensions).matrix
+                for table in range(tables):
+                    probes = np.sort(hashing.probes(matrix, table, depth))
+                    cells = table << hashing.bits | probes.ravel()
+                    owners, shards = arrays.owners_of(np.full(*probes.shape)), cells >> shard_bits
+                    starts, lengths = arrays.runs(owners, shards)
+                    yield (
+                        batch.take(owners[starts])
+                        .append_column("shard", pa.array(shards[starts]))
+                        .append_column("cells", arrays.list_array(cells, lengths))
+                    )
+
+        added = {"shard": F.lit(None).cast("long"), "cells": F.lit(None).cast("array<bigint>")}
+        return rows.mapInArrow(route, rows.withColumns(added).schema)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """One `vector` per `id`. The ids are looked at first, so that nothing moves if all differ."""
+
     def is_finite(value: Column) -> Column:
         return value.isNotNull() & (F.abs(value) < float("inf"))
 
-    usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
-    return (
-        rows.where(F.col("vec_id").isNotNull() & usable)
-        .groupBy(F.col("vec_id").cast("long").alias("id"))
-        .agg(F.max("embedding").alias("vector"))
-    )
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding").toDF("id", "vector")
+    rows = rows.where(F.col("id").isNotNull())
+    usable = rows.where(F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0))
+    if rows.groupBy("id").count().agg(F.max("count")).first()[0] in (None, 1):
+        return usable
+    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
+
+
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors, those with the `count` smallest ids: no later one can win a tie.
+
+    Vectors are compared by two 64-bit hashes, so that they stay in place.
+    """
+    digests = {f"digest_{seed}": F.xxhash64(F.lit(seed), "vector") for seed in range(2)}
+    hashed = vectors.withColumns(digests)
+    copy = F.row_number().over(Window.partitionBy(*digests).orderBy("id"))
+    lasts = hashed.select(*digests, F.col("id").alias("last"), copy.alias("copy"))
+    bounded = join_skewed(hashed, lasts.where(F.col("copy") == count), list(digests), "left")
+    return bounded.where(F.col("id") <= F.coalesce("last", "id")).select("id", "vector")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -141,113 +179,133 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
-def _measure_depth(
-    vectors: DataFrame, queries: DataFrame, hashing: CrossPolytope, k: int, settings: Search
-) -> int:
-    """The number of cells per table with which the sample of queries reaches the wanted recall."""
-    sample = queries.orderBy(F.xxhash64("id")).limit(settings.sample_queries).toArrow()
-    if not sample.num_rows:
-        return 1
-    (sample,) = sample.sort_by("id").combine_chunks().to_batches()
-    asking = sample["id"].to_numpy(), _matrix(sample, hashing.dimensions)
+def _fetched(few: DataFrame) -> pa.RecordBatch:
+    """A table of bounded size as one batch, in the order of its ids."""
+    table = few.toArrow().sort_by("id")
+    return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
+
+
+def _true_neighbours(vectors: DataFrame, sample: _Block, k: int) -> DataFrame:
+    """By brute force, the `id` and `vector` of the best `k` for each `query_id` of the sample."""
+    dimensions = sample.matrix.shape[1]
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        everything = [(np.arange(len(sample.ids)), slice(0, None))]
+        for batch in _cut(batches, max(sample.matrix.shape)):
+            yield _rank_exactly(sample, _Block.of(batch, dimensions), everything, k)
+
+    truth = _best(vectors.mapInArrow(compare_all, _FOUND), k).withColumnRenamed("vec_id", "id")
+    return vectors.join(F.broadcast(truth), "id")
 
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _cut(batches, max(asking[1].shape)):
-            block = batch["id"].to_numpy(), _matrix(batch, hashing.dimensions)
-            yield _rank_exactly(asking, np.full(len(asking[0]), -np.inf), block, k)
 
-    truth = _best(vectors.mapInArrow(brute_force, _FOUND), k).withColumnRenamed("vec_id", "id")
-    depths = [np.ones(1, np.int64)]
-    for pairs in vectors.join(F.broadcast(truth), "id").toArrow().combine_chunks().to_batches():
-        depths.append(_depths_needed(asking, pairs, hashing))
-    return int(np.quantile(np.concatenate(depths), settings.recall, method="higher"))
+def _cheapest_probing(
+    sample: _Block,
+    truth: pa.RecordBatch,
+    hashing: CrossPolytope,
+    queries_per_vector: float,
+    settings: Search,
+) -> tuple[int, int]:
+    """The numbers of tables and of visits to each that find the wanted share of `truth`."""
+
+    def cost(probing: tuple[int, int]) -> float:
+        # Ranking a cell for a query takes about as long as moving a vector.
+        tables, depth = probing
+        return tables * (1 + queries_per_vector * depth)
+
+    if not truth.num_rows:
+        return settings.min_tables, 1
+    # Visiting every cell always suffices. Deeper probes are tried while they could be cheaper.
+    best, tried = (settings.min_tables, 1 << hashing.bits), 0
+    while cost((settings.min_tables, tried + 1)) < cost(best):
+        tried = max(16, 4 * tried)
+        needed = np.minimum.accumulate(_depths_needed(sample, truth, hashing, tried))
+        depths = np.quantile(needed, settings.recall, axis=1, method="higher").tolist()
+        options = enumerate(depths[settings.min_tables - 1 :], settings.min_tables)
+        best = min([best, *(option for option in options if option[1] <= tried)], key=cost)
+    return best
 
 
 def _depths_needed(
-    asking: tuple[np.ndarray, np.ndarray], pairs: pa.RecordBatch, hashing: CrossPolytope
+    sample: _Block, truth: pa.RecordBatch, hashing: CrossPolytope, depth: int
 ) -> np.ndarray:
-    """For each pair of a `query_id` and a `vector`, the least depth at which a table finds it."""
-    needed = np.full(pairs.num_rows, (1 << hashing.bits) + 1)
-    if not pairs.num_rows:
-        return needed
-    askers = np.searchsorted(asking[0], pairs["query_id"].to_numpy())
-    matrix = _matrix(pairs, hashing.dimensions)
-    homes = [hashing.probes(matrix, table, 1) for table in range(hashing.tables)]
-    depth = 4
-    while (unfound := needed > 1 << hashing.bits).any():
-        depth *= 4
-        waiting = np.unique(askers[unfound])
-        step = max(1, _NUMBERS_AT_ONCE // (2 * hashing.dimensions * depth))
-        for some in np.split(waiting, range(step, len(waiting), step)):
-            theirs = np.flatnonzero(np.isin(askers, some))
-            for table, cells in enumerate(homes):
-                probes = hashing.probes(asking[1][some], table, depth)
-                probes = probes[np.searchsorted(some, askers[theirs])]
-                hits, places = np.nonzero(probes == cells[theirs])
-                np.minimum.at(needed, theirs[hits], places + 1)
+    """Per table and true neighbour, the number of the visit that finds it, or else `depth + 1`."""
+    needed = np.full((hashing.tables, truth.num_rows), depth + 1)
+    askers = np.searchsorted(sample.ids, truth["query_id"].to_numpy())
+    neighbours = _Block.of(truth, hashing.dimensions).matrix
+    step = max(1, _NUMBERS_AT_ONCE // (2 * hashing.dimensions * depth))
+    for table in range(hashing.tables):
+        homes = hashing.probes(neighbours, table, 1)
+        for first in range(0, len(sample.ids), step):
+            theirs = np.flatnonzero((askers >= first) & (askers < first + step))
+            probes = hashing.probes(sample.matrix[first : first + step], table, depth)
+            hits, places = np.nonzero(probes[askers[theirs] - first] == homes[theirs])
+            needed[table, theirs[hits]] = places + 1
     return needed
 
 
-def _search_cells(
+def _search_slices(
     batches: Iterator[pa.RecordBatch], dimensions: int, k: int
 ) -> Iterator[pa.RecordBatch]:
     """Hold the vectors of one slice at a time, and let its queries stream past them."""
     held_at, held, block = None, [], None
     for batch in batches:
-        cells, slices, asks = (batch[name].to_numpy() for name in ("cell", "slice", "asks"))
-        for start, length in zip(*arrays.runs(cells, slices, asks)):
-            if held_at != (cells[start], slices[start]):
-                held_at, held, block = (cells[start], slices[start]), [], None
+        shards, slices, asks = (batch[name].to_numpy() for name in ("shard", "slice", "asks"))
+        for start, length in zip(*arrays.runs(shards, slices, asks)):
+            if held_at != (shards[start], slices[start]):
+                held_at, held, block = (shards[start], slices[start]), [], None
             rows = batch.slice(start, length)
             if not asks[start]:
                 held.append(rows)
             elif held:
                 if block is None:
                     residents = pa.concat_batches(held)
-                    block = residents["id"].to_numpy(), _matrix(residents, dimensions)
-                for some in _cut([rows], max(block[1].shape)):
-                    asking = some["id"].to_numpy(), _matrix(some, dimensions)
-                    yield _rank_exactly(asking, some["floor"].to_numpy(), block, k)
+                    block, homes = _Block.of(residents, dimensions), residents["cells"].flatten()
+                for some in _cut([rows], max(block.matrix.shape)):
+                    meetings = _meetings(some["cells"], homes.to_numpy())
+                    yield _rank_exactly(_Block.of(some, dimensions), block, meetings, k)
+
+
+def _meetings(visited: pa.Array, homes: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """For each cell in the lists `visited`, the lists with it and its part of the sorted `homes`."""
+    cells, lengths = arrays.list_parts(visited)
+    askers = arrays.owners_of(lengths)
+    for cell in np.unique(cells):
+        yield askers[cells == cell], slice(*np.searchsorted(homes, [cell, cell + 1]))
 
 
 def _rank_exactly(
-    asking: tuple[np.ndarray, np.ndarray],
-    floors: np.ndarray,
-    block: tuple[np.ndarray, np.ndarray],
-    k: int,
+    queries: _Block, vectors: _Block, meetings: Iterable[tuple[np.ndarray, slice]], k: int
 ) -> pa.RecordBatch:
-    """Each query's best `k` of a block, with their ties, as far as they reach its floor.
+    """Each query's best `k`, with their ties, among the ranges of vectors that it meets.
 
     A matrix product rounds by the shape of its operands, so it only makes a slightly generous short
     list. That is scored again from left to right, which gives a pair the same score everywhere.
     """
-    (query_ids, queries), (ids, vectors) = asking, block
-    rough = queries @ vectors.T
-    own = query_ids[:, None] == ids
-    rough[own] = -np.inf
-    slack = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    listed = (rough >= (floors - slack)[:, None]) & ~own
-    crowded = np.flatnonzero(listed.sum(axis=1) > k)
-    if len(crowded):
-        kth = np.partition(rough[crowded], -k, axis=1)[:, -k]
-        listed[crowded] &= rough[crowded] >= (kth - slack[crowded])[:, None]
-
-    rows, columns = np.nonzero(listed)
-    scores, step = np.empty(len(rows)), max(1, _NUMBERS_AT_ONCE // vectors.shape[1])
+    slack = 1e-12 * np.abs(queries.matrix).sum(axis=1) * vectors.largest
+    # The best `k` rough scores so far of each query, with the lowest of them first.
+    leaders, listed = np.full((len(queries.ids), k), -np.inf), []
+    for askers, met in meetings:
+        rough = queries.matrix[askers] @ vectors.matrix[met].T
+        own = queries.ids[askers, None] == vectors.ids[met]
+        rough[own] = -np.inf
+        leaders[askers] = np.partition(np.hstack([leaders[askers], rough]), -k)[:, -k:]
+        rows, columns = np.nonzero((rough >= leaders[askers, :1] - slack[askers, None]) & ~own)
+        listed.append((askers[rows], met.start + columns, rough[rows, columns]))
+    rows, columns, rough = map(np.concatenate, zip(*listed))
+    stays = rough >= (leaders[:, 0] - slack)[rows]
+    rows, columns = rows[stays], columns[stays]
+
+    scores, step = np.empty(len(rows)), max(1, _NUMBERS_AT_ONCE // vectors.matrix.shape[1])
     for first in range(0, len(rows), step):
         some = slice(first, first + step)
-        scores[some] = (queries[rows[some]] * vectors[columns[some]]).cumsum(axis=1)[:, -1]
-    return pa.record_batch({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores})
-
-
-def _matrix(rows: pa.RecordBatch, dimensions: int) -> np.ndarray:
-    values, lengths = arrays.list_parts(rows["vector"])
-    matrix = np.zeros((len(lengths), dimensions))
-    matrix[np.arange(dimensions) < lengths[:, None]] = values
-    return matrix
+        products = queries.matrix[rows[some]] * vectors.matrix[columns[some]]
+        scores[some] = products.cumsum(axis=1)[:, -1]
+    return pa.record_batch(
+        {"query_id": queries.ids[rows], "vec_id": vectors.ids[columns], "score": scores}
+    )
 
 
-def _cut(batches: Iterator[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterable[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.RecordBatch]:
     step = max(1, _NUMBERS_AT_ONCE // numbers_per_row)
     for batch in batches:
         for start in range(0, batch.num_rows, step):
