@@ -24,6 +24,13 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, no_broadcast, how):
     assert rows_of(join_skewed(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(spark, no_broadcast):
+    tags = F.create_map(F.lit("n"), "id").alias("tags")
+    rows = spark.range(4).select(F.lit(0).alias("key"), tags, F.struct(tags).alias("nested"))
+    joined = join_skewed(rows, spark.range(1).toDF("key"), ["key"])
+    assert rows_of(joined.select("tags.n", "nested.tags.n")) == [(n, n) for n in range(4)]
+
+
 def test_a_hot_key_is_spread_even_if_its_rows_are_identical(spark, no_broadcast, configure):
     configure("spark.sql.shuffle.partitions", 16)
     configure("spark.sql.adaptive.enabled", False)

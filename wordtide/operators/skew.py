@@ -75,9 +75,10 @@ class Salt:
         """Put each row into one slice of its key.
 
         The choice is repeatable when a task is retried, and also separates identical rows that lie
-        in different partitions.
+        in different partitions. Columns with maps have no say in it, as Spark cannot hash those.
         """
-        choice = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        choice = F.xxhash64(F.spark_partition_id(), *hashable)
         return self._salted(rows, F.pmod(choice, F.col("_slices")))
 
     def copy(self, table: DataFrame) -> DataFrame:
