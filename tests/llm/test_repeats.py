@@ -94,5 +94,13 @@ def test_cut_characters_and_odd_ids(spark, no_broadcast):
     assert Counter(map(tuple, cut)) == Counter(expected)
 
 
+def test_a_row_loses_its_own_repeats_whatever_its_id(spark):
+    texts = ["zz:a passage", "clean and unique", "a passage!", "(a passage)", "no id either", None]
+    docs = documents(spark, texts, [1, 1, 1, None, None, 1])
+    kept = {row.text: row.kept for row in remove_repeats(docs, 8).collect()}
+    expected = [b"zz:", b"clean and unique", b"!", b"()", b"no id either", b""]
+    assert kept == dict(zip(texts, expected))
+
+
 def test_an_empty_table_loses_nothing(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.skew import Lookup
+from wordtide.operators.skew import Lookup, join_skewed
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4_000_000
@@ -47,6 +47,21 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*").select(docs.columns)
 
 
+def keyed_by_document(docs: DataFrame) -> DataFrame:
+    """Each `row` of `docs` under a `doc_id` that only rows with the same id and text have.
+
+    It is the row's own id if no other row has that, and otherwise a 64-bit hash of both.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
+    counts = rows.groupBy("doc_id").count()
+    unclear = counts.where((F.col("count") > 1) | F.col("doc_id").isNull())
+    if unclear.isEmpty():
+        return rows
+    own = F.when(F.col("count").isNull(), F.col("doc_id"))
+    key = F.coalesce(own, F.xxhash64("doc_id", "row.text"))
+    return join_skewed(rows, unclear, ["doc_id"], "left").select("row", key.alias("doc_id"))
+
+
 class Corpus(NamedTuple):
     """One row of `doc_id` and `text` per document, with null texts empty, and their bytes."""
 

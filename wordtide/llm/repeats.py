@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm import arrays, parcels
-from wordtide.llm.frames import Corpus, join_measured, let, text_or_empty
+from wordtide.llm.frames import Corpus, join_measured, keyed_by_document, let, text_or_empty
 from wordtide.llm.postings import Keying, Routing, Shared, map_shared
 from wordtide.llm.run_index import MAX_SYMBOLS, RunIndex
 from wordtide.llm.texts import Texts, hash_windows
@@ -50,12 +50,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, **tuning) -> DataFrame
     """`docs` with `removed`, the spans of `repeated_spans` in order, and `kept`, the other bytes.
 
     A span may end inside a character; `as_text` makes text of what is kept. Null texts count as
-    empty. A row without an id loses nothing, and rows with the same id lose the same spans. Other
-    columns pass through, except that those two names are replaced.
+    empty. Rows with the same id and text are one document, so they do not repeat each other. Every
+    other row is searched in its own right, also if its id is null or shared. Other columns pass
+    through, except that those two names are replaced.
     """
-    spans = repeated_spans(docs, min_bytes, **tuning)
+    keyed = keyed_by_document(docs.drop("removed"))
+    spans = repeated_spans(keyed.select("doc_id", "row.text"), min_bytes, **tuning)
     listed = spans.groupBy("doc_id").agg(_listed("start", "end").alias("removed"))
-    joined = join_measured(docs.drop("removed"), listed, ["doc_id"], "left")
+    joined = join_measured(keyed, listed, ["doc_id"], "left").select("row.*", "removed")
     removed = F.coalesce(F.from_json("removed", _SPANS), F.array().cast(_SPANS))
     content = text_or_empty().cast("binary")
     kept = F.when(F.size("removed") == 0, content).otherwise(let(content, _outside_removed))
