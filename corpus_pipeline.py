@@ -6,9 +6,12 @@ the stage before it kept. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.filesystem import FileSystem
 from wordtide.llm.frames import join_measured, one_row_per_id
 from wordtide.llm.jaccard import jaccard_components
 from wordtide.llm.packing import pack_sequences
@@ -19,6 +22,7 @@ from wordtide.llm.secret_scan import scan_secrets
 from wordtide.llm.spans import redacted
 from wordtide.llm.tables import read_corpus_table, vocabulary_file
 from wordtide.llm.token_pieces import tokenize_pieces
+from wordtide.session import build_session
 from wordtide.workspace import new_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -78,14 +82,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, with each result stored in the shared folder."""
-    rows = read_corpus_table(spark, sf_dir, "documents")
-    folder = new_folder(spark, "corpus")
+    return run_in_folder(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_in_folder(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, with each stage's result under its name in `folder`.
+
+    A result appears whole or not at all, and a stage that has one is passed over. A run that was
+    cut short therefore continues on the same folder. Take a new one for other documents.
+    """
+    rows, files = read_corpus_table(spark, sf_dir, "documents"), FileSystem(spark, folder)
     for name, stage in STAGES:
-        stage(spark, rows, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        rows = spark.read.parquet(f"{folder}/{name}")
+        result = f"{folder}/{name}"
+        if not files.exists(result):
+            pending = files.pending_folder(folder)
+            stage(spark, rows, sf_dir).write.parquet(pending, compression="zstd")
+            files.rename(pending, result)
+        rows = spark.read.parquet(result)
     return rows
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables of documents and labels")
+    parser.add_argument("folder", help="where the stages store their results, or have stored some")
+    chosen = parser.parse_args()
+    run_in_folder(build_session("corpus-pipeline"), chosen.data_dir, chosen.folder)
+
+
 def _documents(rows: DataFrame) -> DataFrame:
     """Only the documents' own columns, so that no other can clash with a stage's."""
     return rows.select(*(name for name in DOCUMENT_COLUMNS if name in rows.columns))
@@ -97,3 +121,7 @@ def _rewritten(rows: DataFrame, text: Column, spans: str) -> DataFrame:
         size = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
         rows = rows.withColumn("n_chars", size)
     return _documents(rows)
+
+
+if __name__ == "__main__":
+    main()
