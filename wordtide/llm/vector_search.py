@@ -266,7 +266,7 @@ def _search_slices(
 
 
 def _meetings(visited: pa.Array, homes: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-    """For each cell in the lists `visited`, the lists with it and its part of the sorted `homes`."""
+    """Per cell in the lists `visited`, the lists with it and its part of the sorted `homes`."""
     cells, lengths = arrays.list_parts(visited)
     askers = arrays.owners_of(lengths)
     for cell in np.unique(cells):
