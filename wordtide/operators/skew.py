@@ -25,14 +25,18 @@ _FIELD_BYTES = 16
 _BUCKETS_PER_TASK = 256
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest measured size, in bytes, of a table that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table that is computed and measured once, and can then be joined any number of times."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = (measured["size"] or 0) <= limit
+        self.is_small = (measured["size"] or 0) <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to the table. `how` is `inner`, `left`, `left_semi` or `left_anti`."""
