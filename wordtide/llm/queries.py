@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm import spans
-from wordtide.llm.frames import join_measured
 from wordtide.llm.jaccard import jaccard_components
+from wordtide.llm.joins import join_measured
 from wordtide.llm.language_model import score_documents
 from wordtide.llm.packing import pack_sequences
 from wordtide.llm.personal_data import SEED_RULES, find_personal_data

@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm import arrays, parcels
-from wordtide.llm.frames import Corpus, join_measured, keyed_by_document, let, text_or_empty
+from wordtide.llm.frames import Corpus, keyed_by_document, let, text_or_empty
+from wordtide.llm.joins import join_measured
 from wordtide.llm.postings import Keying, Routing, Shared, map_shared
 from wordtide.llm.run_index import MAX_SYMBOLS, RunIndex
 from wordtide.llm.texts import Texts, hash_windows

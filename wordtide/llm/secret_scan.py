@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from wordtide.filesystem import FileSystem
 from wordtide.llm import spans
-from wordtide.llm.frames import join_measured, text_or_empty
+from wordtide.llm.frames import text_or_empty
+from wordtide.llm.joins import join_measured
 from wordtide.llm.spans import Rule
-from wordtide.operators.skew import join_skewed
 from wordtide.workspace import new_folder
 
 _ASSIGNED_TO = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
@@ -131,7 +131,7 @@ def scan_secrets(
     findings = ledger.findings(rules).withColumn("spans", F.to_json("spans"))
     addressed = versions.drop("secrets").select(F.struct("*").alias("row"), _blob().alias("blob"))
     found = F.coalesce(F.from_json("spans", spans.SPANS), spans.no_spans())
-    joined = join_skewed(addressed, findings, ["blob"], "left")
+    joined = join_measured(addressed, findings, ["blob"], "left", hot_keys=True)
     return joined.select("row.*", found.alias("secrets"))
 
 
