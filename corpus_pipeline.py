@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.filesystem import FileSystem
-from wordtide.llm.frames import join_measured, one_row_per_id
+from wordtide.llm.frames import one_row_per_id
 from wordtide.llm.jaccard import jaccard_components
+from wordtide.llm.joins import join_measured
 from wordtide.llm.packing import pack_sequences
 from wordtide.llm.quality_classifier import ACCEPT_SCORE, fit_quality_classifier, quality_score
 from wordtide.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, WORD_VOCABULARY
