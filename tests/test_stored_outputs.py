@@ -11,9 +11,9 @@ from tests.comparing import plan_of
 from tests.samples import batch_set, frame, rows_of
 from wordtide.filesystem import FileSystem
 from wordtide.functions.clock import Span
-from wordtide.sinks.batches import BatchTable, Partials
+from wordtide.sinks.batches import BatchTable, Partials, TimedFolder
 from wordtide.sinks.keyed import KeyedTable
-from wordtide.sinks.parts import PartFolder
+from wordtide.sinks.parts import Part, PartFolder
 
 COUNTS = "batch_ms BIGINT, word STRING, count BIGINT"
 TOTALS = "word STRING, count BIGINT"
@@ -58,6 +58,42 @@ def test_instalments_add_up_and_old_parts_are_not_opened(spark, folder):
     assert not any("part=1" in file for file in reopened.read(batch_set(spark, 2, 6)).inputFiles())
 
 
+def folder_of(spark, folder, monkeypatch, parts):
+    """A folder that lists `parts`, and the list in which it notes those that each read opens."""
+    opened = []
+    monkeypatch.setattr(FileSystem, "names_in", lambda *_: [part.name for part in parts])
+    timed, nothing = TimedFolder(spark, folder), frame(spark, COUNTS, [])
+    monkeypatch.setattr(timed, "read_parts", lambda some: opened.append(some) or nothing)
+    return timed, opened
+
+
+def test_a_read_opens_exactly_the_parts_that_overlap_it(spark, folder, monkeypatch):
+    dice = random.Random(3)
+
+    def span_near(time):
+        first = time - dice.choice([0, 0, 1, 40])
+        return dice.choice([Span(), *(Span(first, first + length) for length in (0, 2, 9))])
+
+    parts = [Part(2 * n, span_near(n - 100)) for n in range(200)]
+    timed, opened = folder_of(spark, folder, monkeypatch, parts)
+    for _ in range(200):
+        span = span_near(dice.randrange(-120, 120))
+        before = dice.choice([None, dice.randrange(420)])
+        earlier = [part for part in parts if before is None or part.number < before]
+        timed.read_span(span, before)
+        assert opened.pop() == [part for part in earlier if part.span.overlaps(span)]
+        assert timed.span(before) == Span.covering(part.span for part in earlier)
+
+
+def test_finding_recent_parts_does_not_go_over_the_old_ones(spark, folder, monkeypatch):
+    parts = [Part(n, Span(n, n)) for n in range(50_000)]
+    timed, opened = folder_of(spark, folder, monkeypatch, parts)
+    compared, overlaps = [], Span.overlaps
+    monkeypatch.setattr(Span, "overlaps", lambda a, b: compared.append(a) or overlaps(a, b))
+    timed.read_span(Span(49_990, 49_991))
+    assert opened == [parts[49_990:49_992]] and len(compared) == 10
+
+
 @pytest.mark.parametrize("times", [[], [7], [-3, 500], list(range(-300, 900, 3))])
 def test_a_set_of_batches_selects_exactly_its_own_rows(spark, times):
     chosen = batch_set(spark, *times)

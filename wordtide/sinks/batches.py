@@ -7,8 +7,10 @@ age. That is what lets the jobs do without watermarks and keep no per-batch stat
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,13 @@ from wordtide.operators.windows import ADD_COUNTS, Combiner, reduce_by_key
 from wordtide.sinks.parts import Part, PartFolder
 
 
+class _Entry(NamedTuple):
+    """A part, and the span that it covers together with all earlier ones."""
+
+    part: Part
+    covered: Span
+
+
 class TimedFolder(PartFolder):
     """Rows that can be read back by their `clock`, an SQL expression giving a whole number."""
 
@@ -27,10 +36,22 @@ class TimedFolder(PartFolder):
         super().__init__(spark, path, **layout)
         self.clock = F.expr(clock)
         self._last_written: tuple[BatchSet, list[Part]] | None = None
+        self._index_parts()
+
+    def publish(self, pending: str, part: Part) -> None:
+        is_new = part.number not in self
+        super().publish(pending, part)
+        if is_new:
+            self._index(part)
+
+    def discard(self, before: int) -> None:
+        super().discard(before)
+        self._index_parts()
 
     def span(self, before: int | None = None) -> Span:
         """The span of all parts, or of those with a number below `before`."""
-        return Span.covering(part.span for part in self.parts(before))
+        count = self._count_before(before)
+        return self._entries[count - 1].covered if count else Span()
 
     def read(self, batches: BatchSet | None = None, before: int | None = None) -> DataFrame:
         """All rows, or those of `batches`; with `before`, as they were before that part."""
@@ -45,7 +66,26 @@ class TimedFolder(PartFolder):
         return self._combine(self._parts_in(span, before)).where(span.holds(self.clock))
 
     def _parts_in(self, span: Span, before: int | None) -> list[Part]:
-        return [part for part in self.parts(before) if part.span.overlaps(span)]
+        def reaches(entry: _Entry) -> bool:
+            return bool(entry.covered) and entry.covered.last >= span.first
+
+        if not span:
+            return []
+        recent = slice(bisect_left(self._entries, True, key=reaches), self._count_before(before))
+        return [part for part, _ in self._entries[recent] if part.span.overlaps(span)]
+
+    def _count_before(self, before: int | None) -> int:
+        if before is None:
+            return len(self._entries)
+        return bisect_left(self._entries, before, key=lambda entry: entry.part.number)
+
+    def _index_parts(self) -> None:
+        self._entries: list[_Entry] = []
+        for part in self.parts():
+            self._index(part)
+
+    def _index(self, part: Part) -> None:
+        self._entries.append(_Entry(part, Span.covering([self.span(), part.span])))
 
     def _combine(self, parts: Sequence[Part]) -> DataFrame:
         return self.read_parts(parts)
