@@ -18,7 +18,7 @@ from wordtide.llm import spans
 from wordtide.llm.frames import text_or_empty
 from wordtide.llm.joins import join_measured
 from wordtide.llm.spans import Rule
-from wordtide.workspace import new_folder
+from wordtide.workspace import materialize_measured, new_folder
 
 _ASSIGNED_TO = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
@@ -74,12 +74,11 @@ class BlobLedger:
             for bit, rule in enumerate(rules)
         )
         # One place is chosen for each blob, so that no text moves just to be found a copy.
-        unseen = (
+        plan = (
             located.groupBy("blob")
-            .agg(F.min("place").alias("place"))
+            .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
             .join(seen, "blob", "left")
-            .select("blob", "place", due.alias("due"))
-            .where(F.col("due") != 0)
+            .select("blob", "place", "copies", due.alias("due"))
         )
         results = F.array(
             *(
@@ -88,7 +87,7 @@ class BlobLedger:
             )
         )
         scanned = (
-            join_measured(located, unseen, ["blob", "place"])
+            _due_texts(located, plan, all_rules=(1 << len(rules)) - 1)
             .select("blob", F.array_compact(results).alias("results"))
             .select(
                 "blob",
@@ -135,6 +134,24 @@ def scan_secrets(
     return joined.select("row.*", found.alias("secrets"))
 
 
+def _due_texts(located: DataFrame, plan: DataFrame, all_rules: int) -> DataFrame:
+    """The rows at the `place` that `plan` names for their blob, with the rules that are `due`.
+
+    In a later scan few blobs are due, and those are looked up. In a first one nearly all are new
+    and stored once, so it is the others that are looked up, and the rest is scanned where it lies.
+    """
+    is_due, is_unusual = F.col("due") != 0, (F.col("copies") > 1) | (F.col("due") != all_rules)
+    plan, blobs = materialize_measured(plan, due=F.count_if(is_due), unusual=F.count_if(is_unusual))
+    if blobs["due"] <= blobs["unusual"]:
+        return join_measured(located, plan.where(is_due).drop("copies"), ["blob", "place"])
+    unusual = plan.where(is_unusual).select("blob", F.col("place").alias("chosen"), "due")
+    return (
+        join_measured(located, unusual, ["blob"], "left", hot_keys=True)
+        .withColumn("due", F.coalesce("due", F.lit(all_rules)))
+        .where(is_due & (F.col("place") == F.coalesce("chosen", "place")))
+    )
+
+
 def _blob() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
