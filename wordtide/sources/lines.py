@@ -14,11 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtide.filesystem import FileSystem
 from wordtide.functions.text import decode_utf8, lines_of_file
 from wordtide.sources.base import TableStream
-from wordtide.sources.tables import SCHEMAS, file_reader
+from wordtide.sources.tables import SCHEMAS, file_reader, in_session
 
 # What every source of lines offers.
 LINE_COLUMNS = ("line_id", "feed", "sent_at", "received_at", "line")
 
+# Spark reckons 4 MiB for opening a file, and so starts a task for every few small ones.
+_TEXT_OPEN_COST_BYTES = 64 * 1024
+
 
 @dataclass(frozen=True)
 class LineTable(TableStream):
@@ -38,7 +41,8 @@ class TextFolder:
     def stream(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         # Numbering lines takes a file in one piece. Jobs that need no ids split large files.
         numbered = "line_id" in columns
-        text = file_reader(spark, self.files_per_batch).text(self.path, wholetext=numbered)
+        reader = file_reader(spark, self.files_per_batch, _TEXT_OPEN_COST_BYTES)
+        text = reader.text(self.path, wholetext=numbered)
         rows = text.select(
             "value",
             F.col("_metadata.file_path").alias("file_path"),
@@ -51,7 +55,7 @@ class TextFolder:
             rows = rows.select("*", lines).withColumn("line_id", F.xxhash64("file_path", "pos"))
         else:
             rows = rows.withColumn("line", decode_utf8(F.col("value")))
-        return rows.select(*columns)
+        return in_session(spark, rows.select(*columns))
 
 
 @dataclass(frozen=True)
