@@ -24,7 +24,10 @@ from wordtide.workspace import materialize
 
 RECORD_KEY = ["topic", "record_key"]
 RECORD_AGE = ["record_ts", "partition_no", "log_offset"]
-_HELD = [*RECORD_AGE, "record_value"]
+_HELD = [*RECORD_KEY, *RECORD_AGE, "record_value"]
+# Saved state is laid out by this number, so a job cannot be resumed with another.
+_KEY_GROUPS = 1 << 14
+_OLDEST = -(1 << 63)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -44,8 +47,9 @@ def value_changes(records: DataFrame) -> DataFrame:
     """For a stream of records, each `topic` and `record_value` that becomes or stops being newest.
 
     `count` is 1 or -1. The newest record of a topic and non-null key is found by time, then
-    partition, then offset, and is the key's state. Tasks drop their outdated records before the
-    shuffle, so a hot key sends few.
+    partition, then offset, and is kept as state. Tasks drop their outdated records before the
+    shuffle, so a hot key sends few. A call into Python costs far more than a record does, so keys
+    share their state in groups by hash, and a micro-batch visits only the groups that it touches.
     """
 
     def drop_outdated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,28 +60,50 @@ def value_changes(records: DataFrame) -> DataFrame:
             yield from rows.take(newest["place_max"]).drop_columns("place").to_batches()
 
     def keep_newest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        held = {}
+        for topic, record_key, *age, value in zip(*(state.getOption or ())):
+            held[_frozen(topic), _frozen(record_key)] = age, _frozen(value)
+        replaced = {}
         candidates = (zip(*(frame[name].tolist() for name in _HELD)) for frame in frames)
-        newest, held = max(chain(*candidates), key=lambda row: row[:-1]), state.getOption
-        if held is None or newest[:-1] > held[:-1]:
-            state.update(newest)
-            values = [newest[-1], held[-1] if held else None]
-            yield pd.DataFrame({"topic": key[0], "record_value": values, "count": [1, -1]})
-
-    keyed = records.where(F.col("record_key").isNotNull()).select(*RECORD_KEY, *_HELD)
-    keyed = keyed.withColumn("record_ts", F.unix_micros("record_ts"))
+        for topic, record_key, *age, value in chain.from_iterable(candidates):
+            before = held.get((topic, record_key))
+            if before is None or age > before[0]:
+                replaced.setdefault((topic, record_key), before and before[1])
+                held[topic, record_key] = age, value
+        if replaced:
+            rows = ((*name, *age, value) for name, (age, value) in held.items())
+            state.update(tuple(map(list, zip(*rows))))
+            added = [(name[0], held[name][1], 1) for name in replaced]
+            gone = [(name[0], value, -1) for name, value in replaced.items()]
+            yield pd.DataFrame(added + gone, columns=["topic", "record_value", "count"])
+
+    # In pandas a null would change the type of a text or number column for the whole group.
+    keyed = (
+        records.where(F.col("record_key").isNotNull())
+        .select(*_HELD)
+        .withColumn("topic", F.col("topic").cast("binary"))
+        .withColumn("record_ts", F.unix_micros("record_ts"))
+        .withColumns({name: F.coalesce(name, F.lit(_OLDEST)) for name in RECORD_AGE})
+    )
     return (
         keyed.mapInArrow(drop_outdated, keyed.schema)
-        .groupBy(*RECORD_KEY)
+        .withColumn("key_group", F.pmod(F.xxhash64(*RECORD_KEY), _KEY_GROUPS))
+        .groupBy("key_group")
         .applyInPandasWithState(
             keep_newest,
-            outputStructType="topic STRING, record_value BINARY, count BIGINT",
-            stateStructType=keyed.select(*_HELD).schema,
+            outputStructType="topic BINARY, record_value BINARY, count BIGINT",
+            stateStructType=", ".join(f"{name} ARRAY<{kind}>" for name, kind in keyed.dtypes),
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
+        .withColumn("topic", F.col("topic").cast("string"))
     )
 
 
+def _frozen(data: bytes | bytearray | None) -> bytes | None:
+    return None if data is None else bytes(data)
+
+
 def health(records: DataFrame) -> DataFrame:
     """Per partition: size, offset holes, null values, disorder in time and share of its topic."""
     offset, time = F.col("log_offset"), F.col("record_ts")
