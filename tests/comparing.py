@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.sources.tables import SCHEMAS, table_path
@@ -56,9 +57,17 @@ def rows_read(job: Job) -> int:
     context = job.spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    actions = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.query.runId))
-    stages = {stage for action in actions for stage in action.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    read = {}
+    for action in tracker.getJobIdsForGroup(job.query.runId):
+        stages = []
+        for number in tracker.getJobInfo(action).stageIds:
+            # A full store forgets skipped stages first. They read nothing; no other may be gone.
+            with contextlib.suppress(Py4JJavaError):
+                stages.append(store.lastStageAttempt(number))
+        completed = [stage for stage in stages if stage.status().name() == "COMPLETE"]
+        assert len(completed) >= store.job(action).numCompletedStages()
+        read |= {stage.stageId(): stage.inputRecords() for stage in stages}
+    return sum(read.values())
 
 
 def plans_run(spark: SparkSession, since: int = 0) -> list[str]:
