Go over each step of resent_lines_word_count once

Symptom: resent_lines_word_count cached every micro-batch, went over the cache three times and shuffled the text of the lines twice.
Evidence: On 1.5 million lines it ran 9 stages with 6 exchanges; taking the distinct lines and joining them to the state wrote 292 of its 471 MB of shuffle.
Fix: Arrivals and the state of already known messages now meet in one grouping by digest, without a cache or a join; a step is computed in advance only when a restart repeats it. The stored state is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 759 -> 853 s, shuffle 4.82 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 1.49 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 3232 -> 2967 s, shuffle 27.72 -> 18.87 GB, spill 3.54 -> 0.00 GB, read 38.53 -> 8.33 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 730 -> 736 s, shuffle 4.84 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 7.40 -> 1.49 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -15,7 +15,7 @@ from wordtide.sinks.batches import Partials
 from wordtide.sinks.console import Show, show_batches, show_nothing
 from wordtide.sinks.parts import PartFolder
 from wordtide.sources.lines import LINE_COLUMNS, LineSource
-from wordtide.streaming.job import Job
+from wordtide.streaming.job import IS_INPUT, Job
 
 
 def count_per_batch(
@@ -130,14 +130,25 @@ def count_without_resends(
     job = Job(spark, folder, interval_ms)
     counts = Partials(spark, job.path("counts"))
 
-    def handle(earliest: DataFrame, arrivals: DataFrame, number: int) -> None:
+    def handle(step: DataFrame, number: int) -> None:
+        # A new message's arrivals tell its earliest batch, so only known ones need their state.
+        earliest = (
+            step.where(F.col(IS_INPUT) | F.col("previous_ms").isNotNull())
+            .groupBy("message")
+            .agg(
+                F.min("batch_ms").alias("batch_ms"),
+                F.min("previous_ms").alias("previous_ms"),
+                # Lines that differ only in bytes that are not UTF-8 share a digest.
+                F.collect_set("line").alias("lines"),
+            )
+        )
         moves = F.array(
             F.struct("batch_ms", F.lit(1).alias("count")),
             F.struct(F.col("previous_ms").alias("batch_ms"), F.lit(-1).alias("count")),
         )
         moved = (
             earliest.where("previous_ms IS NULL OR batch_ms < previous_ms")
-            .join(arrivals.select("message", "line").distinct(), "message")
+            .withColumn("line", F.explode("lines"))
             .select("line", F.inline(moves))
             .dropna(subset="batch_ms")
         )

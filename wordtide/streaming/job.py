@@ -15,13 +15,15 @@ from wordtide.filesystem import FileSystem
 from wordtide.session import is_local
 from wordtide.sources.base import Source
 from wordtide.sources.lines import Socket
-from wordtide.workspace import materialize, new_folder
+from wordtide.workspace import cached, materialize, new_folder
 
 Handler = Callable[[DataFrame, int], None]
 """Handles one micro-batch and its number. After a failure it gets the same pair again."""
 
 Reader = Callable[[], DataFrame]
 
+IS_INPUT = "_is_input"
+
 # State lives on disk rather than on the heap, and a micro-batch saves only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -106,28 +108,28 @@ class Job:
         return self.start(stream, handle, **outputs)
 
     def start_with_input(
-        self,
-        aggregated: DataFrame,
-        rows: DataFrame,
-        handler: Callable[[DataFrame, DataFrame, int], None],
-        **outputs: Reader,
+        self, aggregated: DataFrame, rows: DataFrame, handler: Handler, **outputs: Reader
     ) -> Job:
-        """Like `start_aggregated`; after the changed rows, `handler` gets the step's own `rows`.
+        """Like `start_aggregated`; with the changed rows, `handler` gets the step's own `rows`.
 
         That spares the state whatever only the present micro-batch needs. In return the step's
         input is scanned twice, once for each side, and Spark's progress reports count both scans.
+
+        The sides are united by column name and told apart by the column `IS_INPUT`. Computing them
+        updates the state, so a handler that goes over them more than once has to cache them.
         """
-        changed = aggregated.select(F.struct("*").alias("changed"))
-        both = changed.unionByName(rows.select(F.struct("*").alias("row")), True)
+        changed = aggregated.withColumn(IS_INPUT, F.lit(False))
+        both = changed.unionByName(rows.withColumn(IS_INPUT, F.lit(True)), allowMissingColumns=True)
+        begun = FileSystem(self.spark, self.folder).names_in(self.path("checkpoint/offsets"))
 
         def handle(step: DataFrame, number: int) -> None:
-            try:
-                # Counting fills the cache, and updates the state whatever the handler skips.
-                step.persist().count()
-                sides = (step.where(step[s].isNotNull()).select(f"{s}.*") for s in step.columns)
-                handler(*sides, number)
-            finally:
-                step.unpersist()
+            if str(number) in begun:
+                # The handler may skip what an earlier run stored. Counting still updates the state.
+                with cached(step):
+                    step.count()
+                    handler(step, number)
+            else:
+                handler(step, number)
 
         return self.start(both, handle, **outputs)
 

@@ -18,8 +18,8 @@ from wordtide.sinks.parts import PartFolder
 from wordtide.sources.base import TableStream
 from wordtide.sources.lines import LineSource
 from wordtide.sources.topics import TopicSource
-from wordtide.streaming.job import Job
-from wordtide.workspace import materialize_with_span
+from wordtide.streaming.job import IS_INPUT, Job
+from wordtide.workspace import cached, materialize_with_span
 
 # Known words with this share of all saved occurrences are dropped before anything is shuffled.
 _COMMON_SHARE = 1e-5
@@ -44,8 +44,10 @@ def keep_totals(
     job = Job(spark, folder, interval_ms)
     table = KeyedTable(spark, job.path("totals"), ["word"], "word STRING, count BIGINT")
 
-    def handle(changed: DataFrame, lines: DataFrame, number: int) -> None:
-        show(totals_at_batches(count_batches(lines, interval_ms), table.apply(number, changed)))
+    def handle(step: DataFrame, number: int) -> None:
+        with cached(step):
+            changed, lines = step.where(~F.col(IS_INPUT)), step.where(F.col(IS_INPUT))
+            show(totals_at_batches(count_batches(lines, interval_ms), table.apply(number, changed)))
 
     lines = job.read(source, "received_at", "line")
     totals = explode_words(lines).groupBy("word").count()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -57,6 +59,16 @@ def materialize_with_span(
     return rows, Span.of(**bounds)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Within the block, the executors keep `rows` once they have been computed."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 class Scratch:
     """Checkpoints for a loop, which has to give space back as it goes.
 
