Keep the tasks of occurrence_transform small as input grows

Symptom: occurrence_transform spilled to disk on large inputs.
Evidence: Tasks were sized by compressed lines but sort a row for every word: on 1.5 million lines (0.06 GB), 8 tasks held up to 151 MB each, and the number of final tasks did not follow the data.
Fix: Lines are stored in divisible files and read about 4 MiB to a task (spark.wordtide.lineBytesPerTask), and the shuffle gets partitions in proportion to the lines. Floods are still reduced before the shuffle, and the caller's session is left alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 781 -> 813 s, shuffle 2.68 -> 2.72 GB, spill 1.40 -> 0.00 GB, read 2.35 -> 2.43 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 671 -> 159 MB; at 6 GB of input CPU 4061 -> 3766 s, shuffle 16.02 -> 17.84 GB, spill 9.80 -> 0.00 GB, read 15.78 -> 16.29 GB, longest task 53 -> 7 s, peak JVM execution memory of a task 1342 -> 159 MB; with hot keys, at 1 GB of input CPU 784 -> 754 s, shuffle 2.56 -> 2.63 GB, spill 1.39 -> 0.00 GB, read 2.28 -> 2.37 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 671 -> 159 MB.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+TASK_BYTES_SETTING = "spark.wordtide.lineBytesPerTask"
+_TASK_BYTES = 4 * 1024 * 1024
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -39,3 +43,45 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_small_scans(spark: SparkSession) -> SparkSession:
+    """A copy of `spark` that stores and reads lines so that a task takes a few megabytes.
+
+    Spark sizes tasks by compressed bytes, but a row for every word takes many times that in memory.
+    """
+    task_bytes = _task_bytes(spark)
+    limits = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        # In Spark's own proportion, so that small files still share tasks.
+        "spark.sql.files.openCostInBytes": task_bytes // 32,
+        # Files can be divided only between their row groups.
+        "parquet.block.size": task_bytes // 4,
+    }
+    return _limited(spark, limits)
+
+
+def with_small_shuffles(spark: SparkSession) -> SparkSession:
+    """A copy of `spark` that merges shuffle partitions only up to the words of one small scan."""
+    limits = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 4 * _task_bytes(spark)}
+    return _limited(spark, limits)
+
+
+def shuffle_tasks_for(spark: SparkSession, line_bytes: int) -> int:
+    """Like `shuffle_tasks`, but at least one for each small scan in `line_bytes` of lines."""
+    return max(shuffle_tasks(spark), math.ceil(line_bytes / _task_bytes(spark)))
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, None) or _TASK_BYTES)
+
+
+def _limited(spark: SparkSession, limits: Mapping[str, int]) -> SparkSession:
+    """A copy of `spark` with the given sizes in bytes, except where the caller set lower ones."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, limit in limits.items():
+        chosen = spark.conf.get(name, None)
+        if chosen is None or as_bytes(chosen) > limit:
+            session.conf.set(name, limit)
+    return session

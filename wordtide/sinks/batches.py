@@ -65,6 +65,10 @@ class TimedFolder(PartFolder):
         """Like `read`, for all batches in `span`."""
         return self._combine(self._parts_in(span, before)).where(span.holds(self.clock))
 
+    def size_of_span(self, span: Span) -> int:
+        """The bytes of the parts that `read_span` opens."""
+        return self.size(self._parts_in(span, None))
+
     def _parts_in(self, span: Span, before: int | None) -> list[Part]:
         def reaches(entry: _Entry) -> bool:
             return bool(entry.covered) and entry.covered.last >= span.first

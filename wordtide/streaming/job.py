@@ -89,7 +89,8 @@ class Job:
         with _STARTING, _stream_defaults(self.spark):
             self.query = writer.outputMode("update").foreachBatch(handler).start()
         if self._socket:
-            self._receiver = self._socket.receive(self.spark, self.path("spool"), self.interval_ms)
+            spool = self.path("spool")
+            self._receiver = self._socket.receive(stream.sparkSession, spool, self.interval_ms)
         return self
 
     def start_aggregated(self, stream: DataFrame, handler: Handler, **outputs: Reader) -> Job:
