@@ -95,6 +95,12 @@ def test_a_step_reads_no_more_rows_when_the_state_is_ten_times_larger(spark, tmp
     assert 0 < rows_read_in_a_step(100) == rows_read_in_a_step(1000) < 100
 
 
+def test_a_preview_does_not_read_back_the_totals_that_were_just_stored(spark, inbox):
+    inbox.add(*(line(n, n, f"a{n},b{n}") for n in range(1000)))
+    job = totals.keep_totals(spark, LineTable(inbox.path)).wait()
+    assert rows_read(job) // 1000 == 2
+
+
 def test_a_consumer_goes_over_a_stored_log_twice(spark, tmp_path):
     log = Inbox(tmp_path / "log", "topic_records").add(*(record(0, n, "a") for n in range(10_000)))
     job = consumer.count_per_partition(spark, StoredLog(log.path), rate=1000).wait()

@@ -142,6 +142,23 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, folder):
     assert len(os.listdir(f"{folder}/snapshots")) == 2
 
 
+def test_the_changes_of_a_keyed_table_are_scanned_and_shuffled_once(spark, folder):
+    table = KeyedTable(spark, folder, ["word"], TOTALS)
+    for number in range(3):
+        table.apply(number, frame(spark, TOTALS, [("a", number)]))
+    plan = plan_of(table.read())
+    assert plan.count("ReadSchema") == plan.count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("unique", [True, False])
+def test_a_keyed_table_merges_changes_with_nulls_and_repeats(spark, folder, unique):
+    table = KeyedTable(spark, folder, ["word"], TOTALS, unique=unique)
+    first = [("", 1), ("a", 1), ("b", 1), (None, 1)]
+    for number, rows in enumerate([first, [], [("a", None), ("b", 2), ("b", 2), (None, 2)]]):
+        table.apply(number, frame(spark, TOTALS, rows))
+    assert rows_of(table.read()) == [("", 1), ("a", None), ("b", 2), ("b", 2)]
+
+
 def test_compaction_leaves_the_files_of_earlier_runs(spark, folder):
     row = frame(spark, TOTALS, [("a", 1)])
     KeyedTable(spark, folder, ["word"], TOTALS).apply(0, row)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.skew import join_skewed
@@ -33,6 +33,7 @@ class KeyedTable:
         compact_every: int = 24,
     ):
         self._keys = list(keys)
+        self._unique = unique
         self._join = DataFrame.join if unique else join_skewed
         self._compact_every = compact_every
         self._snapshots = PartFolder(spark, f"{path}/snapshots", schema=schema)
@@ -78,7 +79,9 @@ class KeyedTable:
 
         changes = self._changes.read_parts(parts, number_as="_number")
         newest = changes.groupBy(*self._keys).agg(F.max("_number").alias("_number"))
-        if len(parts) > 1:
+        if len(parts) > 1 and self._unique:
+            changes = _last_changes(changes, self._keys)
+        elif len(parts) > 1:
             changes = self._join(changes, newest, [*self._keys, "_number"], "left_semi")
         rows = _upserts(changes).select(*self._columns)
         if not self._snapshots.parts(before):
@@ -96,5 +99,16 @@ class KeyedTable:
         return max((part.number for part in self._snapshots.parts(before)), default=_SEED)
 
 
+def _last_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's newest change, in one scan. As in a join, keys with a null are left out.
+
+    A unique key has one row in a change at most, so no window is longer than the list of changes.
+    """
+    for key in keys:
+        changes = changes.where(F.col(key).isNotNull())
+    last = F.max("_number").over(Window.partitionBy(*keys))
+    return changes.withColumn("_last", last).where("_number = _last")
+
+
 def _upserts(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col(_DELETED)).drop(_DELETED)

@@ -47,7 +47,8 @@ def keep_totals(
     def handle(step: DataFrame, number: int) -> None:
         with cached(step):
             changed, lines = step.where(~F.col(IS_INPUT)), step.where(F.col(IS_INPUT))
-            show(totals_at_batches(count_batches(lines, interval_ms), table.apply(number, changed)))
+            table.apply(number, changed)
+            show(totals_at_batches(count_batches(lines, interval_ms), changed))
 
     lines = job.read(source, "received_at", "line")
     totals = explode_words(lines).groupBy("word").count()
